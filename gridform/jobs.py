@@ -9,14 +9,21 @@ entry points a scheduler or notebook calls; the work itself lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .functions.values import blank_to_null
+from .plans import checks as K
 from .plans import conform as C
 from .plans import dimensions as D
 from .plans import facts as X
 from .plans import model
-from .plans.ingest import all_rejects, ingest, ingest_all
+from .plans import positions as P
+from .plans import scoring as R
+from .plans.positions import POSITIONAL_PATCH_DATE, POSITIONAL_PATCH_ROW
+from .plans.ingest import all_rejects, corrected_supply_periods, ingest, ingest_all
 from .plans.job import conform_all, normalize, normalize_and_publish
 from .session import scratch_path
+from .sources.arrow_ipc import round_trip
 from .sources.extracts import read_extracts
 
 
@@ -240,3 +247,248 @@ def normalize_folder(spark, source_dir, out_dir=None, missing_date=model.DEFAULT
     """
     out_dir = out_dir or scratch_path(spark, "published")
     return normalize_and_publish(spark, _raw(spark, source_dir), out_dir, missing_date)
+
+
+def published_tables(spark, source_dir, missing_date=model.DEFAULT_MISSING_DATE):
+    """The fifteen output tables of the whole job, as plans (nothing written)."""
+    return normalize(_raw(spark, source_dir), missing_date).tables
+
+
+def arrow_round_trip(spark, source_dir, folder=None):
+    """Export the fifteen tables as Arrow IPC files and read them back: `table_name, rows, same`."""
+    folder = folder or scratch_path(spark, "arrow")
+    return round_trip(published_tables(spark, source_dir), folder)
+
+
+# Data-quality reports ---------------------------------------------------------
+
+
+def split_disagreement_rows(spark, source_dir):
+    raw = _raw(spark, source_dir, "meter_readings", "supply_periods", "service_requests", "account_records")
+    typed = {t: ingest(raw[t], t).rows for t in ("meter_readings", "supply_periods", "service_requests")}
+    records = C.conform_records(ingest(raw["account_records"], "account_records").rows)
+    return K.split_disagreements(typed, records)
+
+
+def orphan_customers(spark, source_dir):
+    ing = ingest_all(_raw(spark, source_dir, *model.CUSTOMER_TABLES))
+    sources = {
+        "readings": C.conform_readings(ing["meter_readings"].rows),
+        "thefts": C.conform_thefts(ing["theft_cases"].rows),
+        "supply_periods": C.conform_supply_periods(ing["supply_periods"].rows),
+        "requests": C.conform_requests(ing["service_requests"].rows),
+        "tests": C.conform_tests(ing["scoring_list"].rows),
+    }
+    return K.orphan_customer_keys(sources, C.conform_records(ing["account_records"].rows))
+
+
+def ranked_power_codes(spark, source_dir):
+    return K.power_code_rank(conformed_powers(spark, source_dir))
+
+
+def duplicate_record_keys(spark, source_dir):
+    return K.duplicate_record_keys(conformed_records(spark, source_dir))
+
+
+def duplicate_location_accounts(spark, source_dir):
+    return K.duplicate_location_accounts(location_facts(spark, source_dir))
+
+
+def undescribed_codes(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    dims = {
+        "suppliers": D.suppliers_dimension(raw),
+        "rates": D.rates_dimension(raw),
+        "powers": D.powers_dimension(raw),
+        "uses": D.uses_dimension(raw),
+    }
+    return K.undescribed_codes(dims)
+
+
+def typed_input_profiles(spark, source_dir):
+    ing = ingest_all(_raw(spark, source_dir))
+    return K.profiles({t: ing[t].rows for t in model.RAW_TABLES})
+
+
+def output_profiles(spark, source_dir):
+    tables = published_tables(spark, source_dir)
+    return K.profiles({t: tables[t] for t in model.OUTPUT_TABLES})
+
+
+def typed_input_distincts(spark, source_dir):
+    ing = ingest_all(_raw(spark, source_dir))
+    return K.approx_distincts({t: ing[t].rows for t in model.RAW_TABLES})
+
+
+def dimension_size_estimates(spark, source_dir):
+    """Estimated member counts of the eight dimensions, before ids are assigned."""
+    raw = _raw(spark, source_dir)
+    ing = ingest_all(raw)
+
+    def keys(table, column, name):
+        return raw[table].select(blank_to_null(column).alias(name))
+
+    periods = corrected_supply_periods(raw["supply_periods"])
+    accounts_keys = K.union_all([keys(t, "ACCT_NBR", "k") for t in model.CUSTOMER_TABLES])
+    supplier_keys = periods.select(blank_to_null("SUPPLIER").alias("k")).unionByName(
+        periods.select(blank_to_null("SUPPLIER_TO").alias("k"))
+    )
+    estimates = [
+        ("accounts", K.approx_members(accounts_keys, "k")),
+        ("meters", K.approx_members(keys("meter_readings", "MS_METER_NBR", "k"), "k")),
+        ("methods", K.approx_members(keys("theft_cases", "DETECTION_METHOD", "k"), "k", keep_null=False)),
+        ("places", K.approx_members(keys("theft_cases", "DETECTION_PLACE", "k"), "k", keep_null=False)),
+        (
+            "powers",
+            K.approx_members(
+                keys("account_records", "PARNO", "k"), "k", lookup=ing["power_codes"].rows, lookup_key="PARNO"
+            ),
+        ),
+        (
+            "rates",
+            K.approx_members(
+                keys("meter_readings", "BS_RATE", "k"), "k", lookup=ing["rate_codes"].rows, lookup_key="BS_RATE"
+            ),
+        ),
+        (
+            "suppliers",
+            K.approx_members(
+                supplier_keys, "k", keep_null=False, lookup=ing["supplier_codes"].rows, lookup_key="SUPPLIER"
+            ),
+        ),
+        (
+            "uses",
+            K.approx_members(
+                keys("account_records", "XRHSH", "k"), "k", lookup=ing["use_codes"].rows, lookup_key="XRHSH"
+            ),
+        ),
+    ]
+    return K.union_all(
+        [est.select(F.lit(name).alias("dimension"), F.col("approx_members").cast("double")) for name, est in estimates]
+    )
+
+
+def fact_row_balances(spark, source_dir):
+    job = normalize(_raw(spark, source_dir))
+    c, d, t = job.conformed, job.dimensions, job.tables
+    return K.union_all(
+        [
+            K.row_balance(
+                "factored_consumptions",
+                c["readings"],
+                t["factored_consumptions"],
+                [("ACCT_NBR", d["accounts"]), ("MS_METER_NBR", d["meters"]), ("rate", d["rates"])],
+            ),
+            K.row_balance(
+                "factored_powerthefts",
+                c["thefts"],
+                t["factored_powerthefts"],
+                [("ACCT_NBR", d["accounts"]), ("method", d["methods"]), ("place", d["places"])],
+            ),
+            K.row_balance(
+                "factored_records",
+                c["records"],
+                t["factored_records"],
+                [("ACCT_NBR", d["accounts"]), ("power_name", d["powers"]), ("use", d["uses"])],
+            ),
+            K.row_balance(
+                "factored_representations",
+                c["supply_periods"],
+                t["factored_representations"],
+                [("ACCT_NBR", d["accounts"]), ("supplier", d["suppliers"])],
+            ),
+            K.row_balance(
+                "factored_requests", c["requests"], t["factored_requests"], [("ACCT_NBR", d["accounts"])]
+            ),
+            K.row_balance("tests", c["tests"], t["tests"], []),
+        ]
+    )
+
+
+def repeated_codes(spark, source_dir):
+    ing = ingest_all(_raw(spark, source_dir, "power_codes", "rate_codes", "supplier_codes", "use_codes"))
+    return K.repeated_lookup_codes(
+        {
+            "power_codes": (ing["power_codes"].rows, "PARNO", "DESCRIPTION"),
+            "rate_codes": (ing["rate_codes"].rows, "BS_RATE", "DESCRIPTION"),
+            "supplier_codes": (ing["supplier_codes"].rows, "SUPPLIER", "SUPPLIER_NAME"),
+            "use_codes": (ing["use_codes"].rows, "XRHSH", "DESCRIPTION"),
+        }
+    )
+
+
+def unlisted_values(spark, source_dir):
+    raw = _raw(spark, source_dir, "account_records", "service_requests")
+    return K.values_outside_lists(
+        [
+            ("account_records", "VOLTAGE", raw["account_records"], model.VOLTAGES),
+            (
+                "service_requests",
+                "COMPL_REQUEST_STATUS",
+                raw["service_requests"],
+                model.STATUS_TRUE + model.STATUS_FALSE,
+            ),
+            ("service_requests", "REQUEST_TYPE", raw["service_requests"], model.REQUEST_TYPES),
+        ]
+    )
+
+
+def reversed_dates(spark, source_dir):
+    return K.reversed_date_pairs(
+        {
+            "requests": conformed_requests(spark, source_dir),
+            "supply_periods": conformed_supply_periods(spark, source_dir),
+        }
+    )
+
+
+def patched_requests(spark, source_dir):
+    """Requests with every reversed completion date set to its request date by keyed patches."""
+    typed = typed_service_requests(spark, source_dir)
+    patches = K.reversed_request_patches(C.conform_requests(typed))
+    return C.conform_requests(typed, patches)
+
+
+def denormalized_consumptions(spark, source_dir):
+    raw = _customer_raw(spark, source_dir, "rate_codes")
+    readings = C.conform_readings(ingest(raw["meter_readings"], "meter_readings").rows)
+    a, m, r = D.accounts_dimension(raw), D.meters_dimension(raw), D.rates_dimension(raw)
+    return K.denormalize_consumptions(X.factor_consumptions(readings, a, m, r), a, m, r)
+
+
+# Scoring and positional correction --------------------------------------------
+
+
+def _scoring_inputs(spark, source_dir):
+    raw = _raw(spark, source_dir)
+    ing = ingest_all(raw)
+    conformed = conform_all(ing)
+    accounts_dim = D.accounts_dimension(raw)
+    return raw, conformed, accounts_dim
+
+
+def theft_scores(spark, source_dir):
+    """Theft risk score per customer to be scored: `account_id, successor, score`."""
+    raw, conformed, accounts_dim = _scoring_inputs(spark, source_dir)
+    tests = conformed["tests"]
+    ids = accounts_dim.table
+    scored = tests.join(ids, tests["ACCT_NBR"].eqNullSafe(ids["ACCT_NBR"]), "left").select(
+        "account_id", tests["ACCT_NBR"], "successor"
+    )
+    return R.theft_risk_scores(conformed, raw["theft_cases"], scored)
+
+
+def theft_holdout_auc(spark, source_dir):
+    """Held-out area under the ROC curve of the theft model: `metric, value`."""
+    raw, conformed, accounts_dim = _scoring_inputs(spark, source_dir)
+    auc = R.holdout_auc(conformed, raw["theft_cases"], accounts_dim.table)
+    return spark.createDataFrame([("holdout_auc", auc)], "metric string, value double")
+
+
+def positionally_patched_requests(
+    spark, source_dir, position=POSITIONAL_PATCH_ROW, new_completion=POSITIONAL_PATCH_DATE
+):
+    """Requests after overwriting the completion date of the TRAIN row at `position`."""
+    raw = _raw(spark, source_dir, "service_requests")["service_requests"]
+    patched = P.patch_at_position(raw, position, "COMPLETION_DATE", new_completion)
+    return C.conform_requests(ingest(patched, "service_requests").rows)

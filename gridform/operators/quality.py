@@ -70,26 +70,33 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 def approx_distinct(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-NULL values of every column, one row per column.
 
-    HyperLogLog++ sketches are merged map-side, so the pass costs one
-    small aggregate whatever the table size. `rsd` is the relative
-    standard deviation of each estimate.
+    Columns are unpivoted into `(column, value as text)` pairs and one
+    grouped HyperLogLog++ aggregate estimates them all; sketches are merged
+    map-side, so only one small sketch per column and partition is
+    shuffled. Casting to text keeps values distinct exactly when they were
+    distinct. `rsd` is the relative standard deviation of each estimate.
     """
     cols = df.columns
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"__d_{i}") for i, c in enumerate(cols)])
-    stacked = agg.select(
+    pairs = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"__d_{i}").alias("d"))
+                    F.struct(F.lit(i).alias("position"), F.col(c).cast("string").alias("value"))
                     for i, c in enumerate(cols)
                 ]
             )
-        ).alias("__c")
-    )
-    return stacked.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("__c.column_name").alias("column_name"),
-        F.col("__c.d").cast("double").alias("approx_distinct"),
+        ).alias("__p")
+    ).select("__p.position", "__p.value")
+    estimates = pairs.groupBy("position").agg(F.approx_count_distinct("value", rsd).alias("d"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "position int, column_name string")
+    return (
+        F.broadcast(names)
+        .join(estimates, "position", "left")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            F.coalesce(F.col("d"), F.lit(0)).cast("double").alias("approx_distinct"),
+        )
     )
 
 

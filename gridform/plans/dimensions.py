@@ -27,6 +27,26 @@ def _keys(df: DataFrame, column: str, name: str) -> tuple[DataFrame, str]:
     return df.select(blank_to_null(column).alias(name)), name
 
 
+def key_dimension(members: DataFrame, key: str, id_col: str, partitions=None) -> Dimension:
+    """A plain key dimension: distinct keys numbered in binary text order, NULL last."""
+    return build_dimension(
+        members.select(key).distinct(),
+        key,
+        id_col,
+        [F.col(key).asc_nulls_last()],
+        [key],
+        partitions=partitions,
+    )
+
+
+def rate_dimension(rate_keys: DataFrame, rate_names: DataFrame) -> Dimension:
+    """Tariff codes observed in `rate_keys.rate`, named from `rate_names` (rate, rate_name)."""
+    order = [F.col("rate_name").asc_nulls_first(), F.col("rate").asc_nulls_first()]
+    return build_dimension(
+        rate_keys.select("rate").distinct(), "rate", "rate_id", order, ["rate_name", "rate"], lookup=rate_names
+    )
+
+
 def accounts_dimension(
     raw: Mapping[str, DataFrame], tables: Sequence[str] = model.CUSTOMER_TABLES, partitions=None
 ) -> Dimension:
@@ -99,9 +119,7 @@ def powers_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
 def rates_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
     """Tariff codes used by readings, named from the code table, in name order."""
     members = key_universe([_keys(raw["meter_readings"], "BS_RATE", "rate")], "rate")
-    lookup = conform_rates(ingest_code_table(raw["rate_codes"], "rate_codes").rows)
-    order = [F.col("rate_name").asc_nulls_first(), F.col("rate").asc_nulls_first()]
-    return build_dimension(members, "rate", "rate_id", order, ["rate_name", "rate"], lookup=lookup)
+    return rate_dimension(members, conform_rates(ingest_code_table(raw["rate_codes"], "rate_codes").rows))
 
 
 def suppliers_dimension(raw: Mapping[str, DataFrame]) -> Dimension:

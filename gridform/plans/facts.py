@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ..operators.keys import Dimension, substitute_key
+from .dimensions import key_dimension, rate_dimension
 
 
 def factor_consumptions(
@@ -23,6 +24,18 @@ def factor_consumptions(
     return df.select("account_id", "successor", "rate_id", "meter_id", "energy", "date")
 
 
+def readings_with_own_dimensions(readings: DataFrame, rate_names: DataFrame) -> DataFrame:
+    """Readings with ids from dimensions built over these readings alone.
+
+    Accounts and meters are the readings' own distinct keys; tariffs are
+    their distinct codes named from `rate_names` (`rate, rate_name`).
+    """
+    accounts = key_dimension(readings.select("ACCT_NBR"), "ACCT_NBR", "account_id")
+    meters = key_dimension(readings.select("MS_METER_NBR"), "MS_METER_NBR", "meter_id")
+    rates = rate_dimension(readings.select("rate"), rate_names)
+    return factor_consumptions(readings, accounts, meters, rates)
+
+
 def factor_powerthefts(
     thefts: DataFrame, accounts: Dimension, methods: Dimension, places: Dimension
 ) -> DataFrame:

@@ -13,7 +13,7 @@ every fact table, so each fact is one pass over its input plus joins.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from ..operators.columns import require_columns
 from ..operators.keys import Dimension
-from ..sources.tables import publish_tables
+from ..operators.quality import union_all
+from ..sources.extracts import read_text_table
+from ..sources.tables import published_inputs, publish_tables
 from . import conform as C
 from . import facts as X
 from . import model
@@ -120,6 +122,7 @@ def normalize_and_publish(
     missing_date: str = model.DEFAULT_MISSING_DATE,
     request_patches: DataFrame | None = None,
     on_table_written: Callable[[str, int], None] | None = None,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Run the whole job and publish the fifteen tables together.
 
@@ -131,6 +134,46 @@ def normalize_and_publish(
     outputs = dict(job.tables)
     outputs["rejects"] = job.rejects
     manifest = publish_tables(
-        spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written
+        spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written, inputs=inputs
     )
     return manifest.where(F.col("table_name").isin(list(model.OUTPUT_TABLES)))
+
+
+def read_deliveries(spark: SparkSession, folders: Sequence[str]) -> dict[str, DataFrame]:
+    """The raw tables of several delivery folders, each table the union of its deliveries.
+
+    A delivery may lack some tables (a later delivery often brings only
+    new facts); every table must be found in at least one folder.
+    """
+    raw = {}
+    for table, columns in model.RAW_COLUMNS.items():
+        parts = []
+        for folder in folders:
+            try:
+                parts.append(read_text_table(spark, f"{folder.rstrip('/')}/{table}.parquet", columns, table))
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+        if not parts:
+            raise ValueError(f"no delivery holds {table}")
+        raw[table] = union_all(parts)
+    return raw
+
+
+def publish_delivery(
+    spark: SparkSession,
+    out_dir: str,
+    delivery_dir: str,
+    missing_date: str = model.DEFAULT_MISSING_DATE,
+    request_patches: DataFrame | None = None,
+) -> DataFrame:
+    """Merge a newly arrived delivery into the published tables.
+
+    Ids are ranks, so one new key can shift every later id: the run is
+    rebuilt over all deliveries published so far plus the new one, and the
+    fifteen tables are republished together. Readers keep the previous set
+    until the new one is complete. Returns the new manifest.
+    """
+    folders = [*published_inputs(spark, out_dir), delivery_dir]
+    raw = read_deliveries(spark, folders)
+    return normalize_and_publish(spark, raw, out_dir, missing_date, request_patches, inputs=folders)

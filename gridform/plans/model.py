@@ -132,3 +132,69 @@ FACT_TABLES = (
     "tests",
 )
 OUTPUT_TABLES = DIMENSION_TABLES + FACT_TABLES
+
+
+def _schema(text: str) -> tuple[tuple[str, str], ...]:
+    return tuple(tuple(part.split()) for part in text.split(","))
+
+
+# Column types of the typed inputs.
+TYPED_SCHEMAS = {
+    "meter_readings": _schema(
+        "ACCT_NBR string, SUCCESSOR bigint, BS_RATE string, MS_METER_NBR string,"
+        " CSS_MS_HS_USE double, MEASUREMENT_DATE date, delivery string"
+    ),
+    "account_records": _schema(
+        "ACCT_NBR string, SUCCESSOR bigint, VOLTAGE string, CONTRACT_CAPACITY double, PARNO string,"
+        " XRHSH string, ACCT_CONTROL string, ACCT_WGS84_X double, ACCT_WGS84_Y double, delivery string"
+    ),
+    "supply_periods": _schema(
+        "ACCT_NBR string, SUCCESSOR bigint, SUPPLIER string, SUPPLIER_TO string, START_DATE date,"
+        " END_DATE date, delivery string"
+    ),
+    "service_requests": _schema(
+        "ACCT_NBR string, SUCCESSOR bigint, REQUEST_TYPE string, COMPL_REQUEST_STATUS boolean,"
+        " REQUEST_DATE date, COMPLETION_DATE date, delivery string"
+    ),
+    "theft_cases": _schema(
+        "ACCT_NBR string, SUCCESSOR bigint, INITIAL_DETECTION_DATE string, DETECTION_DATE string,"
+        " HMANAF date, NON_REGISTERED_ENERGY double, DETECTION_METHOD string, DETECTION_PLACE string"
+    ),
+    "scoring_list": _schema("ACCT_NBR string, SUCCESSOR bigint, PREDICTION string"),
+    "power_codes": _schema("PARNO string, DESCRIPTION string"),
+    "rate_codes": _schema("BS_RATE string, DESCRIPTION string"),
+    "supplier_codes": _schema("SUPPLIER string, SUPPLIER_NAME string"),
+    "use_codes": _schema("XRHSH string, DESCRIPTION string"),
+}
+
+# Column types of the published tables.
+OUTPUT_SCHEMAS = {
+    "accounts": _schema("account_id bigint, ACCT_NBR string"),
+    "meters": _schema("meter_id bigint, MS_METER_NBR string"),
+    "methods": _schema("method_id bigint, method string, method_eng string"),
+    "places": _schema("place_id bigint, place string, place_eng string"),
+    "powers": _schema("power_id bigint, phase string, power bigint, description string, power_name string"),
+    "rates": _schema("rate_id bigint, rate_name string, rate string"),
+    "suppliers": _schema("supplier_id bigint, supplier_name string, supplier string"),
+    "uses": _schema("use_id bigint, use_name string, use string"),
+    "factored_consumptions": _schema(
+        "account_id bigint, successor bigint, rate_id bigint, meter_id bigint, energy double, date date"
+    ),
+    "factored_locations": _schema("account_id bigint, x double, y double"),
+    "factored_powerthefts": _schema(
+        "account_id bigint, successor bigint, method_id bigint, place_id bigint, energy double,"
+        " date date, confirmdate date"
+    ),
+    "factored_records": _schema(
+        "account_id bigint, successor bigint, voltage string, capacity double, power_id bigint,"
+        " use_id bigint, control string, test boolean"
+    ),
+    "factored_representations": _schema(
+        "account_id bigint, successor bigint, supplier_id bigint, next_supplier_id bigint,"
+        " startdate date, enddate date"
+    ),
+    "factored_requests": _schema(
+        "account_id bigint, successor bigint, type string, status boolean, startdate date, enddate date"
+    ),
+    "tests": _schema("account_id bigint, successor bigint"),
+}

@@ -395,3 +395,222 @@ PUBLISHED_ROW_COUNTS = query(_ROW_COUNTS)
 
 # The published row counts with a round-trip flag that must be true.
 ARROW_ROUND_TRIP = query(f"SELECT table_name, rows, TRUE AS same FROM ({_ROW_COUNTS})")
+
+_TYPED_VIEWS = {t: f"ingest_{t}" for t in model.RAW_TABLES}
+_OUTPUT_VIEWS = dict(_OUTPUT_SOURCES)
+
+
+def _profile_sql(schemas, views) -> str:
+    parts = []
+    for table, cols in schemas.items():
+        for col, typ in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{typ}' AS data_type, "
+                f"count(*)::BIGINT AS rows, count({col})::BIGINT AS non_null FROM {views[table]}"
+            )
+    return query(" UNION ALL ".join(parts))
+
+
+# Row count, type and non-NULL count per column of the typed inputs and the outputs.
+PROFILE_TYPED_INPUTS = _profile_sql(model.TYPED_SCHEMAS, _TYPED_VIEWS)
+PROFILE_OUTPUTS = _profile_sql(model.OUTPUT_SCHEMAS, _OUTPUT_VIEWS)
+
+# Rows whose delivery file disagrees with the customer record's split flag.
+SPLIT_DISAGREEMENTS = query(
+    """
+SELECT r.source, r.ACCT_NBR, r.SUCCESSOR, r.delivery, f.flags_seen
+FROM (SELECT 'meter_readings' AS source, ACCT_NBR, SUCCESSOR, delivery FROM ingest_meter_readings
+      UNION ALL SELECT 'supply_periods', ACCT_NBR, SUCCESSOR, delivery FROM ingest_supply_periods
+      UNION ALL SELECT 'service_requests', ACCT_NBR, SUCCESSOR, delivery FROM ingest_service_requests) r
+JOIN (SELECT ACCT_NBR, successor, max(test::INTEGER) AS any_test, max((NOT test)::INTEGER) AS any_train,
+             count(DISTINCT test)::BIGINT AS flags_seen
+      FROM conform_records GROUP BY ACCT_NBR, successor) f
+  ON f.ACCT_NBR IS NOT DISTINCT FROM r.ACCT_NBR AND f.successor IS NOT DISTINCT FROM r.SUCCESSOR
+WHERE CASE WHEN r.delivery = 'TEST' THEN f.any_train = 1 ELSE f.any_test = 1 END
+"""
+)
+
+# Customer pairs used by a table but without a customer record.
+ORPHAN_CUSTOMER_KEYS = query(
+    """
+SELECT source, ACCT_NBR, successor, count(*)::BIGINT AS rows
+FROM (SELECT 'readings' AS source, ACCT_NBR, successor FROM conform_readings
+      UNION ALL SELECT 'thefts', ACCT_NBR, successor FROM conform_thefts
+      UNION ALL SELECT 'supply_periods', ACCT_NBR, successor FROM conform_supply_periods
+      UNION ALL SELECT 'requests', ACCT_NBR, successor FROM conform_requests
+      UNION ALL SELECT 'tests', ACCT_NBR, successor FROM conform_tests) s
+WHERE NOT EXISTS (SELECT 1 FROM conform_records r
+                  WHERE r.ACCT_NBR IS NOT DISTINCT FROM s.ACCT_NBR
+                    AND r.successor IS NOT DISTINCT FROM s.successor)
+GROUP BY source, ACCT_NBR, successor
+"""
+)
+
+# Power codes ranked by phase list order, kVA, description and code, NULLs last.
+POWER_CODE_RANK = query(
+    f"""
+SELECT row_number() OVER (ORDER BY CASE phase WHEN {_quote(model.PHASES[0])} THEN 1
+                                              WHEN {_quote(model.PHASES[1])} THEN 2 END ASC NULLS LAST,
+                                   power ASC NULLS LAST, description ASC NULLS LAST,
+                                   power_name ASC NULLS LAST) - 1 AS rank,
+       phase, power, description, power_name
+FROM conform_powers
+"""
+)
+
+# Records whose customer pair occurs more than once; all copies.
+DUPLICATE_RECORD_KEYS = query(
+    """
+SELECT r.* FROM conform_records r
+JOIN (SELECT ACCT_NBR, successor FROM conform_records GROUP BY ACCT_NBR, successor HAVING count(*) > 1) d
+  ON d.ACCT_NBR IS NOT DISTINCT FROM r.ACCT_NBR AND d.successor IS NOT DISTINCT FROM r.successor
+"""
+)
+
+# Locations of accounts with more than one distinct position.
+DUPLICATE_LOCATION_ACCOUNTS = query(
+    """
+SELECT l.* FROM fact_locations l
+JOIN (SELECT account_id FROM fact_locations GROUP BY account_id HAVING count(*) > 1) d
+  ON d.account_id IS NOT DISTINCT FROM l.account_id
+"""
+)
+
+# Dimension members whose code table gives no name.
+UNDESCRIBED_CODES = query(
+    """
+SELECT 'suppliers' AS dimension, supplier_id AS id, supplier AS code FROM dim_suppliers WHERE supplier_name IS NULL
+UNION ALL SELECT 'rates', rate_id, rate FROM dim_rates WHERE rate_name IS NULL
+UNION ALL SELECT 'powers', power_id, power_name FROM dim_powers WHERE description IS NULL
+UNION ALL SELECT 'uses', use_id, use FROM dim_uses WHERE use_name IS NULL
+"""
+)
+
+
+def _balance(fact: str, source: str, target: str, misses: list[str]) -> str:
+    dropped = " OR ".join(misses) if misses else "FALSE"
+    return (
+        f"SELECT '{fact}' AS fact_table, (SELECT count(*) FROM {source})::BIGINT AS rows_in, "
+        f"(SELECT count(*) FROM {target})::BIGINT AS rows_out, "
+        f"(SELECT count(*) FROM {source} s WHERE {dropped})::BIGINT AS dropped"
+    )
+
+
+def _miss(dim: str, key: str, col: str) -> str:
+    return f"NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} IS NOT DISTINCT FROM s.{col})"
+
+
+_ACC = _miss("dim_accounts", "ACCT_NBR", "ACCT_NBR")
+
+# Input rows dropped by key swaps and rows added by repeated codes, per fact table.
+FACT_ROW_BALANCE = query(
+    "SELECT fact_table, rows_in, rows_out, dropped, (rows_out - (rows_in - dropped))::BIGINT AS extra FROM ("
+    + " UNION ALL ".join(
+        [
+            _balance(
+                "factored_consumptions",
+                "conform_readings",
+                "fact_consumptions",
+                [_ACC, _miss("dim_meters", "MS_METER_NBR", "MS_METER_NBR"), _miss("dim_rates", "rate", "rate")],
+            ),
+            _balance(
+                "factored_powerthefts",
+                "conform_thefts",
+                "fact_powerthefts",
+                [_ACC, _miss("dim_methods", "method", "method"), _miss("dim_places", "place", "place")],
+            ),
+            _balance(
+                "factored_records",
+                "conform_records",
+                "fact_records",
+                [_ACC, _miss("dim_powers", "power_name", "power_name"), _miss("dim_uses", "use", "use")],
+            ),
+            _balance(
+                "factored_representations",
+                "conform_supply_periods",
+                "fact_representations",
+                [_ACC, _miss("dim_suppliers", "supplier", "supplier")],
+            ),
+            _balance("factored_requests", "conform_requests", "fact_requests", [_ACC]),
+            _balance("tests", "conform_tests", "fact_tests", []),
+        ]
+    )
+    + ")"
+)
+
+
+def _repeated(table: str, view: str, code: str, name: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, {code} AS code, count(*)::BIGINT AS copies, "
+        f"(count(DISTINCT {name}) + max(({name} IS NULL)::INTEGER))::BIGINT AS names "
+        f"FROM {view} GROUP BY {code} HAVING count(*) > 1"
+    )
+
+
+# Codes listed more than once in a code table.
+REPEATED_LOOKUP_CODES = query(
+    " UNION ALL ".join(
+        [
+            _repeated("power_codes", "ingest_power_codes", "PARNO", "DESCRIPTION"),
+            _repeated("rate_codes", "ingest_rate_codes", "BS_RATE", "DESCRIPTION"),
+            _repeated("supplier_codes", "ingest_supplier_codes", "SUPPLIER", "SUPPLIER_NAME"),
+            _repeated("use_codes", "ingest_use_codes", "XRHSH", "DESCRIPTION"),
+        ]
+    )
+)
+
+
+def _outside(table: str, column: str, allowed) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value, "
+        f"count(*)::BIGINT AS rows FROM {table} WHERE NULLIF({column}, '') IS NOT NULL "
+        f"AND {column} NOT IN ({_in_list(allowed)}) GROUP BY {column}"
+    )
+
+
+# Raw values outside a column's declared list, with their row counts.
+VALUES_OUTSIDE_LISTS = query(
+    " UNION ALL ".join(
+        [
+            _outside("account_records", "VOLTAGE", model.VOLTAGES),
+            _outside("service_requests", "COMPL_REQUEST_STATUS", model.STATUS_TRUE + model.STATUS_FALSE),
+            _outside("service_requests", "REQUEST_TYPE", model.REQUEST_TYPES),
+        ]
+    )
+)
+
+# Requests and supply periods whose start is later than their end.
+REVERSED_DATE_PAIRS = query(
+    """
+SELECT 'requests' AS source, ACCT_NBR, successor, startdate, enddate FROM conform_requests WHERE startdate > enddate
+UNION ALL
+SELECT 'supply_periods', ACCT_NBR, successor, startdate, enddate FROM conform_supply_periods WHERE startdate > enddate
+"""
+)
+
+# Requests with a keyed patch per reversed request, completion set to the request date.
+APPLY_REQUEST_PATCHES = query(
+    """
+SELECT r.ACCT_NBR, r.successor, r.type, r.status, r.startdate,
+       CASE WHEN p.hit THEN p.new_enddate ELSE r.enddate END AS enddate
+FROM conform_requests r
+LEFT JOIN (SELECT DISTINCT ACCT_NBR, successor, startdate, enddate, startdate AS new_enddate, TRUE AS hit
+           FROM conform_requests WHERE startdate > enddate) p
+  ON p.ACCT_NBR IS NOT DISTINCT FROM r.ACCT_NBR AND p.successor IS NOT DISTINCT FROM r.successor
+ AND p.startdate IS NOT DISTINCT FROM r.startdate AND p.enddate IS NOT DISTINCT FROM r.enddate
+"""
+)
+
+# The quarantine of meter readings alone.
+READING_REJECTS = query("SELECT * FROM ingest_rejects WHERE source_table = 'meter_readings'")
+
+# Accounts of accepted readings that the customer records do not know.
+UNKNOWN_READING_ACCOUNTS = query(
+    """
+SELECT r.ACCT_NBR, count(*)::BIGINT AS rows, min(r.MEASUREMENT_DATE) AS first_date,
+       max(r.MEASUREMENT_DATE) AS last_date
+FROM ingest_meter_readings r
+WHERE NOT EXISTS (SELECT 1 FROM account_records a WHERE NULLIF(a.ACCT_NBR, '') IS NOT DISTINCT FROM r.ACCT_NBR)
+GROUP BY r.ACCT_NBR
+"""
+)

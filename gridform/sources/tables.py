@@ -3,7 +3,7 @@
 Layout under an output folder:
 
     runs/<run_id>/<table>/        one Parquet dataset per table
-    manifests/<run_id>/           a small table: run_id, sequence, table_name, rows, path
+    manifests/<run_id>/           a small table: run_id, sequence, table_name, rows, path, inputs
 
 A run writes every table into its own fresh `runs/<run_id>` folder and only
 then writes its manifest. Spark's commit protocol makes each dataset appear
@@ -23,12 +23,14 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST_SCHEMA = "run_id string, sequence bigint, table_name string, rows bigint, path string"
+MANIFEST_SCHEMA = (
+    "run_id string, sequence bigint, table_name string, rows bigint, path string, inputs array<string>"
+)
 
 
 def new_run_id() -> str:
@@ -43,13 +45,15 @@ def publish_tables(
     sort_by: Mapping[str, str] | None = None,
     on_table_written: Callable[[str, int], None] | None = None,
     run_id: str | None = None,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Write `tables` as one run and publish them together; return the manifest.
 
     `sort_by` names tables to be written sorted by a column. After each
     table is written, `on_table_written(name, rows)` is called, which lets
-    callers report progress. The manifest has one row per table:
-    `table_name, rows`.
+    callers report progress. `inputs` names the input folders the run was
+    built from; it is kept in the manifest. The manifest has one row per
+    table: `table_name, rows`.
     """
     out_dir = out_dir.rstrip("/")
     run_id = run_id or new_run_id()
@@ -66,7 +70,7 @@ def publish_tables(
             on_table_written(name, rows)
     sequence = time.time_ns()
     manifest = spark.createDataFrame(
-        [(run_id, sequence, n, r, p) for n, r, p in written], MANIFEST_SCHEMA
+        [(run_id, sequence, n, r, p, list(inputs)) for n, r, p in written], MANIFEST_SCHEMA
     )
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/manifests/{run_id}")
     return spark.read.parquet(f"{out_dir}/manifests/{run_id}").select("table_name", "rows")
@@ -87,6 +91,15 @@ def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return all_runs.where(F.col("run_id") == F.lit(latest["run_id"]))
 
 
+def published_inputs(spark: SparkSession, out_dir: str) -> list[str]:
+    """The input folders of the current run, empty if nothing is published."""
+    manifest = current_manifest(spark, out_dir)
+    if manifest is None:
+        return []
+    row = manifest.select("inputs").limit(1).collect()
+    return list(row[0]["inputs"] or []) if row else []
+
+
 def read_published(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of the current run, by name."""
     manifest = current_manifest(spark, out_dir)
