@@ -19,9 +19,10 @@ rejection ends the job or sends the row to a quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .values import blank_to_null, calendar_date
@@ -66,44 +67,64 @@ def mixed_date(c: Column | str) -> MixedDate:
     return MixedDate(day=day, month=month, year=year, parsed=parsed, rejected=rejected)
 
 
-def repair_dates(df, columns, missing_date: str | None = None, strict: bool = True):
-    """Replace text columns of mixed-format dates by parsed dates.
+def date_text_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct non-empty text of `columns`, with its parts, parsed date and rejection.
 
-    With `strict`, a rejected value raises when the result is evaluated
-    (the assertion is part of the plan, so it cannot be pruned away while
-    the column is used). Without it, rejected values become NULL; use
-    `rejected_dates` to list them. `missing_date` (`yyyy-MM-dd`) fills
-    NULL and empty texts after parsing.
+    Texts are compared byte for byte. Parsing runs once per distinct text,
+    so a table with many rows but few distinct date texts parses little.
     """
-    out = {}
-    for name in columns:
-        md = mixed_date(name)
-        value = md.parsed
-        if strict:
-            value = F.when(
-                md.rejected,
-                F.raise_error(F.concat(F.lit(f"unreadable date in {name}: "), F.col(name))),
-            ).otherwise(value)
-        if missing_date is not None:
-            value = F.when(blank_to_null(F.col(name)).isNull(), F.lit(missing_date).cast("date")).otherwise(
-                value
-            )
-        out[name] = value
-    return df.withColumns(out)
+    texts = None
+    for c in columns:
+        part = df.select(blank_to_null(c).alias("raw_value"))
+        texts = part if texts is None else texts.unionByName(part)
+    texts = texts.where(F.col("raw_value").isNotNull()).distinct()
+    md = mixed_date("raw_value")
+    return texts.select(
+        "raw_value",
+        md.day.alias("day"),
+        md.month.alias("month"),
+        md.year.alias("year"),
+        md.parsed.alias("parsed"),
+        md.rejected.alias("rejected"),
+    )
+
+
+def attach_repaired_dates(
+    df: DataFrame, columns: Sequence[str], values: DataFrame | None = None, max_rows: int = 1_000_000
+) -> DataFrame:
+    """Add `<column>__parsed` and `<column>__rejected` for each text column.
+
+    The distinct texts (see `date_text_values`) are joined back by text; the
+    table of texts is broadcast when its counted size allows. NULL and empty
+    texts get NULL in both columns.
+    """
+    values = values if values is not None else date_text_values(df, columns)
+    side = values.select("raw_value", "parsed", "rejected")
+    if side.limit(max_rows + 1).count() <= max_rows:
+        side = F.broadcast(side)
+    out = df
+    for c in columns:
+        v = side.select(
+            F.col("raw_value").alias(f"{c}__text"),
+            F.col("parsed").alias(f"{c}__parsed"),
+            F.col("rejected").alias(f"{c}__rejected"),
+        )
+        out = out.join(v, out[c] == v[f"{c}__text"], "left").drop(f"{c}__text")
+    return out
 
 
-def rejected_dates(df, columns):
-    """Rows whose text in one of `columns` is non-empty and unreadable.
+def rejected_texts(df: DataFrame, columns: Sequence[str], values: DataFrame | None = None) -> DataFrame:
+    """Rows whose text in one of `columns` cannot be read, once per failing column.
 
-    One output row per input row and failing column, with `column_name`
-    and `raw_value` added to the input columns.
+    Adds `column_name` and `raw_value` to the input columns.
     """
+    values = values if values is not None else date_text_values(df, columns)
+    bad = F.broadcast(values.where(F.col("rejected")).select(F.col("raw_value").alias("__bad")))
     parts = []
-    for name in columns:
-        md = mixed_date(name)
+    for c in columns:
         parts.append(
-            df.where(md.rejected).withColumns(
-                {"column_name": F.lit(name), "raw_value": F.col(name)}
+            df.join(bad, df[c] == bad["__bad"], "left_semi").withColumns(
+                {"column_name": F.lit(c), "raw_value": F.col(c)}
             )
         )
     out = parts[0]

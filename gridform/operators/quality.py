@@ -33,37 +33,39 @@ def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, type and non-NULL count of every column, one row per column.
 
-    One aggregate pass computes all counts; the result is reshaped into
-    rows `table_name, column_name, data_type, rows, non_null`.
+    Each row is unpivoted into one `(column position, is present)` pair per
+    column and a single grouped count covers all columns; the counts are
+    combined map-side, so only a few numbers per partition are shuffled.
+    Output columns: `table_name, column_name, data_type, rows, non_null`.
     """
     cols = df.columns
-    agg = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count(F.col(c)).alias(f"__nn_{i}") for i, c in enumerate(cols)],
-    )
-    types = {c: df.schema[c].dataType.simpleString() for c in cols}
-    stacked = agg.select(
-        F.col("__rows"),
+    pairs = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(types[c]).alias("data_type"),
-                        F.col(f"__nn_{i}").alias("non_null"),
-                        F.lit(i).alias("position"),
-                    )
+                    F.struct(F.lit(i).alias("position"), F.col(c).isNotNull().cast("int").alias("present"))
                     for i, c in enumerate(cols)
                 ]
             )
-        ).alias("__c"),
+        ).alias("__p")
+    ).select("__p.position", "__p.present")
+    counts = pairs.groupBy("position").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("present").alias("non_null")
     )
-    return stacked.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("__c.column_name").alias("column_name"),
-        F.col("__c.data_type").alias("data_type"),
-        F.col("__rows").cast("bigint").alias("rows"),
-        F.col("__c.non_null").cast("bigint").alias("non_null"),
+    names = df.sparkSession.createDataFrame(
+        [(i, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
+        "position int, column_name string, data_type string",
+    )
+    return (
+        F.broadcast(names)
+        .join(counts, "position", "left")
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            "data_type",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint").alias("non_null"),
+        )
     )
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.attributes import phase_and_power
-from ..functions.dates import mixed_date
-from ..functions.values import blank_to_null
+from ..functions.dates import attach_repaired_dates, date_text_values
 from ..operators.columns import restrict_to_list, strict_drop, strict_rename
 from ..operators.repair import apply_patches, default_for_blank
 from . import model
@@ -142,15 +141,16 @@ def conform_thefts(thefts: DataFrame, missing_date: str = model.DEFAULT_MISSING_
         },
         "theft_cases",
     )
-    df = strict_drop(df, ["HMANAF"], "theft_cases")
-    first, confirm = mixed_date("date"), mixed_date("confirmdate")
-    readable = ~F.coalesce(first.rejected, F.lit(False)) & ~F.coalesce(confirm.rejected, F.lit(False))
+    df = attach_repaired_dates(strict_drop(df, ["HMANAF"], "theft_cases"), ["date", "confirmdate"])
+    readable = ~F.coalesce(F.col("date__rejected"), F.lit(False)) & ~F.coalesce(
+        F.col("confirmdate__rejected"), F.lit(False)
+    )
     fill = F.lit(missing_date).cast("date")
     return df.where(readable).select(
         "ACCT_NBR",
         "successor",
-        F.coalesce(first.parsed, fill).alias("date"),
-        F.coalesce(confirm.parsed, fill).alias("confirmdate"),
+        F.coalesce(F.col("date__parsed"), fill).alias("date"),
+        F.coalesce(F.col("confirmdate__parsed"), fill).alias("confirmdate"),
         "energy",
         "method",
         "place",
@@ -193,18 +193,4 @@ def mixed_date_values(thefts_raw: DataFrame) -> DataFrame:
 
     Texts are compared byte for byte; NULL and empty texts are not listed.
     """
-    texts = (
-        thefts_raw.select(F.explode(F.array("INITIAL_DETECTION_DATE", "DETECTION_DATE")).alias("t"))
-        .select(blank_to_null("t").alias("raw_value"))
-        .where(F.col("raw_value").isNotNull())
-        .distinct()
-    )
-    md = mixed_date("raw_value")
-    return texts.select(
-        "raw_value",
-        md.day.alias("day"),
-        md.month.alias("month"),
-        md.year.alias("year"),
-        md.parsed.alias("parsed"),
-        md.rejected.alias("rejected"),
-    )
+    return date_text_values(thefts_raw, ["INITIAL_DETECTION_DATE", "DETECTION_DATE"])

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import mixed_date
+from ..functions.dates import date_text_values, rejected_texts
 from ..functions.values import (
     blank_to_null,
     decimal_value,
@@ -184,7 +184,6 @@ def ingest_theft_cases(raw: DataFrame) -> Ingested:
     """
     require_columns(raw, model.RAW_COLUMNS["theft_cases"], "theft_cases")
     strict = [("HMANAF", unreadable_iso_date("HMANAF"))]
-    loose = [(c, mixed_date(c).rejected) for c in THEFT_TEXT_DATES]
     rows = _accepted(raw, strict).select(
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
@@ -195,7 +194,14 @@ def ingest_theft_cases(raw: DataFrame) -> Ingested:
         _text("DETECTION_METHOD"),
         _text("DETECTION_PLACE"),
     )
-    return Ingested(rows, _rejects(raw, "theft_cases", [*loose, *strict]))
+    loose = rejected_texts(raw, THEFT_TEXT_DATES, date_text_values(raw, THEFT_TEXT_DATES)).select(
+        F.lit("theft_cases").alias("source_table"),
+        "column_name",
+        "raw_value",
+        F.col("ACCT_NBR").cast("string").alias("ACCT_NBR"),
+        F.col("SUCCESSOR").cast("string").alias("SUCCESSOR"),
+    )
+    return Ingested(rows, loose.unionByName(_rejects(raw, "theft_cases", strict)))
 
 
 def ingest_scoring_list(raw: DataFrame) -> Ingested:
