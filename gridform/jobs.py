@@ -489,6 +489,6 @@ def positionally_patched_requests(
     spark, source_dir, position=POSITIONAL_PATCH_ROW, new_completion=POSITIONAL_PATCH_DATE
 ):
     """Requests after overwriting the completion date of the TRAIN row at `position`."""
-    raw = _raw(spark, source_dir, "service_requests")["service_requests"]
+    raw = read_extracts(spark, source_dir, ["service_requests"], spread_small=False)["service_requests"]
     patched = P.patch_at_position(raw, position, "COMPLETION_DATE", new_completion)
     return C.conform_requests(ingest(patched, "service_requests").rows)

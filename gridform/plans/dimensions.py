@@ -10,6 +10,7 @@ Text compares by code point, which is Spark's binary string order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,5 +156,8 @@ BUILDERS = {
 }
 
 
-def all_dimensions(raw: Mapping[str, DataFrame]) -> dict[str, Dimension]:
-    return {name: build(raw) for name, build in BUILDERS.items()}
+def all_dimensions(raw: Mapping[str, DataFrame], concurrent_jobs: int = 4) -> dict[str, Dimension]:
+    """Build the eight dimensions; independent builds run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        futures = {name: pool.submit(build, raw) for name, build in BUILDERS.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -41,7 +41,11 @@ class Ingested:
 
 
 def _rejects(raw: DataFrame, table: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
-    """One row per raw row and failing column, in a single pass over `raw`."""
+    """One row per raw row and failing column, in a single pass over `raw`.
+
+    A cheap filter keeps only rows with some failing check; only those few
+    rows are unpacked into one row per failing column.
+    """
     flagged = F.array(
         *[
             F.struct(
@@ -53,7 +57,11 @@ def _rejects(raw: DataFrame, table: str, checks: Sequence[tuple[str, Column]]) -
         ]
     )
     failing = F.filter(flagged, lambda x: F.coalesce(x["failed"], F.lit(False)))
-    exploded = raw.select("ACCT_NBR", "SUCCESSOR", F.explode(failing).alias("__r"))
+    any_failed = None
+    for _, failed in checks:
+        c = F.coalesce(failed, F.lit(False))
+        any_failed = c if any_failed is None else any_failed | c
+    exploded = raw.where(any_failed).select("ACCT_NBR", "SUCCESSOR", F.explode(failing).alias("__r"))
     return exploded.select(
         F.lit(table).alias("source_table"),
         F.col("__r.column_name").alias("column_name"),

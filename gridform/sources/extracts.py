@@ -50,16 +50,38 @@ def read_delimited(
     return df
 
 
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than there are.
+
+    A Parquet file splits at row groups, so a small extract may come as one
+    or two partitions and leave most cores idle while its text is typed.
+    Large inputs already have many partitions and pass through unchanged.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_text_table(
-    spark: SparkSession, path: str, columns: Iterable[str] | None = None, table: str = "extract"
+    spark: SparkSession,
+    path: str,
+    columns: Iterable[str] | None = None,
+    table: str = "extract",
+    spread_small: bool = True,
 ) -> DataFrame:
-    """Read a Parquet table of text columns, checking required columns first."""
+    """Read a Parquet table of text columns, checking required columns first.
+
+    With `spread_small`, a scan with fewer partitions than cores is spread
+    over them (see `spread`); a caller that needs each row's file position
+    reads without it.
+    """
     df = spark.read.parquet(path)
     if columns is not None:
         columns = list(columns)
         require_columns(df, columns, table)
         df = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-    return df
+    return spread(df, spark) if spread_small else df
 
 
 def read_extracts(
@@ -67,6 +89,7 @@ def read_extracts(
     source_dir: str,
     tables: Iterable[str] | None = None,
     fmt: str = "parquet",
+    spread_small: bool = True,
 ) -> dict[str, DataFrame]:
     """Read the raw extracts found under `source_dir`, one per table name.
 
@@ -79,7 +102,7 @@ def read_extracts(
     for name in names:
         cols = RAW_COLUMNS[name]
         if fmt == "parquet":
-            out[name] = read_text_table(spark, f"{source_dir}/{name}.parquet", cols, name)
+            out[name] = read_text_table(spark, f"{source_dir}/{name}.parquet", cols, name, spread_small)
         elif fmt == "csv":
             out[name] = read_delimited(spark, f"{source_dir}/{name}.csv", cols, table=name)
         else:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,28 +47,42 @@ def publish_tables(
     on_table_written: Callable[[str, int], None] | None = None,
     run_id: str | None = None,
     inputs: Sequence[str] = (),
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Write `tables` as one run and publish them together; return the manifest.
 
     `sort_by` names tables to be written sorted by a column. After each
     table is written, `on_table_written(name, rows)` is called, which lets
-    callers report progress. `inputs` names the input folders the run was
+    callers report progress. Tables are written by up to `concurrent_jobs`
+    concurrent Spark jobs; the manifest is written only after all of them
+    succeeded, so a failure anywhere publishes nothing. `inputs` names the input folders the run was
     built from; it is kept in the manifest. The manifest has one row per
     table: `table_name, rows`.
     """
     out_dir = out_dir.rstrip("/")
     run_id = run_id or new_run_id()
     sort_by = dict(sort_by or {})
-    written = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int, str]:
         path = f"{out_dir}/runs/{run_id}/{name}"
         if name in sort_by:
             df = df.orderBy(F.col(sort_by[name]).asc_nulls_last())
         df.write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        written.append((name, rows, path))
-        if on_table_written is not None:
-            on_table_written(name, rows)
+        return name, spark.read.parquet(path).count(), path
+
+    written = []
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        futures = [pool.submit(write, name, df) for name, df in tables.items()]
+        try:
+            for future in as_completed(futures):
+                name, rows, path = future.result()
+                written.append((name, rows, path))
+                if on_table_written is not None:
+                    on_table_written(name, rows)
+        except BaseException:
+            for f in futures:
+                f.cancel()
+            raise
     sequence = time.time_ns()
     manifest = spark.createDataFrame(
         [(run_id, sequence, n, r, p, list(inputs)) for n, r, p in written], MANIFEST_SCHEMA

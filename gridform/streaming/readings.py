@@ -264,3 +264,15 @@ def streamed_unknown_accounts(spark: SparkSession, source_dir: str) -> DataFrame
     query = start_unknown_accounts(spark, source, known, f"{run}/updates", f"{run}/checkpoint", base)
     query.awaitTermination()
     return unknown_accounts(spark, f"{run}/updates")
+
+
+def streamed_quarantined_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the dimensions, stream the readings, return rows with unknown keys."""
+    from ..jobs import normalize_folder
+
+    published = scratch_path(spark, "published")
+    normalize_folder(spark, source_dir, published)
+    run = scratch_path(spark, "stream-routing")
+    source, base = _readings_source(source_dir)
+    start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base).awaitTermination()
+    return routed(spark, f"{run}/sink", "quarantined")
