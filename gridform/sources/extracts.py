@@ -57,10 +57,13 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     or two partitions and leave most cores idle while its text is typed.
     Large inputs already have many partitions and pass through unchanged.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to partition counts (remote clients) keep the scan as is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_text_table(
