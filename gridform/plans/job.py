@@ -31,6 +31,10 @@ from .dimensions import all_dimensions
 from .ingest import Ingested, all_rejects, ingest_all
 
 
+class UnreadableDatesError(ValueError):
+    """Raised in strict mode when some date of the inputs cannot be read."""
+
+
 @dataclass
 class Normalized:
     """Everything the job derives, before anything is written."""
@@ -123,14 +127,21 @@ def normalize_and_publish(
     request_patches: DataFrame | None = None,
     on_table_written: Callable[[str, int], None] | None = None,
     inputs: Sequence[str] = (),
+    fail_on_rejects: bool = False,
 ) -> DataFrame:
     """Run the whole job and publish the fifteen tables together.
 
     The rejects are written alongside as a sixteenth table, `rejects`, of
-    the same run. Returns the manifest of the fifteen outputs:
-    `table_name, rows`.
+    the same run. With `fail_on_rejects`, any unreadable date stops the job
+    before anything is written (`UnreadableDatesError`). Returns the
+    manifest of the fifteen outputs: `table_name, rows`.
     """
     job = normalize(raw, missing_date, request_patches)
+    if fail_on_rejects:
+        sample = job.rejects.limit(5).collect()
+        if sample:
+            shown = ", ".join(f"{r['source_table']}.{r['column_name']}={r['raw_value']!r}" for r in sample)
+            raise UnreadableDatesError(f"unreadable dates, for example: {shown}")
     outputs = dict(job.tables)
     outputs["rejects"] = job.rejects
     manifest = publish_tables(

@@ -63,3 +63,13 @@ def test_sorted_outputs_and_refresh_by_delivery(spark, scratch_dir):
     tests = read_published(spark, out)["tests"].collect()
     ids = [r["account_id"] for r in tests]
     assert ids == sorted(ids, key=lambda v: (v is None, v))
+
+
+def test_strict_mode_stops_before_writing(spark, scratch_dir):
+    from gridform.plans.job import UnreadableDatesError
+
+    src = data_dir("sf0.01")
+    out = f"{scratch_dir}/strict"
+    with pytest.raises(UnreadableDatesError):
+        normalize_and_publish(spark, read_extracts(spark, src), out, fail_on_rejects=True)
+    assert current_manifest(spark, out) is None
