@@ -246,7 +246,7 @@ def normalize_folder(spark, source_dir, out_dir=None, missing_date=model.DEFAULT
     checkpoint folder. Returns the manifest `table_name, rows`.
     """
     out_dir = out_dir or scratch_path(spark, "published")
-    return normalize_and_publish(spark, _raw(spark, source_dir), out_dir, missing_date)
+    return normalize_and_publish(spark, _raw(spark, source_dir), out_dir, missing_date, inputs=[source_dir])
 
 
 def published_tables(spark, source_dir, missing_date=model.DEFAULT_MISSING_DATE):

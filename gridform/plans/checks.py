@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import blank_to_null
 from ..operators.columns import list_position
-from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, null_safe_condition, sized_for_broadcast
+from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, sized_for_broadcast
 from ..operators.keys import Dimension, dense_ids
 from ..operators.quality import approx_distinct, duplicate_rows, profile, union_all
 from . import model

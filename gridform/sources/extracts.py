@@ -8,7 +8,7 @@ codes such as `011` and `*` must stay text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,9 +111,3 @@ def read_extracts(
         else:
             raise ValueError(f"unknown extract format {fmt!r}")
     return out
-
-
-def check_extracts(raw: Mapping[str, DataFrame]) -> None:
-    """Fail if any given raw table lacks a required column."""
-    for name, df in raw.items():
-        require_columns(df, RAW_COLUMNS[name], name)
