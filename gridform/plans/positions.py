@@ -4,11 +4,12 @@ A request row can be named only by where it sits in the TRAIN file, as a
 fix handed over with the data ("row 1806225 has the wrong completion
 date"). Spark has no row index, but Parquet scans expose each row's file
 and its index within that file. The position among TRAIN rows is resolved
-in blocks: TRAIN rows are counted per file and block of `BLOCK_ROWS`
-consecutive row indexes (one small row per block), the block holding the
-position is found from the running counts, and only that block's rows are
-ranked, so no task ever sorts more than one block and no global sort of
-the table is needed.
+in two steps: TRAIN rows are counted per file (one row per file), the file
+holding the position is found from the running counts, then that file's
+rows are counted per block of `BLOCK_ROWS` consecutive row indexes, and
+only the block holding the position is ranked. No task sorts more than one
+block, the driver only sees one count per file and per block of one file,
+and no global sort of the table is needed.
 
 A position beyond the end of the file changes nothing.
 """
@@ -29,6 +30,16 @@ POSITIONAL_PATCH_DATE = "2014-03-04"
 BLOCK_ROWS = 1_000_000
 
 
+def _locate(counts, position):
+    """The entry whose running count range holds `position`, and the count before it."""
+    before = 0
+    for key, n in counts:
+        if position < before + n:
+            return key, before
+        before += n
+    return None, before
+
+
 def patch_at_position(
     raw: DataFrame, position: int, column: str, value: str, delivery: str = model.TRAIN_DELIVERY
 ) -> DataFrame:
@@ -45,19 +56,18 @@ def patch_at_position(
         }
     )
     in_delivery = F.col("delivery") == F.lit(delivery)
-    blocks = sorted(
-        (r["__file"], r["__block"], r["count"])
-        for r in located.where(in_delivery).groupBy("__file", "__block").count().collect()
-    )
-    before, target = 0, None
-    for path, block, n in blocks:
-        if position < before + n:
-            target = (path, block)
-            break
-        before += n
-    if target is None:
+    chosen = located.where(in_delivery)
+    per_file = sorted((r["__file"], r["count"]) for r in chosen.groupBy("__file").count().collect())
+    target_file, before = _locate(per_file, position)
+    if target_file is None:
         return raw
-    local = position - before
+    per_block = sorted(
+        (r["__block"], r["count"])
+        for r in chosen.where(F.col("__file") == F.lit(target_file)).groupBy("__block").count().collect()
+    )
+    target_block, within = _locate(per_block, position - before)
+    target = (target_file, target_block)
+    local = position - before - within
     ranked = (
         located.where(
             in_delivery & (F.col("__file") == F.lit(target[0])) & (F.col("__block") == F.lit(target[1]))
