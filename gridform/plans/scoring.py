@@ -128,8 +128,26 @@ def labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+# Training rows per partition: every optimizer iteration is one Spark job
+# over the training set, so partitions are sized to the data, not the cluster.
+TRAIN_ROWS_PER_PARTITION = 50_000
+
+
+def sized_for_training(train: DataFrame, rows_per_partition: int = TRAIN_ROWS_PER_PARTITION) -> DataFrame:
+    """The training set cached in about one partition per `rows_per_partition` rows."""
+    rows = train.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    try:
+        current = train.rdd.getNumPartitions()
+    except Exception:
+        current = wanted
+    sized = train.coalesce(wanted) if wanted < current else train
+    return sized.persist()
+
+
 def fit(train: DataFrame, reg: float = 0.01, max_iter: int = 100):
     """Fit the scaler and the logistic regression on labelled customers."""
+    sized = sized_for_training(train)
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -137,7 +155,10 @@ def fit(train: DataFrame, reg: float = 0.01, max_iter: int = 100):
             featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=max_iter
         ),
     ]
-    return Pipeline(stages=stages).fit(train)
+    try:
+        return Pipeline(stages=stages).fit(sized)
+    finally:
+        sized.unpersist()
 
 
 def score(model, customers: DataFrame, keep=("account_id", "successor")) -> DataFrame:

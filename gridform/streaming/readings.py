@@ -113,17 +113,20 @@ def start_routing(
     checkpoint_dir: str,
     base_path: str | None = None,
     files_per_batch: int = 1,
+    spread_to: int | None = None,
 ):
     """Start the routing stream against the published dimensions; returns the query.
 
     Routed rows go to `sink_dir` (Parquet, partitioned by outcome) with
     progress in `checkpoint_dir`; restarting with the same folders resumes
-    where the stopped run left off.
+    where the stopped run left off. `spread_to` spreads each micro-batch
+    over that many tasks before typing, for batches of few small files.
     """
     dims = read_published(spark, published_dir)
-    routed = route_readings(
-        readings_stream(spark, source, base_path, files_per_batch), dims["accounts"], dims["meters"], dims["rates"]
-    )
+    stream = readings_stream(spark, source, base_path, files_per_batch)
+    if spread_to:
+        stream = stream.repartition(spread_to)
+    routed = route_readings(stream, dims["accounts"], dims["meters"], dims["rates"])
     return (
         routed.writeStream.format("parquet")
         .partitionBy("outcome")
@@ -241,7 +244,8 @@ def streamed_consumption_facts(spark: SparkSession, source_dir: str) -> DataFram
     normalize_folder(spark, source_dir, published)
     run = scratch_path(spark, "stream-routing")
     source, base = _readings_source(source_dir)
-    query = start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base)
+    cores = spark.sparkContext.defaultParallelism
+    query = start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base, spread_to=cores)
     query.awaitTermination()
     return routed(spark, f"{run}/sink", "accepted")
 
@@ -274,5 +278,6 @@ def streamed_quarantined_readings(spark: SparkSession, source_dir: str) -> DataF
     normalize_folder(spark, source_dir, published)
     run = scratch_path(spark, "stream-routing")
     source, base = _readings_source(source_dir)
-    start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base).awaitTermination()
+    cores = spark.sparkContext.defaultParallelism
+    start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base, spread_to=cores).awaitTermination()
     return routed(spark, f"{run}/sink", "quarantined")
