@@ -177,9 +177,8 @@ def _customer_raw(spark, source_dir, *more):
 def consumption_facts(spark, source_dir):
     raw = _customer_raw(spark, source_dir, "rate_codes")
     readings = C.conform_readings(ingest(raw["meter_readings"], "meter_readings").rows)
-    return X.factor_consumptions(
-        readings, D.accounts_dimension(raw), D.meters_dimension(raw), D.rates_dimension(raw)
-    )
+    d = D.build_dimensions(raw, ["accounts", "meters", "rates"])
+    return X.factor_consumptions(readings, d["accounts"], d["meters"], d["rates"])
 
 
 def readings_with_ids(spark, source_dir):
@@ -193,17 +192,15 @@ def readings_with_ids(spark, source_dir):
 def theft_facts(spark, source_dir):
     raw = _customer_raw(spark, source_dir)
     thefts = C.conform_thefts(ingest(raw["theft_cases"], "theft_cases").rows)
-    return X.factor_powerthefts(
-        thefts, D.accounts_dimension(raw), D.methods_dimension(raw), D.places_dimension(raw)
-    )
+    d = D.build_dimensions(raw, ["accounts", "methods", "places"])
+    return X.factor_powerthefts(thefts, d["accounts"], d["methods"], d["places"])
 
 
 def _records_and_locations(spark, source_dir, persist):
     raw = _customer_raw(spark, source_dir, "power_codes", "use_codes")
     records = C.conform_records(ingest(raw["account_records"], "account_records").rows)
-    return X.factor_records_and_locations(
-        records, D.accounts_dimension(raw), D.powers_dimension(raw), D.uses_dimension(raw), persist
-    )
+    d = D.build_dimensions(raw, ["accounts", "powers", "uses"])
+    return X.factor_records_and_locations(records, d["accounts"], d["powers"], d["uses"], persist)
 
 
 def records_and_locations_facts(spark, source_dir):
@@ -221,7 +218,8 @@ def record_facts(spark, source_dir):
 def representation_facts(spark, source_dir):
     raw = _customer_raw(spark, source_dir, "supplier_codes")
     periods = C.conform_supply_periods(ingest(raw["supply_periods"], "supply_periods").rows)
-    return X.factor_representations(periods, D.accounts_dimension(raw), D.suppliers_dimension(raw))
+    d = D.build_dimensions(raw, ["accounts", "suppliers"])
+    return X.factor_representations(periods, d["accounts"], d["suppliers"])
 
 
 def request_facts(spark, source_dir):
@@ -296,13 +294,7 @@ def duplicate_location_accounts(spark, source_dir):
 
 def undescribed_codes(spark, source_dir):
     raw = _raw(spark, source_dir)
-    dims = {
-        "suppliers": D.suppliers_dimension(raw),
-        "rates": D.rates_dimension(raw),
-        "powers": D.powers_dimension(raw),
-        "uses": D.uses_dimension(raw),
-    }
-    return K.undescribed_codes(dims)
+    return K.undescribed_codes(D.build_dimensions(raw, ["suppliers", "rates", "powers", "uses"]))
 
 
 def typed_input_profiles(spark, source_dir):
@@ -452,7 +444,8 @@ def patched_requests(spark, source_dir):
 def denormalized_consumptions(spark, source_dir):
     raw = _customer_raw(spark, source_dir, "rate_codes")
     readings = C.conform_readings(ingest(raw["meter_readings"], "meter_readings").rows)
-    a, m, r = D.accounts_dimension(raw), D.meters_dimension(raw), D.rates_dimension(raw)
+    d = D.build_dimensions(raw, ["accounts", "meters", "rates"])
+    a, m, r = d["accounts"], d["meters"], d["rates"]
     return K.denormalize_consumptions(X.factor_consumptions(readings, a, m, r), a, m, r)
 
 

@@ -156,8 +156,15 @@ BUILDERS = {
 }
 
 
+def build_dimensions(
+    raw: Mapping[str, DataFrame], names: Sequence[str], concurrent_jobs: int = 4
+) -> dict[str, Dimension]:
+    """Build the named dimensions; independent builds run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent_jobs, len(names)))) as pool:
+        futures = {name: pool.submit(BUILDERS[name], raw) for name in names}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def all_dimensions(raw: Mapping[str, DataFrame], concurrent_jobs: int = 4) -> dict[str, Dimension]:
     """Build the eight dimensions; independent builds run as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        futures = {name: pool.submit(build, raw) for name, build in BUILDERS.items()}
-        return {name: f.result() for name, f in futures.items()}
+    return build_dimensions(raw, list(BUILDERS), concurrent_jobs)
