@@ -48,11 +48,27 @@ def rate_dimension(rate_keys: DataFrame, rate_names: DataFrame) -> Dimension:
     )
 
 
+def _with_prior(sources, prior: DataFrame | None, column: str):
+    """Member sources plus the members of an earlier dimension, if given."""
+    return list(sources) + ([(prior, column)] if prior is not None else [])
+
+
 def accounts_dimension(
-    raw: Mapping[str, DataFrame], tables: Sequence[str] = model.CUSTOMER_TABLES, partitions=None
+    raw: Mapping[str, DataFrame],
+    tables: Sequence[str] = model.CUSTOMER_TABLES,
+    partitions=None,
+    prior: DataFrame | None = None,
 ) -> Dimension:
-    """Every account number of the customer tables; NULL is a member, sorted last."""
-    members = key_universe([_keys(raw[t], "ACCT_NBR", "ACCT_NBR") for t in tables], "ACCT_NBR")
+    """Every account number of the customer tables; NULL is a member, sorted last.
+
+    `prior` (an earlier accounts table) adds its members, so a dimension can
+    grow by a new delivery without re-reading earlier ones; the same holds
+    for every builder here.
+    """
+    members = key_universe(
+        _with_prior([_keys(raw[t], "ACCT_NBR", "ACCT_NBR") for t in tables if t in raw], prior, "ACCT_NBR"),
+        "ACCT_NBR",
+    )
     return build_dimension(
         members,
         "ACCT_NBR",
@@ -63,9 +79,12 @@ def accounts_dimension(
     )
 
 
-def meters_dimension(raw: Mapping[str, DataFrame], partitions=None) -> Dimension:
+def meters_dimension(raw: Mapping[str, DataFrame], partitions=None, prior: DataFrame | None = None) -> Dimension:
     """Every meter number of the readings; NULL is a member, sorted last."""
-    members = key_universe([_keys(raw["meter_readings"], "MS_METER_NBR", "MS_METER_NBR")], "MS_METER_NBR")
+    members = key_universe(
+        _with_prior([_keys(raw["meter_readings"], "MS_METER_NBR", "MS_METER_NBR")], prior, "MS_METER_NBR"),
+        "MS_METER_NBR",
+    )
     return build_dimension(
         members,
         "MS_METER_NBR",
@@ -76,9 +95,9 @@ def meters_dimension(raw: Mapping[str, DataFrame], partitions=None) -> Dimension
     )
 
 
-def _labelled(raw_thefts: DataFrame, column: str, name: str, labels, id_col: str) -> Dimension:
+def _labelled(raw_thefts: DataFrame, column: str, name: str, labels, id_col: str, prior=None) -> Dimension:
     members = (
-        key_universe([_keys(raw_thefts, column, name)], name)
+        key_universe(_with_prior([_keys(raw_thefts, column, name)], prior, name), name)
         .where(F.col(name).isNotNull())
         .select(name, translate(name, labels).alias(f"{name}_eng"))
     )
@@ -87,19 +106,21 @@ def _labelled(raw_thefts: DataFrame, column: str, name: str, labels, id_col: str
     )
 
 
-def methods_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
+def methods_dimension(raw: Mapping[str, DataFrame], prior: DataFrame | None = None) -> Dimension:
     """Detection methods seen in theft cases with English labels; no NULL member."""
-    return _labelled(raw["theft_cases"], "DETECTION_METHOD", "method", model.METHOD_LABELS, "method_id")
+    return _labelled(raw["theft_cases"], "DETECTION_METHOD", "method", model.METHOD_LABELS, "method_id", prior)
 
 
-def places_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
+def places_dimension(raw: Mapping[str, DataFrame], prior: DataFrame | None = None) -> Dimension:
     """Tampering places seen in theft cases with English labels; no NULL member."""
-    return _labelled(raw["theft_cases"], "DETECTION_PLACE", "place", model.PLACE_LABELS, "place_id")
+    return _labelled(raw["theft_cases"], "DETECTION_PLACE", "place", model.PLACE_LABELS, "place_id", prior)
 
 
-def powers_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
+def powers_dimension(raw: Mapping[str, DataFrame], prior: DataFrame | None = None) -> Dimension:
     """Power codes used by records, described from the code table."""
-    members = key_universe([_keys(raw["account_records"], "PARNO", "power_name")], "power_name")
+    members = key_universe(
+        _with_prior([_keys(raw["account_records"], "PARNO", "power_name")], prior, "power_name"), "power_name"
+    )
     lookup = conform_powers(ingest_code_table(raw["power_codes"], "power_codes").rows)
     order = [
         F.col("power_name").asc_nulls_first(),
@@ -117,17 +138,20 @@ def powers_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
     )
 
 
-def rates_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
+def rates_dimension(raw: Mapping[str, DataFrame], prior: DataFrame | None = None) -> Dimension:
     """Tariff codes used by readings, named from the code table, in name order."""
-    members = key_universe([_keys(raw["meter_readings"], "BS_RATE", "rate")], "rate")
+    members = key_universe(_with_prior([_keys(raw["meter_readings"], "BS_RATE", "rate")], prior, "rate"), "rate")
     return rate_dimension(members, conform_rates(ingest_code_table(raw["rate_codes"], "rate_codes").rows))
 
 
-def suppliers_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
+def suppliers_dimension(raw: Mapping[str, DataFrame], prior: DataFrame | None = None) -> Dimension:
     """Current and next suppliers of the periods, after the TRAIN corrections."""
     periods = corrected_supply_periods(raw["supply_periods"])
     members = key_universe(
-        [_keys(periods, "SUPPLIER", "supplier"), _keys(periods, "SUPPLIER_TO", "supplier")], "supplier"
+        _with_prior(
+            [_keys(periods, "SUPPLIER", "supplier"), _keys(periods, "SUPPLIER_TO", "supplier")], prior, "supplier"
+        ),
+        "supplier",
     ).where(F.col("supplier").isNotNull())
     lookup = conform_suppliers(ingest_code_table(raw["supplier_codes"], "supplier_codes").rows)
     order = [F.col("supplier_name").asc_nulls_first(), F.col("supplier").asc_nulls_first()]
@@ -136,9 +160,9 @@ def suppliers_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
     )
 
 
-def uses_dimension(raw: Mapping[str, DataFrame]) -> Dimension:
+def uses_dimension(raw: Mapping[str, DataFrame], prior: DataFrame | None = None) -> Dimension:
     """Use codes of the records, named from the code table, in code text order."""
-    members = key_universe([_keys(raw["account_records"], "XRHSH", "use")], "use")
+    members = key_universe(_with_prior([_keys(raw["account_records"], "XRHSH", "use")], prior, "use"), "use")
     lookup = conform_uses(ingest_code_table(raw["use_codes"], "use_codes").rows)
     order = [F.col("use").asc_nulls_last(), F.col("use_name").asc_nulls_last()]
     return build_dimension(members, "use", "use_id", order, ["use_name", "use"], lookup=lookup)
@@ -157,11 +181,25 @@ BUILDERS = {
 
 
 def build_dimensions(
-    raw: Mapping[str, DataFrame], names: Sequence[str], concurrent_jobs: int = 4
+    raw: Mapping[str, DataFrame],
+    names: Sequence[str],
+    concurrent_jobs: int = 4,
+    priors: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, Dimension]:
-    """Build the named dimensions; independent builds run as concurrent Spark jobs."""
+    """Build the named dimensions; independent builds run as concurrent Spark jobs.
+
+    `priors` maps a dimension name to an earlier version of it whose
+    members are kept.
+    """
+    priors = priors or {}
+
+    def build(name):
+        if name in priors:
+            return BUILDERS[name](raw, prior=priors[name])
+        return BUILDERS[name](raw)
+
     with ThreadPoolExecutor(max_workers=max(1, min(concurrent_jobs, len(names)))) as pool:
-        futures = {name: pool.submit(BUILDERS[name], raw) for name in names}
+        futures = {name: pool.submit(build, name) for name in names}
         return {name: f.result() for name, f in futures.items()}
 
 

@@ -73,3 +73,32 @@ def test_strict_mode_stops_before_writing(spark, scratch_dir):
     with pytest.raises(UnreadableDatesError):
         normalize_and_publish(spark, read_extracts(spark, src), out, fail_on_rejects=True)
     assert current_manifest(spark, out) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_incremental_refresh_equals_rebuild(spark, scratch_dir, folder):
+    from gridform.plans.refresh import refresh_with_delivery
+
+    src = data_dir(folder)
+    raw = read_extracts(spark, src)
+    first, second = f"{scratch_dir}/a", f"{scratch_dir}/b"
+    for table, df in raw.items():
+        if "delivery" in df.columns:
+            df.where(F.col("delivery") == "TRAIN").write.parquet(f"{first}/{table}.parquet")
+            df.where(F.col("delivery") == "TEST").write.parquet(f"{second}/{table}.parquet")
+        elif table in ("theft_cases", "scoring_list"):
+            # Invented split of the undelivered-by-file tables: alternate rows go to each arrival.
+            half = df.withColumn("__n", F.monotonically_increasing_id() % 2)
+            half.where("__n = 0").drop("__n").write.parquet(f"{first}/{table}.parquet")
+            half.where("__n = 1").drop("__n").write.parquet(f"{second}/{table}.parquet")
+        else:
+            df.write.parquet(f"{first}/{table}.parquet")
+    out = f"{scratch_dir}/published"
+    publish_delivery(spark, out, first)
+    refresh_with_delivery(spark, out, second)
+    merged = table_rows(read_published(spark, out))
+    clean = f"{scratch_dir}/clean"
+    normalize_and_publish(spark, read_extracts(spark, src), clean)
+    rebuilt = table_rows(read_published(spark, clean))
+    for name in OUTPUT_TABLES:
+        assert merged[name] == rebuilt[name], name
