@@ -71,13 +71,14 @@ def read_text_table(
     path: str,
     columns: Iterable[str] | None = None,
     table: str = "extract",
-    spread_small: bool = True,
+    spread_small: bool = False,
 ) -> DataFrame:
     """Read a Parquet table of text columns, checking required columns first.
 
     With `spread_small`, a scan with fewer partitions than cores is spread
-    over them (see `spread`); a caller that needs each row's file position
-    reads without it.
+    over them (see `spread`). It is off by default: measured on small
+    extracts, the extra shuffle of raw text costs more than the parallel
+    typing gains, and large inputs never need it.
     """
     df = spark.read.parquet(path)
     if columns is not None:
@@ -92,7 +93,7 @@ def read_extracts(
     source_dir: str,
     tables: Iterable[str] | None = None,
     fmt: str = "parquet",
-    spread_small: bool = True,
+    spread_small: bool = False,
 ) -> dict[str, DataFrame]:
     """Read the raw extracts found under `source_dir`, one per table name.
 
