@@ -92,3 +92,36 @@ def test_patches_apply_by_null_safe_key_without_multiplying(spark):
     assert sorted(out.collect(), key=str) == sorted(
         spark.createDataFrame([("a", 1, 11), (None, 2, 21), ("c", 3, 30)], df.schema).collect(), key=str
     )
+
+
+def test_hot_key_on_the_shuffle_path_is_split(spark):
+    # One invented account holds a third of the rows; the dimension is forced onto the shuffle path.
+    rows = [("HOT", i) for i in range(20000)] + [(f"K{i % 2000:05d}", i) for i in range(40000)]
+    facts = spark.createDataFrame(rows, "k string, v int").repartition(8)
+    dim = build_dimension(facts.select("k").distinct(), "k", "kid", [F.col("k").asc_nulls_last()], ["k"])
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        shuffled = substitute_key(facts, dim, "k", broadcast_max_rows=0)
+        got = sorted(shuffled.collect())
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == sorted(substitute_key(facts, dim, "k").collect())
+    assert len(got) == 60000
+    assert "skew=true" in plan
