@@ -57,7 +57,12 @@ def readings_stream(
 
 
 def _dimension_side(dim: DataFrame, key: str, id_col: str, max_rows: int) -> DataFrame:
-    side = dim.select(F.col(key).alias(f"__{id_col}_key"), F.col(id_col))
+    """The key and id of a dimension, cached for reuse by every micro-batch.
+
+    Counting the rows both checks the broadcast bound and fills the cache;
+    a lost executor only re-reads the published Parquet.
+    """
+    side = dim.select(F.col(key).alias(f"__{id_col}_key"), F.col(id_col)).persist()
     return maybe_broadcast(side, side.count(), max_rows)
 
 
