@@ -24,11 +24,14 @@ def read_delimited(
     sep: str = "|",
     encoding: str = "UTF-8",
     table: str = "extract",
+    null_values: Iterable[str] = (),
 ) -> DataFrame:
     """Read a delimited text file with a header row, every column as text.
 
     Columns are matched by header name, not position. Doubled quotes inside
-    quoted fields are unescaped. Empty fields, quoted or not, become NULL.
+    quoted fields are unescaped. Empty fields, quoted or not, become NULL,
+    and so does any field exactly equal to one of `null_values` (such as
+    `NA`); by default only empty fields do, so codes are never lost.
     If `columns` is given, the header must name all of them (checked before
     rows are read) and the result has exactly those columns in that order.
     """
@@ -42,7 +45,8 @@ def read_delimited(
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    df = df.select(*[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in df.columns])
+    missing = ["", *null_values]
+    df = df.select(*[F.when(~F.col(c).isin(missing), F.col(c)).alias(c) for c in df.columns])
     if columns is not None:
         columns = list(columns)
         require_columns(df, columns, table)

@@ -163,3 +163,20 @@ def test_golden_tables(spark, scratch_dir):
     for name, expected in EXPECTED.items():
         got = sorted((tuple(r) for r in job.tables[name].collect()), key=str)
         assert got == sorted(expected, key=str), name
+
+
+def test_delimited_reader_tokens_and_columns(spark, scratch_dir):
+    import pytest
+
+    from gridform.operators.columns import MissingColumnsError
+
+    path = os.path.join(scratch_dir, "codes.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # Invented rows: a quoted pipe, a doubled quote, an empty field and a missing-value token.
+        f.write('DESCRIPTION|XRHSH\n"a|b"|011\n"say ""hi"""|*\n|NA\n')
+    rows = read_delimited(spark, path, ["XRHSH", "DESCRIPTION"], null_values=["NA"]).collect()
+    assert [tuple(r) for r in rows] == [("011", "a|b"), ("*", 'say "hi"'), (None, None)]
+    kept = read_delimited(spark, path, ["XRHSH"]).collect()
+    assert [r[0] for r in kept] == ["011", "*", "NA"]
+    with pytest.raises(MissingColumnsError):
+        read_delimited(spark, path, ["PARNO"])
