@@ -14,7 +14,7 @@ every fact table, so each fact is one pass over its input plus joins.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,12 @@ class Normalized:
     conformed: dict[str, DataFrame]
     dimensions: dict[str, Dimension]
     tables: dict[str, DataFrame]
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop cached intermediates once the tables have been written."""
+        for df in self.cached:
+            df.unpersist()
 
     @property
     def rejects(self) -> DataFrame:
@@ -69,12 +75,20 @@ def conform_all(
     }
 
 
-def fact_tables(conformed: Mapping[str, DataFrame], dims: Mapping[str, Dimension]) -> dict[str, DataFrame]:
-    """The seven fact tables, by output name."""
+def fact_tables(
+    conformed: Mapping[str, DataFrame],
+    dims: Mapping[str, Dimension],
+    cached: list[DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """The seven fact tables, by output name.
+
+    Intermediates kept in cache for several outputs are appended to
+    `cached`, so the caller can release them after writing.
+    """
     records_and_locations = X.factor_records_and_locations(
         conformed["records"], dims["accounts"], dims["powers"], dims["uses"]
     )
-    return {
+    tables = {
         "factored_consumptions": X.factor_consumptions(
             conformed["readings"], dims["accounts"], dims["meters"], dims["rates"]
         ),
@@ -89,6 +103,9 @@ def fact_tables(conformed: Mapping[str, DataFrame], dims: Mapping[str, Dimension
         "factored_requests": X.factor_requests(conformed["requests"], dims["accounts"]),
         "tests": X.factor_tests(conformed["tests"], dims["accounts"]),
     }
+    if cached is not None:
+        cached.append(records_and_locations)
+    return tables
 
 
 def normalize(
@@ -111,8 +128,9 @@ def normalize(
     conformed = conform_all(ingested, missing_date, request_patches)
     dims = all_dimensions(raw)
     tables = {name: dims[name].table for name in model.DIMENSION_TABLES}
-    tables.update(fact_tables(conformed, dims))
-    return Normalized(ingested, conformed, dims, tables)
+    cached: list[DataFrame] = []
+    tables.update(fact_tables(conformed, dims, cached))
+    return Normalized(ingested, conformed, dims, tables, cached)
 
 
 # Output tables written sorted by account id.
@@ -144,9 +162,12 @@ def normalize_and_publish(
             raise UnreadableDatesError(f"unreadable dates, for example: {shown}")
     outputs = dict(job.tables)
     outputs["rejects"] = job.rejects
-    manifest = publish_tables(
-        spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written, inputs=inputs
-    )
+    try:
+        manifest = publish_tables(
+            spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written, inputs=inputs
+        )
+    finally:
+        job.release()
     return manifest.where(F.col("table_name").isin(list(model.OUTPUT_TABLES)))
 
 

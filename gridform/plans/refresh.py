@@ -139,7 +139,8 @@ def refresh_with_delivery(
         mappings[name] = (mapping, dims[name].rows)
 
     ingested = ingest_all(new_raw)
-    new_facts = fact_tables(conform_all(ingested), dims)
+    cached: list[DataFrame] = []
+    new_facts = fact_tables(conform_all(ingested), dims, cached)
     outputs = {name: dims[name].table for name in model.DIMENSION_TABLES}
     for fact, ids in FACT_IDS.items():
         old = published[fact]
@@ -149,7 +150,11 @@ def refresh_with_delivery(
         merged = old.unionByName(new_facts[fact])
         outputs[fact] = merged.distinct() if fact == "factored_locations" else merged
     outputs["rejects"] = union_all([published["rejects"], all_rejects(ingested)])
-    manifest = publish_tables(
-        spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, inputs=[*folders, delivery_dir]
-    )
+    try:
+        manifest = publish_tables(
+            spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, inputs=[*folders, delivery_dir]
+        )
+    finally:
+        for df in cached:
+            df.unpersist()
     return manifest.where(F.col("table_name").isin(list(model.OUTPUT_TABLES)))
