@@ -24,18 +24,26 @@ from pyspark.sql.types import StructType
 _FILES_SCHEMA = "partition int, attempt bigint, path string, rows bigint"
 
 
-def _filesystem(path: str):
-    """A pyarrow filesystem and the path within it, for a Spark-style path or URI."""
-    import pyarrow.fs as pafs
+def _filesystem_resolver():
+    """A function mapping a Spark-style path or URI to a pyarrow filesystem and path.
 
-    if path.startswith("file:"):
-        local = path[len("file:") :]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    It is built here and captured by the task functions, so executors run it
+    without importing this package.
+    """
+
+    def resolve(path: str):
+        import pyarrow.fs as pafs
+
+        if path.startswith("file:"):
+            local = path[len("file:") :]
+            while local.startswith("//"):
+                local = local[1:]
+            return pafs.LocalFileSystem(), local
+        if "://" in path:
+            return pafs.FileSystem.from_uri(path)
+        return pafs.LocalFileSystem(), path
+
+    return resolve
 
 
 def export_arrow(df: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +55,10 @@ def export_arrow(df: DataFrame, folder: str) -> DataFrame:
     folder = folder.rstrip("/")
     schema_json = df.schema.json()
     run = uuid.uuid4().hex[:12]
+    _filesystem = _filesystem_resolver()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow as pa
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
@@ -96,8 +106,11 @@ def import_arrow(spark: SparkSession, folder: str, partitions: int | None = None
     schema = StructType.fromJson(json.loads(schema_json))
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     paths = listing.select("path").repartition(n)
+    _filesystem = _filesystem_resolver()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow as pa
+
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 fs, local = _filesystem(path)
