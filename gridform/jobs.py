@@ -25,6 +25,7 @@ from .plans.job import conform_all, normalize, normalize_and_publish
 from .session import scratch_path
 from .sources.arrow_ipc import round_trip
 from .sources.extracts import read_extracts
+from .sources.tables import read_published
 
 
 def _raw(spark: SparkSession, source_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -253,9 +254,15 @@ def published_tables(spark, source_dir, missing_date=model.DEFAULT_MISSING_DATE)
 
 
 def arrow_round_trip(spark, source_dir, folder=None):
-    """Export the fifteen tables as Arrow IPC files and read them back: `table_name, rows, same`."""
+    """Publish the fifteen tables, export them as Arrow IPC files and read them back.
+
+    Returns `table_name, rows, same`.
+    """
+    published = scratch_path(spark, "published")
+    normalize_folder(spark, source_dir, published)
+    tables = read_published(spark, published)
     folder = folder or scratch_path(spark, "arrow")
-    return round_trip(published_tables(spark, source_dir), folder)
+    return round_trip({name: tables[name] for name in model.OUTPUT_TABLES}, folder)
 
 
 # Data-quality reports ---------------------------------------------------------

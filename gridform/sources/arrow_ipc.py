@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -129,15 +130,21 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def round_trip(tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Export each table as Arrow IPC, read it back and compare: `table_name, rows, same`."""
+def round_trip(tables: dict[str, DataFrame], folder: str, concurrent_jobs: int = 4) -> DataFrame:
+    """Export each table as Arrow IPC, read it back and compare: `table_name, rows, same`.
+
+    Tables are handled by up to `concurrent_jobs` concurrent Spark jobs.
+    """
     spark = next(iter(tables.values())).sparkSession
-    results = []
-    for name, df in tables.items():
+
+    def one(name: str, df: DataFrame):
         target = f"{folder.rstrip('/')}/{name}"
         export_arrow(df, target)
         back = import_arrow(spark, target)
-        results.append((name, back.count(), same_rows(df, back)))
+        return name, back.count(), same_rows(df, back)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        results = list(pool.map(lambda item: one(*item), tables.items()))
     return spark.createDataFrame(results, "table_name string, rows bigint, same boolean").select(
         "table_name", F.col("rows").cast("bigint"), "same"
     )
