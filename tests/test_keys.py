@@ -125,3 +125,26 @@ def test_hot_key_on_the_shuffle_path_is_split(spark):
     assert got == sorted(substitute_key(facts, dim, "k").collect())
     assert len(got) == 60000
     assert "skew=true" in plan
+
+
+def test_fill_correct_translate_and_category_order(spark):
+    from gridform.operators.columns import list_position, restrict_to_list
+    from gridform.operators.repair import correct_values, default_for_blank, fill_missing, translate
+
+    df = spark.createDataFrame(
+        [("Π", "TRAIN", None), ("Π", "TEST", "x"), ("π", "TRAIN", ""), ("Σ", "TRAIN", "y")],
+        "s string, d string, t string",
+    )
+    fixed = correct_values(df, {"s": {"Π": "π"}}, where=F.col("d") == "TRAIN")
+    assert [r["s"] for r in fixed.collect()] == ["π", "Π", "π", "Σ"]
+    filled = fill_missing(df, {"t": "none"})
+    assert [r["t"] for r in filled.collect()] == ["none", "x", "", "y"]
+    blanks = df.select(default_for_blank("t", "unknown").alias("t"))
+    assert [r["t"] for r in blanks.collect()] == ["unknown", "x", "unknown", "y"]
+    labels = df.select(translate("s", {"π": "pi", "Σ": "sigma"}).alias("l"))
+    assert [r["l"] for r in labels.collect()] == [None, None, "pi", "sigma"]
+    levels = spark.createDataFrame([("MED",), ("LOW",), ("HIGH",), (None,), ("low",)], "v string")
+    kept = levels.select(restrict_to_list("v", ["LOW", "MED"]).alias("v"))
+    assert [r["v"] for r in kept.collect()] == ["MED", "LOW", None, None, None]
+    ordered = levels.orderBy(list_position("v", ["LOW", "MED"]).asc_nulls_last(), F.col("v").asc_nulls_last())
+    assert [r["v"] for r in ordered.collect()][:2] == ["LOW", "MED"]
