@@ -56,14 +56,21 @@ def readings_stream(
     return reader.parquet(source)
 
 
-def _dimension_side(dim: DataFrame, key: str, id_col: str, max_rows: int) -> DataFrame:
-    """The key and id of a dimension, cached for reuse by every micro-batch.
+def _dimension_side(dim: DataFrame, key: str, id_col: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The key-to-id rows and the distinct keys of a dimension, cached for every micro-batch.
 
     Counting the rows both checks the broadcast bound and fills the cache;
     a lost executor only re-reads the published Parquet.
     """
-    side = dim.select(F.col(key).alias(f"__{id_col}_key"), F.col(id_col)).persist()
-    return maybe_broadcast(side, side.count(), max_rows)
+    ids = dim.select(F.col(key).alias(f"__{id_col}_key"), F.col(id_col)).persist()
+    rows = ids.count()
+    keys = (
+        ids.select(F.col(f"__{id_col}_key").alias(f"__{id_col}_member"))
+        .distinct()
+        .withColumn(f"__{id_col}_known", F.lit(True))
+        .persist()
+    )
+    return maybe_broadcast(ids, rows, max_rows), maybe_broadcast(keys, rows, max_rows)
 
 
 def route_readings(
@@ -75,9 +82,12 @@ def route_readings(
 ) -> DataFrame:
     """Type raw readings and route each row to accepted, quarantined or rejected.
 
-    Works on batch and streaming DataFrames alike. The output has an
-    `outcome` column, the fact columns (accepted rows), the natural keys
-    (quarantined rows) and the reject columns (rejected rows).
+    Works on batch and streaming DataFrames alike. Membership is checked
+    against each dimension's distinct keys, so a quarantined reading appears
+    once; only readings whose keys are all members are swapped for ids
+    (where a code listed twice yields two rows, as in the batch facts). The
+    output has an `outcome` column, the fact columns (accepted rows), the
+    natural keys (quarantined rows) and the reject columns (rejected rows).
     """
     bad = unreadable_iso_date("MEASUREMENT_DATE")
     rejected = raw.where(bad).select(
@@ -94,20 +104,34 @@ def route_readings(
         (_dimension_side(accounts, "ACCT_NBR", "account_id", broadcast_max_rows), "ACCT_NBR", "account_id"),
         (_dimension_side(meters, "MS_METER_NBR", "meter_id", broadcast_max_rows), "MS_METER_NBR", "meter_id"),
     ]
-    joined = readings
-    for side, key, id_col in sides:
-        joined = joined.join(side, joined[key].eqNullSafe(side[f"__{id_col}_key"]), "left").drop(
-            f"__{id_col}_key"
+    checked = readings
+    known = F.lit(True)
+    for (_, keys), key, id_col in sides:
+        checked = checked.join(keys, checked[key].eqNullSafe(keys[f"__{id_col}_member"]), "left").drop(
+            f"__{id_col}_member"
         )
-    known = F.col("account_id").isNotNull() & F.col("meter_id").isNotNull() & F.col("rate_id").isNotNull()
-    typed = joined.select(
-        F.when(known, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("outcome"),
-        *FACT_COLUMNS,
+        known = known & F.col(f"__{id_col}_known").isNotNull()
+    checked = checked.withColumn("__known", known)
+    quarantined = checked.where(~F.col("__known")).select(
+        F.lit("quarantined").alias("outcome"),
+        "successor",
+        "energy",
+        "date",
         "ACCT_NBR",
         "MS_METER_NBR",
         "rate",
     )
-    return typed.unionByName(rejected, allowMissingColumns=True)
+    accepted = checked.where(F.col("__known")).select(*readings.columns)
+    for (ids, _), key, id_col in sides:
+        accepted = accepted.join(ids, accepted[key].eqNullSafe(ids[f"__{id_col}_key"]), "inner").drop(
+            f"__{id_col}_key"
+        )
+    accepted = accepted.select(F.lit("accepted").alias("outcome"), *FACT_COLUMNS)
+    return (
+        accepted.unionByName(quarantined, allowMissingColumns=True).unionByName(
+            rejected, allowMissingColumns=True
+        )
+    )
 
 
 def start_routing(

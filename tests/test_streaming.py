@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from gridform import jobs
 from gridform.plans.job import normalize_and_publish
 from gridform.sources.extracts import read_extracts
+from gridform.sources.tables import read_published
 from gridform.streaming.readings import (
     routed,
     start_rejects,
@@ -62,3 +63,30 @@ def test_quarantine_and_unknown_accounts(spark, scratch_dir):
         if r["ACCT_NBR"] not in members:
             want[r["ACCT_NBR"]] = want.get(r["ACCT_NBR"], 0) + 1
     assert got == want
+
+
+def test_unknown_keys_are_quarantined(spark, scratch_dir):
+    published = f"{scratch_dir}/published"
+    normalize_and_publish(spark, read_extracts(spark, data_dir("sf0.001")), published)
+    src = data_dir("odd")
+    sink, ckpt = f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    start_routing(spark, f"{src}/meter_readings.parque[t]", published, sink, ckpt, base_path=src).awaitTermination()
+    tables = read_published(spark, published)
+    known = {
+        "ACCT_NBR": {r[0] for r in tables["accounts"].select("ACCT_NBR").collect()},
+        "MS_METER_NBR": {r[0] for r in tables["meters"].select("MS_METER_NBR").collect()},
+        "rate": {r[0] for r in tables["rates"].select("rate").collect()},
+    }
+    typed = jobs.conformed_readings(spark, src).collect()
+    unknown = [r for r in typed if any(r[c] not in known[c] for c in known)]
+    quarantined = routed(spark, sink, "quarantined").collect()
+    assert len(quarantined) == len(unknown) > 0
+    assert sorted(((r["ACCT_NBR"], r["MS_METER_NBR"], r["rate"]) for r in quarantined), key=str) == sorted(
+        ((r["ACCT_NBR"], r["MS_METER_NBR"], r["rate"]) for r in unknown), key=str
+    )
+    rejected = routed(spark, sink, "rejected").count()
+    raw_rows = spark.read.parquet(f"{src}/meter_readings.parquet").count()
+    known_rows = len(typed) - len(unknown)
+    accepted = routed(spark, sink, "accepted").count()
+    assert accepted >= known_rows
+    assert known_rows + len(unknown) + rejected == raw_rows
