@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import byte_bpe
+from .language import identify_languages, learn_languages
+from .licenses import scan_licenses, train_license_model
+from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .quality import judge_quality
+from .repeated_lines import repeated_lines
+from .sharding import interleaved_shards
+from .toxicity import learn_toxicity, score_toxicity
+from .vector_search import nearest_by_inner_product
 
+# The tree of sources: lists and running text, then language, then source.
+SOURCE_TREE = {"domain": "CASE WHEN text LIKE '% | %' THEN 'lists' ELSE 'prose' END", "language": "lang", "origin": "source"}
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -41,3 +50,58 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the CRC-32 of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by models that never saw the documents held out."""
+    documents = _table(spark, folder, "documents")
+    models = learn_languages(documents.where(_fold(5) != 0))
+    return identify_languages(documents.select("doc_id", "text"), models).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted"
+    )
+
+
+def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that repeat an earlier line of the corpus."""
+    return repeated_lines(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of each document, by a model that never saw the labels held out."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = learn_toxicity(documents, labels.where(_fold(3) != 1))
+    return score_toxicity(documents, model).withColumn("held_out", _fold(3) == 1).select("doc_id", "held_out", "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, on a grid of 256 steps a unit."""
+    grid = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.when(~odd, grid).alias("vector"))
+    return nearest_by_inner_product(vectors, F.col("id") % 50 == 0).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("bigint").alias("score")
+    )
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of equal row counts, each with the mixture of all sources."""
+    return interleaved_shards(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mixture as large as the corpus, in which small sources count for more."""
+    mixed = mix_sources(_table(spark, folder, "documents"), SOURCE_TREE, epochs=4)
+    return mixed.select("doc_id", "lang", "source", "epoch")
+
+
+def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs about a licence, with its family."""
+    documents = _table(spark, folder, "documents")
+    return scan_licenses(documents, *train_license_model(documents))

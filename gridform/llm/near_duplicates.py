@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import filter_slot, in_filter, membership_filter, stored
+from .storage import filter_slot, in_filter, packed_filter, stored
 from .words import shingle_sets, split_words, text_chunks
 
 SHINGLE_WORDS = 5
@@ -96,19 +96,20 @@ def _rare_postings(texts: DataFrame, percent: int) -> DataFrame:
     return chosen.join(texts.select("doc_id", "sketch"), "doc_id")
 
 
-def _in_blocks(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
     """One row for each pair of blocks of each group, with the members of both.
 
     A group of at most `limit` (sum of weights) is one block. A larger one is
     dealt into as many as it needs, and each member meets every block once.
-    `members` has the columns `group`, `doc_id` and `member`.
+    `members` has the columns `group`, `weight`, `member_id` and `member`; the result
+    lists the members as `members`.
     """
     sizes = (
         members.groupBy(group)
         .agg(F.count("*").alias("n"), F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
         .where("n > 1")
     )
-    placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("member_id"), F.col("blocks")).cast("int"))
     return (
         placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .groupBy(group, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
@@ -237,20 +238,25 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
 
     edge = "a bigint, b bigint"
     postings = _rare_postings(distinct_texts, percent).select(
-        "value", "doc_id", F.struct("doc_id", "sketch").alias("member"), F.lit(1).alias("one_member")
+        "value", F.col("doc_id").alias("member_id"), F.struct("doc_id", "sketch").alias("member"), F.lit(1).alias("one_member")
     )
-    lists = _in_blocks(postings, "value", "one_member", LIST_BLOCK).select("members")
+    lists = in_blocks(postings, "value", "one_member", LIST_BLOCK).select("members")
     candidates = stored(components(lists.mapInArrow(_candidate_links(least_shared(percent) / SKETCH), edge)), "candidates")
 
-    wanted = membership_filter(candidates, "node")
+    wanted = packed_filter(candidates.select(filter_slot(F.col("node")).alias("slot")))
     sets = texts.withColumn("slot", filter_slot(F.col("doc_id"))).where("doc_id IS NOT NULL")
     members = (
         sets.mapInArrow(_full_sets(wanted), "doc_id bigint, shingles array<bigint>")
         .join(candidates.withColumnRenamed("node", "doc_id"), "doc_id")
         .dropDuplicates(["doc_id"])
-        .select("component", "doc_id", F.struct("doc_id", "shingles").alias("member"), F.size("shingles").alias("shingles"))
+        .select(
+            "component",
+            F.col("doc_id").alias("member_id"),
+            F.size("shingles").alias("size"),
+            F.struct("doc_id", "shingles").alias("member"),
+        )
     )
-    groups = _in_blocks(members, "component", "shingles", GROUP_BLOCK).select("members")
+    groups = in_blocks(members, "component", "size", GROUP_BLOCK).select("members")
     linked = components(groups.mapInArrow(_confirmed_links(percent), edge))
 
     grouped = classes.join(linked.withColumnRenamed("node", "first_id"), "first_id", "left").select(

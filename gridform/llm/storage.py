@@ -27,20 +27,15 @@ def filter_slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS)).cast("int")
 
 
-def membership_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """Which of FILTER_SLOTS slots hold a key of `keys`, as packed bits.
+def packed_filter(slots: DataFrame) -> np.ndarray:
+    """A membership filter as packed bits, from the slots (column `slot`) of its keys.
 
-    Rows whose slot is not set are certainly not in `keys`, so they can be
-    skipped before a join; the join itself stays exact. The size is fixed. As
-    it fills up it skips fewer rows and never changes a result.
+    Rows whose slot is not set certainly hold none of the keys, so they can be
+    skipped before a join; the join itself stays exact. The size is fixed. As the
+    filter fills up it skips fewer rows and never changes a result.
     """
-    slot = filter_slot(F.col(column))
     words = (
-        keys.select(F.expr("1L").alias("one"), slot.alias("slot"))
-        .select(
-            F.shiftright("slot", 6).alias("word"),
-            F.expr("shiftleft(one, slot & 63)").alias("bits"),
-        )
+        slots.select(F.expr("shiftright(slot, 6)").alias("word"), F.expr("shiftleft(1L, slot & 63)").alias("bits"))
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
         .toPandas()

@@ -106,17 +106,19 @@ class SpanHashes:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Words:
-    """Words of the segments of `data` that `bounds` delimits; none spans two segments."""
-    inside = ~IS_SPACE[data]
-    cut = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the unbroken runs of true values; none spans two segments."""
+    cut = np.zeros(len(inside) + 1, bool)
     cut[bounds] = True
-    before = np.zeros(len(data), bool)
+    before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
     before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (~before | cut[:-1]))
-    after = np.zeros(len(data), bool)
     after[:-1] = inside[1:]
-    ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
+    return np.flatnonzero(inside & (~before | cut[:-1])), np.flatnonzero(inside & (~after | cut[1:])) + 1
+
+
+def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Words:
+    """Words of the segments of `data` that `bounds` delimits; none spans two segments."""
+    starts, ends = runs(~IS_SPACE[data], bounds)
     folded = _LOWER[data] if fold_case else data
     return Words(SpanHashes(folded).of(starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
