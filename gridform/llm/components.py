@@ -40,7 +40,7 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are whole numbers; edges may repeat, point either way or join a node
     with itself, and one with a null end is ignored. Nodes in no edge have no row.
     """
-    nodes = edges.where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = stored(edges.where("a IS NOT NULL AND b IS NOT NULL"), "edges")
     links = stored(
         nodes.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",

@@ -55,7 +55,9 @@ class Lines:
         whole = owner[: len(rolled)] == owner[TOKEN_WORDS - 1 :] if len(rolled) else np.zeros(0, bool)
         self.tokens = rolled[whole]
         # Position in `long` of the line that each token belongs to, in order.
-        self.owner = np.searchsorted(self.long, owner[: len(rolled)][whole])
+        place = np.zeros(len(starts), np.int64)
+        place[self.long] = np.arange(len(self.long))
+        self.owner = place[owner[: len(rolled)][whole]]
 
     @staticmethod
     def _keys(words: Words) -> np.ndarray:

@@ -48,14 +48,12 @@ MOST_STRETCH = 4.0
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def word_slots(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, slot) of each distinct word of each text, as two arrays."""
     starts, ends = runs(_LETTER[data], bounds)
-    slots = (SpanHashes(_LOWER[data]).of(starts, ends) % np.uint64(SLOTS)).astype(np.int64)
+    slots = (SpanHashes(data, fold_case=True).of(starts, ends) % np.uint64(SLOTS)).astype(np.int64)
     text = np.searchsorted(bounds, starts, "right") - 1
     return np.divmod(np.unique(text * SLOTS + slots), SLOTS)
 

@@ -139,7 +139,7 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5) -
     queries = usable.where("asks").select("id", "vector", "length", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"))
 
     def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+        return F.explode(F.expr(f"sequence(0L, {n - 1}L)"))
 
     def answers(asked: DataFrame, shards_of: DataFrame) -> DataFrame:
         key = ["shard", "block", "length"]
@@ -153,7 +153,7 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 5) -
     rest = (
         queries.join(reached, "id", "left")
         .withColumn("least", F.coalesce("reached", F.lit(float("-inf"))))
-        .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards - 1))).cast("bigint") if shards > 1 else F.lit(-1).cast("bigint"))
+        .withColumn("shard", F.explode(F.expr(f"sequence(1L, {shards - 1}L)")) if shards > 1 else F.lit(-1).cast("bigint"))
     )
     known = opening.select("query_id", F.explode("best").alias("hit")).select("query_id", "hit.id", (-F.col("hit.loss")).alias("score"))
     pairs = known.union(answers(rest, candidates.where("shard > 0")))

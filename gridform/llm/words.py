@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once: the working arrays take about 40 times this.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -28,9 +28,10 @@ _SHINGLE_BASE = 0xD6E8FEB86659FD93
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_SAME = np.arange(256, dtype=np.uint8)
-_LOWER = _SAME.copy()
-_LOWER[ord("A") : ord("Z") + 1] += 32
+# The value of each byte in a hash, never zero; with folded case, A-Z count as a-z.
+_VALUES = np.arange(1, 257, dtype=np.uint64)
+_FOLDED = _VALUES.copy()
+_FOLDED[ord("A") : ord("Z") + 1] += np.uint64(32)
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -95,11 +96,17 @@ class Words:
 
 
 class SpanHashes:
-    """Hashes of any byte spans of `data`, each in constant time."""
+    """Hashes of any spans of `data` (bytes or small whole numbers), each in constant time."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, fold_case: bool = False):
         self._sums = np.zeros(len(data) + 1, _U)
-        np.cumsum((data.astype(_U) + _U(1)) * _power_table(_BASE, len(data)), out=self._sums[1:])
+        sums = self._sums[1:]
+        if data.dtype == np.uint8:
+            np.take(_FOLDED if fold_case else _VALUES, data, out=sums, mode="clip")
+        else:
+            np.add(data, 1, out=sums, casting="unsafe")
+        sums *= _power_table(_BASE, len(data))
+        np.cumsum(sums, out=sums)
         self._back = _power_table(_INVERSE, len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -108,19 +115,26 @@ class SpanHashes:
 
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(starts, ends) of the unbroken runs of true values; none spans two segments."""
-    cut = np.zeros(len(inside) + 1, bool)
-    cut[bounds] = True
-    before, after = np.zeros(len(inside), bool), np.zeros(len(inside), bool)
-    before[1:] = inside[:-1]
-    after[:-1] = inside[1:]
-    return np.flatnonzero(inside & (~before | cut[:-1])), np.flatnonzero(inside & (~after | cut[1:])) + 1
+    if not len(inside):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    turns = np.empty(len(inside) + 1, bool)
+    turns[0], turns[-1] = inside[0], inside[-1]
+    np.not_equal(inside[1:], inside[:-1], out=turns[1:-1])
+    turns = np.flatnonzero(turns)
+    starts, ends = turns[::2], turns[1::2]
+    # Where a segment begins inside a run, the run ends and another starts.
+    inner = bounds[1:-1]
+    inner = np.unique(inner[(inner > 0) & (inner < len(inside))])
+    inner = inner[inside[inner] & inside[inner - 1]]
+    if len(inner):
+        starts, ends = np.sort(np.concatenate([starts, inner])), np.sort(np.concatenate([ends, inner]))
+    return starts, ends
 
 
 def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Words:
     """Words of the segments of `data` that `bounds` delimits; none spans two segments."""
     starts, ends = runs(~IS_SPACE[data], bounds)
-    folded = _LOWER[data] if fold_case else data
-    return Words(SpanHashes(folded).of(starts, ends), starts, ends, np.searchsorted(starts, bounds))
+    return Words(SpanHashes(data, fold_case).of(starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
 def shingle_hashes(words: np.ndarray, width: int = 5) -> np.ndarray:
