@@ -104,6 +104,7 @@ def in_blocks(members: DataFrame, group: str, weight: str, limit: int) -> DataFr
     `members` has the columns `group`, `weight`, `member_id` and `member`; the result
     lists the members as `members`.
     """
+    members = stored(members, "members")
     sizes = (
         members.groupBy(group)
         .agg(F.count("*").alias("n"), F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))

@@ -147,11 +147,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # a line that fills a task's texts leaves it once
         for batch in batches:
             for _, data, bounds in text_chunks(batch):
                 lines = Lines(data, bounds)
                 keys, at = np.unique(lines.key, return_index=True)
-                at = at[in_filter(wanted, (keys % _U(FILTER_SLOTS)).astype(np.int64))]
+                asked = in_filter(wanted, (keys % _U(FILTER_SLOTS)).astype(np.int64))
+                new = [(key, i) for key, i in zip(keys[asked].tolist(), at[asked].tolist()) if key not in sent]
+                sent.update(key for key, _ in new)
+                at = np.array([i for _, i in new], np.int64)
                 ends = np.searchsorted(lines.owner, np.arange(len(lines.long) + 1))
                 sets = [np.unique(lines.tokens[ends[i] : ends[i + 1]]).view(np.int64) for i in at.tolist()]
                 yield pa.RecordBatch.from_arrays(
@@ -213,7 +217,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .mapInArrow(_candidates, "a bigint, b bigint")
     )
     candidates = stored(components(pairs), "line-candidates").withColumnRenamed("node", "key")
-    firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
+    firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "first-lines")
 
     slots = candidates.select((F.col("key").bitwiseAND(FILTER_SLOTS - 1)).cast("int").alias("slot"))
     members = (
