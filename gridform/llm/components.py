@@ -3,8 +3,8 @@
 Alternates two rewrites of the edge list (Kiveris et al., "Connected Components
 in MapReduce and Beyond", 2014): every node first points its larger neighbours,
 then its smaller ones, to the smallest node it knows. Edges never grow in
-number, a few passes suffice, and the result is one star per component around
-its smallest node.
+number, and a few passes turn every component into a star around its smallest node.
+Nodes that hang on a single link leave the graph at once, so each pass has less to do.
 """
 
 from __future__ import annotations
@@ -40,19 +40,25 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are whole numbers; edges may repeat, point either way or join a node
     with itself, and one with a null end is ignored. Nodes in no edge have no row.
     """
-    nodes = stored(edges.where("a IS NOT NULL AND b IS NOT NULL"), "edges")
-    links = stored(
-        nodes.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "links",
-    )
-    alone = nodes.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
-    signature = None
+    given = stored(edges.where("a IS NOT NULL AND b IS NOT NULL").distinct(), "edges")
+    links = given.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    leaves = []
     while True:
-        links = stored(_small_star(_large_star(links)), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == signature:
+        links = stored(links, "links")
+        if links.isEmpty():
             break
-        signature = now
-    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    centres = links.select(F.col("b").alias("node"), F.col("b").alias("component"))
-    return stars.union(centres).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+        # A node with a single link follows its neighbour and needs no further passes.
+        single = links.select(F.explode(F.array("a", "b")).alias("a")).groupBy("a").agg(F.count("*").alias("links")).where("links = 1")
+        leaves.append(stored(links.join(single, "a").select("a", "b"), "leaves"))
+        links = _small_star(_large_star(links.join(leaves[-1].select("a"), "a", "left_anti")))
+    found = None
+    for level in reversed(leaves):
+        if found is None:
+            found = level.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        else:
+            above = found.select(F.col("node").alias("b"), "component")
+            followed = level.join(above, "b", "left").select(F.col("a").alias("node"), F.coalesce("component", "b").alias("component"))
+            found = stored(found.union(followed), "components")
+    centres = given.select(F.explode(F.array("a", "b")).alias("node"), F.lit(None).cast("bigint").alias("component"))
+    every = centres if found is None else centres.union(found)
+    return every.groupBy("node").agg(F.coalesce(F.min("component"), F.col("node")).alias("component"))

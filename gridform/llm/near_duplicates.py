@@ -96,28 +96,32 @@ def _rare_postings(texts: DataFrame, percent: int) -> DataFrame:
     return chosen.join(texts.select("doc_id", "sketch"), "doc_id")
 
 
-def in_blocks(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
-    """One row for each pair of blocks of each group, with the members of both.
+def block_pairs(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
+    """`members` with the block pairs (one, two) of its group in which each one meets others.
 
-    A group of at most `limit` (sum of weights) is one block. A larger one is
-    dealt into as many as it needs, and each member meets every block once.
-    `members` has the columns `group`, `weight`, `member_id` and `member`; the result
-    lists the members as `members`.
+    A group of at most `limit` (sum of weights) is one block. A larger one is dealt
+    by `member_id` into as many as it needs, and each member meets every block once.
+    Groups of a single member are left out. `members` is read twice.
     """
-    members = stored(members, "members")
     sizes = (
         members.groupBy(group)
         .agg(F.count("*").alias("n"), F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
         .where("n > 1")
     )
-    placed = members.join(sizes, group).withColumn("own", F.pmod(F.xxhash64("member_id"), F.col("blocks")).cast("int"))
     return (
-        placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .groupBy(group, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-        .agg(F.collect_list("member").alias("members"))
+        members.join(sizes, group)
+        .withColumn("own", F.pmod(F.xxhash64("member_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select(*members.columns, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
     )
 
 
+def in_blocks(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
+    """One row for each pair of blocks of each group, with the column `member` of all in them as `members`."""
+    placed = block_pairs(stored(members, "members"), group, weight, limit)
+    return placed.groupBy(group, "one", "two").agg(F.collect_list("member").alias("members"))
+
+
 def union_estimates(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Share of the union's sketch that both texts hold, for `sketch` against each row of `others`.
 

@@ -27,14 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .near_duplicates import GROUP_BLOCK, in_blocks
+from .near_duplicates import block_pairs
 from .storage import FILTER_SLOTS, in_filter, packed_filter, stored
-from .words import Words, shingle_hashes, split_words, text_chunks
+from .words import Words, shingle_hashes, shingle_sets, split_words, text_chunks
 
 TOKEN_WORDS = 5
 # Matching lines share at least 4 of 5 tokens.
 SHARE = (4, 5)
 COUNTERS = 1 << 14
+# Lines of one block of a candidate group.
+BLOCK_LINES = 16384
+# Lines under one token that are compared pair by pair.
+PAIRED_LINES = 32
 _U = np.uint64
 _LINES = 1 << 20
 
@@ -45,6 +49,7 @@ class Lines:
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         breaks = np.flatnonzero(data == 10) + 1
         starts = np.sort(np.concatenate([bounds[:-1], breaks]))
+        self.starts, self.ends = starts, np.append(starts[1:], len(data))
         self.row = np.repeat(np.arange(len(bounds) - 1), np.bincount(np.searchsorted(bounds[1:-1], breaks - 1, "right"), minlength=len(bounds) - 1) + 1)
         self.number = np.arange(len(starts)) - np.searchsorted(self.row, self.row)
         words = split_words(data, np.append(starts, len(data)), fold_case=True)
@@ -122,30 +127,36 @@ def _prefixes(frequency: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins the lines under each token into chains that length and position allow."""
+    """Joins the lines under each token whose sizes, and places of the token, allow a match.
+
+    In a list of more than PAIRED_LINES, neighbours by size are joined instead of all pairs.
+    """
     held = list(batches)
     if not held:
         return
     token, key, shape = (np.concatenate([np.asarray(b.column(k), np.int64) for b in held]) for k in ("token", "key", "shape"))
     order = np.argsort(token)
     same = token[order][1:] == token[order][:-1]
-    shared = np.concatenate((same, [False])) | np.concatenate(([False], same))
-    chosen = order[shared]
+    chosen = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
     chosen = chosen[np.lexsort((key[chosen], shape[chosen], token[chosen]))]
+    again = np.zeros(len(chosen), bool)
+    again[1:] = (token[chosen][1:] == token[chosen][:-1]) & (key[chosen][1:] == key[chosen][:-1])
+    chosen = chosen[~again]
     token, key, size, place = token[chosen], key[chosen], shape[chosen] >> 32, shape[chosen] & 0xFFFFFFFF
-    linked = (token[1:] == token[:-1]) & (key[1:] != key[:-1])
-    # Sorted by size: if neighbours differ too much, so do all lines before from all lines after.
-    linked &= SHARE[1] * size[:-1] >= SHARE[0] * size[1:]
-    alone = np.ones(len(token), bool)  # in lists of two, the place of the shared token decides too
-    alone[2:] &= token[2:] != token[:-2]
-    alone = alone[1:] & np.append(token[2:] != token[:-2], True)[: len(linked)]
-    left = np.minimum(size[:-1] - place[:-1], size[1:] - place[1:])
-    enough = left * sum(SHARE) >= SHARE[0] * (size[:-1] + size[1:])
-    linked &= enough | ~alone
-    yield pa.RecordBatch.from_arrays([pa.array(key[:-1][linked]), pa.array(key[1:][linked])], ["a", "b"])
-
-
-def _full_sets(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    lines = np.searchsorted(token, token, "right") - np.searchsorted(token, token)
+    for step in range(1, PAIRED_LINES):
+        a = np.flatnonzero(token[step:] == token[:-step])
+        if not len(a):
+            break
+        b = a + step
+        near = SHARE[1] * size[a] >= SHARE[0] * size[b]
+        left = np.minimum(size[a] - place[a], size[b] - place[b])
+        enough = left * sum(SHARE) >= SHARE[0] * (size[a] + size[b])
+        kept = near & np.where(lines[a] > PAIRED_LINES, step == 1, enough)
+        yield pa.RecordBatch.from_arrays([pa.array(key[a[kept]]), pa.array(key[b[kept]])], ["a", "b"])
+
+
+def _line_texts(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # a line that fills a task's texts leaves it once
         for batch in batches:
@@ -153,14 +164,12 @@ def _full_sets(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 lines = Lines(data, bounds)
                 keys, at = np.unique(lines.key, return_index=True)
                 asked = in_filter(wanted, (keys % _U(FILTER_SLOTS)).astype(np.int64))
-                new = [(key, i) for key, i in zip(keys[asked].tolist(), at[asked].tolist()) if key not in sent]
-                sent.update(key for key, _ in new)
-                at = np.array([i for _, i in new], np.int64)
-                ends = np.searchsorted(lines.owner, np.arange(len(lines.long) + 1))
-                sets = [np.unique(lines.tokens[ends[i] : ends[i + 1]]).view(np.int64) for i in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lines.key[at].view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], ["key", "tokens"]
-                )
+                new = {key: i for key, i in zip(keys[asked].tolist(), at[asked].tolist()) if key not in sent}
+                sent.update(new)
+                at = np.array(list(new.values()), np.int64)
+                spans = zip(lines.starts[lines.long[at]].tolist(), lines.ends[lines.long[at]].tolist())
+                texts = pa.array([data[a:b].tobytes() for a, b in spans], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(lines.key[at].view(np.int64)), texts], ["key", "text"])
 
     return run
 
@@ -171,27 +180,26 @@ def _earliest_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for k in range(batch.num_rows):
             rows = batch.column("members")[k].values
             doc, line, key = (np.asarray(rows.field(c), np.int64) for c in ("doc_id", "line", "key"))
-            tokens = rows.field("tokens")
-            bounds = np.asarray(tokens.offsets, np.int64)
             order = np.lexsort((line, doc))
-            sizes = np.diff(bounds)
-            flat = np.asarray(tokens.values, np.int64)[bounds[0] : bounds[-1]]
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
-            _, token, lines = np.unique(flat, return_inverse=True, return_counts=True)
-            holder = np.repeat(rank, sizes)[np.argsort(token, kind="stable")]
-            begins, size = np.cumsum(lines) - lines, sizes[order]
+            doc, line, key = doc[order], line[order], key[order]
+            texts = rows.field("text").take(pa.array(order)).to_pylist()
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            sets = list(shingle_sets(split_words(data, np.cumsum([0, *map(len, texts)]), fold_case=True), TOKEN_WORDS))
+            size = np.array(list(map(len, sets)))
+            _, token, lines = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            holder = np.repeat(np.arange(len(sets)), size)[np.argsort(token, kind="stable")]
+            begins, ends = np.cumsum(lines) - lines, np.cumsum(size)
             found, match = [], []
-            for place, i in enumerate(order.tolist()):
-                own = token[bounds[i] - bounds[0] : bounds[i + 1] - bounds[0]]
+            for i in range(1, len(sets)):
+                own = token[ends[i] - size[i] : ends[i]]
                 own = own[lines[own] > 1]
                 many = lines[own]
                 at = np.arange(many.sum()) + np.repeat(begins[own] - (np.cumsum(many) - many), many)
-                both = np.bincount(holder[at], minlength=place + 1)[:place]
-                near = SHARE[1] * both >= SHARE[0] * (size[place] + size[:place] - both)
+                both = np.bincount(holder[at], minlength=i)[:i]
+                near = SHARE[1] * both >= SHARE[0] * (size[i] + size[:i] - both)
                 if near.any():
                     found.append(i)
-                    match.append(order[np.argmax(near)])
+                    match.append(np.argmax(near))
             columns = [key[found], doc[match], line[match]] if found else [np.zeros(0, np.int64)] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "line"])
 
@@ -220,20 +228,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "first-lines")
 
     slots = candidates.select((F.col("key").bitwiseAND(FILTER_SLOTS - 1)).cast("int").alias("slot"))
-    members = (
-        texts.mapInArrow(_full_sets(packed_filter(slots)), "key bigint, tokens array<bigint>")
-        .join(candidates, "key")
-        .dropDuplicates(["key"])
-        .join(firsts, "key")
-        .select(
-            "component",
-            F.col("key").alias("member_id"),
-            F.size("tokens").alias("size"),
-            F.struct("first.doc_id", "first.line", "key", "tokens").alias("member"),
-        )
-    )
+    placed = block_pairs(candidates.select("component", "key", F.col("key").alias("member_id"), F.lit(1).alias("lines")), "component", "lines", BLOCK_LINES)
     matches = (
-        in_blocks(members, "component", "size", GROUP_BLOCK)
+        texts.mapInArrow(_line_texts(packed_filter(slots)), "key bigint, text binary")
+        .dropDuplicates(["key"])
+        .join(placed.join(firsts, "key"), "key")
+        .groupBy("component", "one", "two")
+        .agg(F.collect_list(F.struct("first.doc_id", "first.line", "key", "text")).alias("members"))
         .select("members")
         .mapInArrow(_earliest_matches, "key bigint, doc_id bigint, line bigint")
         .groupBy("key")
