@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits. `\z` is the very end of the text; `$` would allow a line end after it.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optional sign, digits, and an optional decimal point followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 # Four-digit year, one- or two-digit month and day, separated by dashes.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 

@@ -263,7 +263,7 @@ def approx_members(
     keep_null: bool = True,
     lookup: DataFrame | None = None,
     lookup_key: str | None = None,
-    rsd: float = 0.01,
+    rsd: float = 0.005,
 ) -> DataFrame:
     """Estimated member count of a dimension before its ids are assigned.
 

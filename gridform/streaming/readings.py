@@ -47,10 +47,12 @@ def single_file_glob(path: str) -> tuple[str, str]:
 
 
 def readings_stream(
-    spark: SparkSession, source: str, base_path: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, source: str, base_path: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raw readings as a stream; `source` is a folder or glob of Parquet text files."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(source)
@@ -141,7 +143,7 @@ def start_routing(
     sink_dir: str,
     checkpoint_dir: str,
     base_path: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     spread_to: int | None = None,
 ):
     """Start the routing stream against the published dimensions; returns the query.

@@ -16,9 +16,9 @@ def one_column(spark, values):
 
 
 def test_integer_and_decimal_text(spark):
-    df = one_column(spark, ["1", "+7", "-3", " 4", "4 ", "1.0", "NA", "", None, "99999999999999999999"])
+    df = one_column(spark, ["1", "+7", "-3", " 4", "4 ", "1.0", "NA", "", None, "99999999999999999999", "12\n"])
     got = [r[0] for r in df.select(integer_value("v")).collect()]
-    assert got == [1, 7, -3, None, None, None, None, None, None, None]
+    assert got == [1, 7, -3, None, None, None, None, None, None, None, None]
     df = one_column(spark, ["8", "8.5", "8,5", "-0.25", ".5", "5.", "NA", "0", None])
     got = [r[0] for r in df.select(decimal_value("v")).collect()]
     assert got == [8.0, 8.5, None, -0.25, None, None, None, 0.0, None]
