@@ -36,7 +36,7 @@ TOKEN_WORDS = 5
 SHARE = (4, 5)
 COUNTERS = 1 << 14
 # Lines of one block of a candidate group.
-BLOCK_LINES = 16384
+BLOCK_LINES = 8192
 # Lines under one token that are compared pair by pair.
 PAIRED_LINES = 32
 _U = np.uint64
@@ -195,11 +195,12 @@ def _earliest_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 own = own[lines[own] > 1]
                 many = lines[own]
                 at = np.arange(many.sum()) + np.repeat(begins[own] - (np.cumsum(many) - many), many)
-                both = np.bincount(holder[at], minlength=i)[:i]
-                near = SHARE[1] * both >= SHARE[0] * (size[i] + size[:i] - both)
+                held = holder[at]
+                earlier, both = np.unique(held[held < i], return_counts=True)
+                near = SHARE[1] * both >= SHARE[0] * (size[i] + size[earlier] - both)
                 if near.any():
                     found.append(i)
-                    match.append(np.argmax(near))
+                    match.append(earlier[np.argmax(near)])
             columns = [key[found], doc[match], line[match]] if found else [np.zeros(0, np.int64)] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "line"])
 
