@@ -12,7 +12,9 @@ words repeat by chance in ordinary prose and are left alone.
 2. The tokens of a line are ordered by rarity. Two lines can only match if they
    share one of the first `n - ceil(SHARE * n) + 1` (prefix filter), are of similar
    size (length filter) and have enough tokens left after the shared one
-   (positional filter). What passes is joined into candidate groups. The order
+   (positional filter). A signature of 64 bits, each the parity of the tokens that
+   fall on it, differs in no more bits than two sets differ in tokens, which rules
+   out most of the rest. What passes is joined into candidate groups. The order
    decides how many candidates there are, never which lines match.
 3. The lines of candidate groups are read again and compared on full sets.
 """
@@ -38,7 +40,7 @@ COUNTERS = 1 << 14
 # Lines of one block of a candidate group.
 BLOCK_LINES = 16384
 # Lines under one token that are compared pair by pair.
-PAIRED_LINES = 32
+PAIRED_LINES = 512
 _U = np.uint64
 _LINES = 1 << 20
 
@@ -90,8 +92,8 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([none, none, none, pa.array(np.arange(COUNTERS)), pa.array(counts)], names)
 
 
-def rarest_tokens(lines: Lines, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(token, position in `long`, tokens of the line, place of the token) for the prefix of each line.
+def rarest_tokens(lines: Lines, frequency: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(token, position in `long`, tokens of the line, place of the token, signature) for the prefix of each line.
 
     `frequency` has one byte a counter. A token is its frequency byte, then 36 bits of its hash.
     """
@@ -104,11 +106,12 @@ def rarest_tokens(lines: Lines, frequency: np.ndarray) -> tuple[np.ndarray, np.n
         ranked = ranked[np.concatenate((np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1]))]
         line = (ranked >> _U(44)).astype(np.int64)
         size = np.bincount(line)
+        signature = np.bitwise_xor.reduceat(_U(1) << (ranked & _U(63)), np.cumsum(size) - size) if len(size) else np.zeros(0, _U)
         place = np.arange(len(line)) - (np.cumsum(size) - size)[line]
         size = size[line]
         kept = place <= size - -(-size * SHARE[0] // SHARE[1])
-        found.append((ranked[kept] & _U((1 << 44) - 1), line[kept] + low, size[kept], place[kept]))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+        found.append((ranked[kept] & _U((1 << 44) - 1), line[kept] + low, size[kept], place[kept], signature[line[kept]]))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
 def _prefixes(frequency: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -116,25 +119,34 @@ def _prefixes(frequency: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             for _, data, bounds in text_chunks(batch):
                 lines = Lines(data, bounds)
-                token, line, size, place = rarest_tokens(lines, frequency)
+                token, line, size, place, signature = rarest_tokens(lines, frequency)
                 once = np.zeros(len(lines.long), bool)
                 once[np.unique(lines.key, return_index=True)[1]] = True
                 kept = once[line]
-                columns = [token[kept], lines.key[line[kept]], (size[kept] << 32) | place[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["token", "key", "shape"])
+                columns = [token[kept], lines.key[line[kept]], (size[kept] << 32) | place[kept], signature[kept]]
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["token", "key", "shape", "signature"])
 
     return run
 
 
+def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merges the groups of a[i] and b[i]. `group` holds the smallest member of each entry's group."""
+    while len(a := a[apart := group[a] != group[b]]):
+        b = b[apart]
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while (group[group] != group).any():
+            group[:] = group[group]
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins the lines under each token whose sizes, and places of the token, allow a match.
+    """Joins the lines under each token that may match, and links each with the first of its group.
 
-    In a list of more than PAIRED_LINES, neighbours by size are joined instead of all pairs.
+    In a list of more than PAIRED_LINES, neighbours by size are joined unseen instead of all pairs.
     """
     held = list(batches)
     if not held:
         return
-    token, key, shape = (np.concatenate([np.asarray(b.column(k), np.int64) for b in held]) for k in ("token", "key", "shape"))
+    token, key, shape, signature = (np.concatenate([np.asarray(b.column(k), np.int64) for b in held]) for k in ("token", "key", "shape", "signature"))
     order = np.argsort(token)
     same = token[order][1:] == token[order][:-1]
     chosen = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
@@ -142,18 +154,28 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     again = np.zeros(len(chosen), bool)
     again[1:] = (token[chosen][1:] == token[chosen][:-1]) & (key[chosen][1:] == key[chosen][:-1])
     chosen = chosen[~again]
-    token, key, size, place = token[chosen], key[chosen], shape[chosen] >> 32, shape[chosen] & 0xFFFFFFFF
+    token, key, size, place, signature = token[chosen], key[chosen], shape[chosen] >> 32, shape[chosen] & 0xFFFFFFFF, signature[chosen]
     lines = np.searchsorted(token, token, "right") - np.searchsorted(token, token)
+    keys, line = np.unique(key, return_inverse=True)
+    group = np.arange(len(keys))
+    a = np.arange(len(token))
     for step in range(1, PAIRED_LINES):
-        a = np.flatnonzero(token[step:] == token[:-step])
+        a = a[a < len(token) - step]
+        # Later lines of a list are larger, so the first one too large ends the search.
+        a = a[(token[a] == token[a + step]) & (SHARE[1] * size[a] >= SHARE[0] * size[a + step])]
         if not len(a):
             break
         b = a + step
-        near = SHARE[1] * size[a] >= SHARE[0] * size[b]
+        both = size[a] + size[b]
         left = np.minimum(size[a] - place[a], size[b] - place[b])
-        enough = left * sum(SHARE) >= SHARE[0] * (size[a] + size[b])
-        kept = near & np.where(lines[a] > PAIRED_LINES, step == 1, enough)
-        yield pa.RecordBatch.from_arrays([pa.array(key[a[kept]]), pa.array(key[b[kept]])], ["a", "b"])
+        differ = np.bitwise_count(signature[a] ^ signature[b]).astype(np.int64)
+        likely = (left * sum(SHARE) >= SHARE[0] * both) & (differ * sum(SHARE) <= (SHARE[1] - SHARE[0]) * both)
+        kept = np.where(lines[a] > PAIRED_LINES, step == 1, likely)
+        _join(group, line[a[kept]], line[b[kept]])
+        if step == 1:
+            a = a[lines[a] <= PAIRED_LINES]
+    joined = np.flatnonzero(group != np.arange(len(group)))
+    yield pa.RecordBatch.from_arrays([pa.array(keys[joined]), pa.array(keys[group[joined]])], ["a", "b"])
 
 
 def _line_texts(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -220,7 +242,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     frequency[counts["counter"].to_numpy(np.int64)] = np.minimum(8 * np.log2(counts["tokens"].to_numpy(float) + 1), 255)
 
     pairs = (
-        texts.mapInArrow(_prefixes(frequency), "token bigint, key bigint, shape bigint")
+        texts.mapInArrow(_prefixes(frequency), "token bigint, key bigint, shape bigint, signature bigint")
         .repartition("token")
         .mapInArrow(_candidates, "a bigint, b bigint")
     )
