@@ -168,7 +168,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         b = a + step
         both = size[a] + size[b]
         left = np.minimum(size[a] - place[a], size[b] - place[b])
-        differ = np.bitwise_count(signature[a] ^ signature[b]).astype(np.int64)
+        differ = np.bitwise_count((signature[a] ^ signature[b]).view(_U)).astype(np.int64)
         likely = (left * sum(SHARE) >= SHARE[0] * both) & (differ * sum(SHARE) <= (SHARE[1] - SHARE[0]) * both)
         kept = np.where(lines[a] > PAIRED_LINES, step == 1, likely)
         _join(group, line[a[kept]], line[b[kept]])
