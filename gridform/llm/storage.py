@@ -38,7 +38,8 @@ def packed_filter(slots: DataFrame) -> np.ndarray:
         slots.select(F.expr("shiftright(slot, 6)").alias("word"), F.expr("shiftleft(1L, slot & 63)").alias("bits"))
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     packed = np.zeros(FILTER_SLOTS // 64, np.int64)
     packed[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
