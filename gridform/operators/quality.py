@@ -33,38 +33,27 @@ def duplicate_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, type and non-NULL count of every column, one row per column.
 
-    Each row is unpivoted into one `(column position, is present)` pair per
-    column and a single grouped count covers all columns; the counts are
-    combined map-side, so only a few numbers per partition are shuffled.
+    One aggregate counts all columns in a single pass; only its one result
+    row is turned into a row per column.
     Output columns: `table_name, column_name, data_type, rows, non_null`.
     """
-    cols = df.columns
-    pairs = df.select(
-        F.explode(
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"non_null_{i}") for i, c in enumerate(df.columns)]
+    )
+    return counts.select(
+        F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("position"), F.col(c).isNotNull().cast("int").alias("present"))
-                    for i, c in enumerate(cols)
+                    F.struct(
+                        F.lit(table_name).alias("table_name"),
+                        F.lit(c).alias("column_name"),
+                        F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                        F.col("rows").alias("rows"),
+                        F.col(f"non_null_{i}").alias("non_null"),
+                    )
+                    for i, c in enumerate(df.columns)
                 ]
             )
-        ).alias("__p")
-    ).select("__p.position", "__p.present")
-    counts = pairs.groupBy("position").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("present").alias("non_null")
-    )
-    names = df.sparkSession.createDataFrame(
-        [(i, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
-        "position int, column_name string, data_type string",
-    )
-    return (
-        F.broadcast(names)
-        .join(counts, "position", "left")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "data_type",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.col("non_null"), F.lit(0)).cast("bigint").alias("non_null"),
         )
     )
 
