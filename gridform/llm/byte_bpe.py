@@ -18,6 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from .storage import bound_batches
+
 # The split pattern that the public byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -73,6 +75,7 @@ def _with_column(df: DataFrame, source: str, target: str, convert: Callable[[pa.
 
     if target in df.columns:
         raise ValueError(f"the table already has a column {target!r}; name another one")
+    bound_batches(df.sparkSession)
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(target, T.BinaryType())]))
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import filter_slot, in_filter, packed_filter, stored
+from .storage import bound_batches, filter_slot, in_filter, packed_filter, stored
 from .words import shingle_sets, split_words, text_chunks
 
 SHINGLE_WORDS = 5
@@ -227,6 +227,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     goes if a text equal to its own has an id, and else stays, with a null
     component. Other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     sketched = stored(
         texts.mapInArrow(_sketches, "doc_id bigint, n_shingles bigint, set_key binary, sketch array<bigint>"), "sketches"

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .near_duplicates import block_pairs
-from .storage import FILTER_SLOTS, in_filter, packed_filter, stored
+from .storage import FILTER_SLOTS, bound_batches, in_filter, packed_filter, stored
 from .words import Words, shingle_hashes, shingle_sets, split_words, text_chunks
 
 TOKEN_WORDS = 5
@@ -234,6 +234,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Rows that repeat a doc_id are one document, so their lines don't remove each
     other. Rows without a doc_id take no part.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     scanned = stored(texts.mapInArrow(_line_keys, "doc_id bigint, line bigint, key bigint, counter bigint, tokens bigint"), "lines")
     lines = scanned.where("key IS NOT NULL").select("doc_id", "line", "key")

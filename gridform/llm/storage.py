@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
 # Slots of a membership filter; its bits take 1 MB however many ids it holds.
 FILTER_SLOTS = 1 << 23
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python tasks of this session take texts in batches of about BATCH_BYTES.
+
+    Spark counts rows by default, and 10,000 long texts fill the memory of an
+    executor several times over on their way to Python. A limit that the session
+    was given stays.
+    """
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
