@@ -48,20 +48,35 @@ FEATURES = (
 
 
 def reading_features(readings: DataFrame) -> DataFrame:
-    """Per-customer statistics of the conformed readings."""
-    valid = readings.where(F.col("energy").isNotNull() & F.col("date").isNotNull())
-    years = F.datediff(F.col("date"), F.lit("2000-01-01").cast("date")) / F.lit(365.25)
-    midpoint = valid.agg(F.percentile_approx(years, 0.5, 1000).alias("m")).collect()[0]["m"]
-    late = years >= F.lit(midpoint if midpoint is not None else 0.0)
+    """Per-customer statistics of the conformed readings.
+
+    Quantiles are exact and sums are decimal, so the order of the readings
+    changes nothing. Energies of 10^15 and more are errors and don't count.
+    """
+    valid = (
+        readings.withColumn("exact", F.expr("try_cast(energy AS decimal(18, 3))"))
+        .where("exact IS NOT NULL AND date IS NOT NULL")
+        .withColumn("day", F.datediff(F.col("date"), F.lit("2000-01-01").cast("date")))
+    )
+    midpoint = valid.agg(F.percentile("day", 0.5).alias("m")).collect()[0]["m"]
+    late = F.col("day") >= F.lit(midpoint if midpoint is not None else 0.0)
+
+    def total(value):
+        return F.try_sum(value).cast("double")
+
+    n, days, energy = F.count(F.lit(1)), total(F.col("day").cast("bigint")), total(F.col("exact"))
+    day_squares = total(F.col("day").cast("bigint") * F.col("day")) - days * days / n
+    energy_squares = total(F.col("exact") * F.col("exact")) - energy * energy / n
+    products = total(F.col("exact") * F.col("day").cast("decimal(9, 0)")) - days * energy / n
     agg = valid.groupBy(*CUSTOMER).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("energy").alias("mean"),
-        F.stddev_samp("energy").alias("sd"),
-        F.regr_slope(F.col("energy"), years).alias("slope"),
-        F.avg(F.when(late, F.col("energy"))).alias("late_mean"),
-        F.avg(F.when(~late, F.col("energy"))).alias("early_mean"),
-        F.percentile_approx("energy", 0.1, 200).alias("q10"),
-        F.percentile_approx("energy", 0.9, 200).alias("q90"),
+        n.alias("n"),
+        (energy / n).alias("mean"),
+        F.when(n > 1, F.sqrt(F.greatest(energy_squares, F.lit(0.0)) / (n - 1))).alias("sd"),
+        F.when(day_squares > 0.4, 365.25 * products / day_squares).alias("slope"),
+        F.try_divide(total(F.when(late, F.col("exact"))), F.count(F.when(late, 1))).alias("late_mean"),
+        F.try_divide(total(F.when(~late, F.col("exact"))), F.count(F.when(~late, 1))).alias("early_mean"),
+        F.percentile("energy", 0.1).alias("q10"),
+        F.percentile("energy", 0.9).alias("q90"),
         F.min("energy").alias("low"),
         F.avg((F.col("energy") <= 0).cast("double")).alias("nonpositive"),
     )
@@ -80,9 +95,12 @@ def reading_features(readings: DataFrame) -> DataFrame:
 
 
 def customer_features(conformed: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per customer of the records: reading statistics and record attributes."""
+    """One row per customer of the records: reading statistics and record attributes.
+
+    `test` is false for a customer with any record outside the TEST delivery.
+    """
     records = conformed["records"].groupBy(*CUSTOMER).agg(
-        F.max("test").alias("test"),
+        F.min("test").alias("test"),
         F.log1p(F.greatest(F.max("capacity"), F.lit(0.0))).alias("capacity_log"),
         F.max((F.col("voltage") == "MED").cast("double")).alias("medium_voltage"),
         F.max((F.col("control") == "Y").cast("double")).alias("controlled"),

@@ -1,6 +1,9 @@
 """Theft risk scores: held-out quality and independence from partitioning."""
 
+from pyspark.sql import functions as F
+
 from gridform import jobs
+from gridform.plans.model import RAW_COLUMNS
 
 from .conftest import data_dir
 
@@ -19,3 +22,14 @@ def test_holdout_auc_and_stable_scores(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == rows
+
+
+def test_order_of_readings_changes_no_score(spark, scratch_dir):
+    src = data_dir("sf0.01")
+    for table in RAW_COLUMNS:
+        df = spark.read.parquet(f"{src}/{table}.parquet")
+        if table == "meter_readings":
+            df = df.repartition(7, F.rand(5)).sortWithinPartitions(F.rand(6))
+        df.write.parquet(f"{scratch_dir}/{table}.parquet")
+    given, mixed = (sorted(map(tuple, jobs.theft_scores(spark, d).collect()), key=str) for d in (src, scratch_dir))
+    assert given == mixed
