@@ -23,7 +23,7 @@ from ..operators.columns import require_columns
 from ..operators.keys import Dimension
 from ..operators.quality import union_all
 from ..sources.extracts import read_text_table
-from ..sources.tables import published_inputs, publish_tables
+from ..sources.tables import current_manifest, is_published, publish_tables, published_inputs
 from . import conform as C
 from . import facts as X
 from . import model
@@ -192,6 +192,12 @@ def read_deliveries(spark: SparkSession, folders: Sequence[str]) -> dict[str, Da
     return raw
 
 
+def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current manifest of the fifteen outputs: `table_name, rows`."""
+    manifest = current_manifest(spark, out_dir)
+    return manifest.where(F.col("table_name").isin(list(model.OUTPUT_TABLES))).select("table_name", "rows")
+
+
 def publish_delivery(
     spark: SparkSession,
     out_dir: str,
@@ -204,8 +210,11 @@ def publish_delivery(
     Ids are ranks, so one new key can shift every later id: the run is
     rebuilt over all deliveries published so far plus the new one, and the
     fifteen tables are republished together. Readers keep the previous set
-    until the new one is complete. Returns the new manifest.
+    until the new one is complete. A delivery that is published already
+    changes nothing, so a job can be repeated. Returns the new manifest.
     """
+    if is_published(spark, out_dir, delivery_dir):
+        return output_counts(spark, out_dir)
     folders = [*published_inputs(spark, out_dir), delivery_dir]
     raw = read_deliveries(spark, folders)
     return normalize_and_publish(spark, raw, out_dir, missing_date, request_patches, inputs=folders)

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast
 from ..operators.quality import union_all
 from ..sources.extracts import read_text_table
-from ..sources.tables import published_inputs, publish_tables, read_published
+from ..sources.tables import is_published, published_inputs, publish_tables, read_published
 from . import model
 from .dimensions import build_dimensions
 from .ingest import all_rejects, ingest_all
-from .job import SORTED_OUTPUTS, conform_all, fact_tables, publish_delivery
+from .job import SORTED_OUTPUTS, conform_all, fact_tables, output_counts, publish_delivery
 
 CODE_TABLES = ("power_codes", "rate_codes", "supplier_codes", "use_codes")
 
@@ -116,12 +116,21 @@ def refresh_with_delivery(
     out_dir: str,
     delivery_dir: str,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    missing_date: str = model.DEFAULT_MISSING_DATE,
+    request_patches: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge `delivery_dir` into the tables published under `out_dir`; return the new manifest."""
+    """Merge `delivery_dir` into the tables published under `out_dir`; return the new manifest.
+
+    A delivery that is published already changes nothing, so a job can be
+    repeated. `missing_date` and `request_patches` must be those of the
+    published run for the result to equal a rebuild.
+    """
+    if is_published(spark, out_dir, delivery_dir):
+        return output_counts(spark, out_dir)
     folders = published_inputs(spark, out_dir)
     arrived = _read_delivery(spark, delivery_dir)
     if not folders or any(t in arrived for t in CODE_TABLES):
-        return publish_delivery(spark, out_dir, delivery_dir)
+        return publish_delivery(spark, out_dir, delivery_dir, missing_date, request_patches)
     published = read_published(spark, out_dir)
     earlier = [_read_delivery(spark, f) for f in folders]
     new_raw = {t: arrived.get(t, _empty_raw(spark, t)) for t in model.RAW_TABLES}
@@ -140,7 +149,7 @@ def refresh_with_delivery(
 
     ingested = ingest_all(new_raw)
     cached: list[DataFrame] = []
-    new_facts = fact_tables(conform_all(ingested), dims, cached)
+    new_facts = fact_tables(conform_all(ingested, missing_date, request_patches), dims, cached)
     outputs = {name: dims[name].table for name in model.DIMENSION_TABLES}
     for fact, ids in FACT_IDS.items():
         old = published[fact]

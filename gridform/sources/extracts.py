@@ -28,7 +28,9 @@ def read_delimited(
 ) -> DataFrame:
     """Read a delimited text file with a header row, every column as text.
 
-    Columns are matched by header name, not position. Doubled quotes inside
+    Columns are matched by header name, not position. All files under `path`
+    must share one header: a file with another one stops the read, so no value
+    lands in the wrong column. Doubled quotes inside
     quoted fields are unescaped. Empty fields, quoted or not, become NULL,
     and so does any field exactly equal to one of `null_values` (such as
     `NA`); by default only empty fields do, so codes are never lost.
@@ -42,6 +44,7 @@ def read_delimited(
         .option("escape", '"')
         .option("encoding", encoding)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

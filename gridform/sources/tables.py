@@ -115,6 +115,11 @@ def published_inputs(spark: SparkSession, out_dir: str) -> list[str]:
     return list(row[0]["inputs"] or []) if row else []
 
 
+def is_published(spark: SparkSession, out_dir: str, folder: str) -> bool:
+    """Whether the current run was built from `folder`, among others."""
+    return folder.rstrip("/") in [f.rstrip("/") for f in published_inputs(spark, out_dir)]
+
+
 def read_published(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of the current run, by name."""
     manifest = current_manifest(spark, out_dir)

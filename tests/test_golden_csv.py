@@ -9,6 +9,8 @@ each way a fact row can be dropped. Expected tables are written out by hand.
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridform.plans.job import normalize
@@ -180,3 +182,11 @@ def test_delimited_reader_tokens_and_columns(spark, scratch_dir):
     assert [r[0] for r in kept] == ["011", "*", "NA"]
     with pytest.raises(MissingColumnsError):
         read_delimited(spark, path, ["PARNO"])
+
+
+def test_files_with_different_headers_are_refused(spark, scratch_dir):
+    for name, text in (("a", "XRHSH|DESCRIPTION\n010|home\n011|shop\n"), ("b", "DESCRIPTION|XRHSH\nfarm|020\n")):
+        with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as f:
+            f.write(text)
+    with pytest.raises(PySparkException):
+        read_delimited(spark, scratch_dir, ["XRHSH", "DESCRIPTION"]).collect()

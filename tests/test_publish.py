@@ -94,11 +94,13 @@ def test_incremental_refresh_equals_rebuild(spark, scratch_dir, folder):
         else:
             df.write.parquet(f"{first}/{table}.parquet")
     out = f"{scratch_dir}/published"
-    publish_delivery(spark, out, first)
-    refresh_with_delivery(spark, out, second)
+    publish_delivery(spark, out, first, missing_date="1990-02-03")
+    once = refresh_with_delivery(spark, out, second, missing_date="1990-02-03")
+    again = refresh_with_delivery(spark, out, f"{second}/", missing_date="1990-02-03")
+    assert sorted(once.collect()) == sorted(again.collect())
     merged = table_rows(read_published(spark, out))
     clean = f"{scratch_dir}/clean"
-    normalize_and_publish(spark, read_extracts(spark, src), clean)
+    normalize_and_publish(spark, read_extracts(spark, src), clean, missing_date="1990-02-03")
     rebuilt = table_rows(read_published(spark, clean))
     for name in OUTPUT_TABLES:
         assert merged[name] == rebuilt[name], name
