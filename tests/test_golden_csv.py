@@ -10,7 +10,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridform.plans.job import normalize
@@ -188,5 +187,5 @@ def test_files_with_different_headers_are_refused(spark, scratch_dir):
     for name, text in (("a", "XRHSH|DESCRIPTION\n010|home\n011|shop\n"), ("b", "DESCRIPTION|XRHSH\nfarm|020\n")):
         with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as f:
             f.write(text)
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="header does not conform"):
         read_delimited(spark, scratch_dir, ["XRHSH", "DESCRIPTION"]).collect()
