@@ -3,8 +3,10 @@
 An exact set-similarity join. A line is the set of its runs of five words
 (lower-cased A-Z), and two lines match when the Jaccard similarity of their sets
 is at least `SHARE`. Of matching lines the first stays, in the order of doc_id and
-line number; every line that matches an earlier one goes. Lines of fewer than five
-words repeat by chance in ordinary prose and are left alone.
+line number; every line that matches an earlier one goes. A line of fewer than five
+words has no such runs. It matches only the same words again, and only if it is long:
+paragraphs of scripts without spaces are one word, while short lines repeat by chance
+in ordinary prose and are left alone.
 
 1. Each line gets a key of its word sequence, so copies count as one line from
    here on, and the corpus-wide frequency of every token is estimated with a fixed
@@ -25,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -36,6 +38,8 @@ from .words import Words, shingle_hashes, shingle_sets, split_words, text_chunks
 TOKEN_WORDS = 5
 # Matching lines share at least 4 of 5 tokens.
 SHARE = (4, 5)
+# Bytes from which a line of fewer words counts: about 15 Chinese or Thai characters.
+LONG_BYTES = 45
 COUNTERS = 1 << 14
 # Lines of one block of a candidate group.
 BLOCK_LINES = 16384
@@ -55,7 +59,11 @@ class Lines:
         self.row = np.repeat(np.arange(len(bounds) - 1), np.bincount(np.searchsorted(bounds[1:-1], breaks - 1, "right"), minlength=len(bounds) - 1) + 1)
         self.number = np.arange(len(starts)) - np.searchsorted(self.row, self.row)
         words = split_words(data, np.append(starts, len(data)), fold_case=True)
-        self.long = np.flatnonzero(np.diff(words.bounds) >= TOKEN_WORDS)
+        count = np.diff(words.bounds)
+        reach = np.zeros(len(starts), np.int64)
+        some = np.flatnonzero(count)
+        reach[some] = words.ends[words.bounds[1:][some] - 1] - words.starts[words.bounds[:-1][some]]
+        self.long = np.flatnonzero((count >= TOKEN_WORDS) | (reach >= LONG_BYTES))
         self.key = self._keys(words)[self.long]
         rolled = shingle_hashes(words.hashes, TOKEN_WORDS)
         owner = np.repeat(np.arange(len(starts)), np.diff(words.bounds))
@@ -76,6 +84,12 @@ class Lines:
         return sums[words.bounds[1:]] - sums[words.bounds[:-1]]
 
 
+def is_long(line: Column) -> Column:
+    """Whether a line is long enough to be compared with others."""
+    bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
+    return (F.octet_length(bare) >= LONG_BYTES) | (F.size(F.split(bare, r"[\x20\x09-\x0D]+")) >= TOKEN_WORDS)
+
+
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each line; at the end one for each counter of tokens."""
     counts = np.zeros(COUNTERS, np.int64)
