@@ -17,7 +17,9 @@ in ordinary prose and are left alone.
    (positional filter). A signature of 64 bits, each the parity of the tokens that
    fall on it, differs in no more bits than two sets differ in tokens, which rules
    out most of the rest. What passes is joined into candidate groups. The order
-   decides how many candidates there are, never which lines match.
+   decides how many candidates there are, never which lines match. The lists of
+   lines under a token are dealt out by token and size, so a long one spreads over
+   many tasks.
 3. The lines of candidate groups are read again and compared on full sets.
 """
 
@@ -27,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -45,6 +47,10 @@ COUNTERS = 1 << 14
 BLOCK_LINES = 16384
 # Lines under one token that are compared pair by pair.
 PAIRED_LINES = 512
+# Rows of the lists that a task holds at once.
+PIECE_ROWS = 1 << 19
+_POSTING = ["token", "shape", "key", "signature"]
+_LINK = ["a", "b", "token", "shape"]
 _U = np.uint64
 _LINES = 1 << 20
 
@@ -152,24 +158,29 @@ def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             group[:] = group[group]
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of `_POSTING` as columns of an array, about PIECE_ROWS at a time."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(np.stack([np.asarray(batch.column(name), np.int64) for name in _POSTING]))
+        n += batch.num_rows
+        if n >= PIECE_ROWS:
+            yield np.concatenate(held, axis=1)
+            held, n = [], 0
+    if n:
+        yield np.concatenate(held, axis=1)
+
+
+def _links(rows: np.ndarray, cut: int) -> pa.RecordBatch:
     """Joins the lines under each token that may match, and links each with the first of its group.
 
-    In a list of more than PAIRED_LINES, neighbours by size are joined unseen instead of all pairs.
+    In a list of more than PAIRED_LINES, and in that of the token `cut`, of which other
+    lines are elsewhere, neighbours by size are joined unseen instead of all pairs.
     """
-    held = list(batches)
-    if not held:
-        return
-    token, key, shape, signature = (np.concatenate([np.asarray(b.column(k), np.int64) for b in held]) for k in ("token", "key", "shape", "signature"))
-    order = np.argsort(token)
-    same = token[order][1:] == token[order][:-1]
-    chosen = order[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-    chosen = chosen[np.lexsort((key[chosen], shape[chosen], token[chosen]))]
-    again = np.zeros(len(chosen), bool)
-    again[1:] = (token[chosen][1:] == token[chosen][:-1]) & (key[chosen][1:] == key[chosen][:-1])
-    chosen = chosen[~again]
-    token, key, size, place, signature = token[chosen], key[chosen], shape[chosen] >> 32, shape[chosen] & 0xFFFFFFFF, signature[chosen]
-    lines = np.searchsorted(token, token, "right") - np.searchsorted(token, token)
+    same = rows[0, 1:] == rows[0, :-1]
+    token, shape, key, signature = rows[:, np.concatenate((same, [False])) | np.concatenate(([False], same))] if len(same) else rows[:, :0]
+    size, place = shape >> 32, shape & 0xFFFFFFFF
+    unseen = (np.searchsorted(token, token, "right") - np.searchsorted(token, token) > PAIRED_LINES) | (token == cut)
     keys, line = np.unique(key, return_inverse=True)
     group = np.arange(len(keys))
     a = np.arange(len(token))
@@ -184,12 +195,51 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = np.minimum(size[a] - place[a], size[b] - place[b])
         differ = np.bitwise_count((signature[a] ^ signature[b]).view(_U)).astype(np.int64)
         likely = (left * sum(SHARE) >= SHARE[0] * both) & (differ * sum(SHARE) <= (SHARE[1] - SHARE[0]) * both)
-        kept = np.where(lines[a] > PAIRED_LINES, step == 1, likely)
+        kept = unseen[a] | likely
         _join(group, line[a[kept]], line[b[kept]])
         if step == 1:
-            a = a[lines[a] <= PAIRED_LINES]
+            a = a[~unseen[a]]
     joined = np.flatnonzero(group != np.arange(len(group)))
-    yield pa.RecordBatch.from_arrays([pa.array(keys[joined]), pa.array(keys[group[joined]])], ["a", "b"])
+    none = pa.nulls(len(joined), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(keys[joined]), pa.array(keys[group[joined]]), none, none], _LINK)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of lines that may match, from rows sorted by token, shape and key.
+
+    The lists of the first and the last token may go on in other tasks. Their ends
+    here follow as rows (a, null, token, shape), for `_links_between`.
+    """
+    rest, ends, cut = np.zeros((len(_POSTING), 0), np.int64), [], -1
+    for piece in _pieces(batches):
+        if not ends:
+            ends, cut = [piece[:, 0]], piece[0, 0]
+        rows = np.concatenate((rest, piece), axis=1)
+        rows = rows[:, np.concatenate(([True], (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)))]
+        last = np.searchsorted(rows[0], rows[0, -1])
+        if rows.shape[1] - last > PAIRED_LINES:
+            # A list this long is linked by neighbours, so its last line stands for it from here on.
+            yield _links(rows, cut)
+            rest, cut = rows[:, -1:], rows[0, -1]
+        else:
+            yield _links(rows[:, :last], cut)
+            rest = rows[:, last:]
+    if ends:
+        yield _links(rest, rest[0, 0])
+        token, shape, key, _ = np.stack([ends[0], rest[:, -1]], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.nulls(2, pa.int64()), pa.array(token), pa.array(shape)], _LINK)
+
+
+def _links_between(ends: DataFrame) -> DataFrame:
+    """Links (a, b) between the parts of a list that lie in several tasks."""
+    own = Window.partitionBy("token").orderBy("shape", "a")
+    size, after = F.shiftright("shape", 32), F.shiftright("next_shape", 32)
+    return (
+        ends.withColumn("b", F.lead("a").over(own))
+        .withColumn("next_shape", F.lead("shape").over(own))
+        .where(SHARE[1] * size >= SHARE[0] * after)
+        .select("a", "b")
+    )
 
 
 def _line_texts(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -256,11 +306,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     frequency = np.zeros(COUNTERS, np.uint8)
     frequency[counts["counter"].to_numpy(np.int64)] = np.minimum(8 * np.log2(counts["tokens"].to_numpy(float) + 1), 255)
 
-    pairs = (
+    links = stored(
         texts.mapInArrow(_prefixes(frequency), "token bigint, key bigint, shape bigint, signature bigint")
-        .repartition("token")
-        .mapInArrow(_candidates, "a bigint, b bigint")
+        .select(*_POSTING)
+        .repartitionByRange("token", "shape", "key")
+        .sortWithinPartitions("token", "shape", "key")
+        .mapInArrow(_candidates, "a bigint, b bigint, token bigint, shape bigint"),
+        "line-links",
     )
+    pairs = links.where("token IS NULL").select("a", "b").union(_links_between(links.where("token IS NOT NULL")))
     candidates = stored(components(pairs), "line-candidates").withColumnRenamed("node", "key")
     firsts = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "first-lines")
 
