@@ -6,11 +6,16 @@ out, and on ordinary paragraphs. A prediction counts only if its probability is
 least what such incomplete notices reach, and if the paragraph holds most of a
 notice of that family. Other paragraphs that speak of a licence are `unknown`.
 
+A paragraph is a line, or several if a notice was wrapped: short lines that go on
+without the end of a sentence are joined where only together they hold a notice.
+
 Everything runs as DataFrame expressions and Spark's own classifier.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -65,6 +70,8 @@ OTHER_SENTENCES = (
 UNKNOWN = "unknown"
 # Every notice holds one of these; paragraphs without any are not about a licence.
 CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|reserved|redistribut|copyright"
+# Characters up to which a line may have been wrapped.
+WRAPPED = 120
 DROPPED = 6
 ORDINARY_PARAGRAPHS = 1000
 CONFIRMED = 0.6
@@ -78,6 +85,68 @@ def word_ngrams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0)))))
 
 
+def _notice_ngrams(text: str) -> list[str]:
+    """What `word_ngrams` gives for a notice."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    return list(dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))]))
+
+
+def notice_words() -> str:
+    """A pattern of words of which every text holds one that has CONFIRMED of a notice's n-grams."""
+    found = set()
+    for text in [t for texts in NOTICES.values() for t in texts]:
+        ngrams = _notice_ngrams(text)
+
+        def enough(words: list[str]) -> bool:
+            return sum(not set(n.split()) & set(words) for n in ngrams) < CONFIRMED * len(ngrams)
+
+        chosen: list[str] = []
+        for word in sorted((n for n in ngrams if " " not in n), key=len, reverse=True):
+            if not enough(chosen):
+                chosen.append(word)
+        for word in reversed(chosen):
+            if enough([w for w in chosen if w != word]):
+                chosen.remove(word)
+        found.update(chosen)
+    return rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(found))})(?![\p{{L}}\p{{N}}])"
+
+
+def _sql_array(values: list | str) -> str:
+    return f"'{values}'" if isinstance(values, str) else f"array({', '.join(map(_sql_array, values))})"
+
+
+def _overlap(notices: Column, ngrams: Column) -> Column:
+    """The largest share of one of the notices that is among the n-grams."""
+    return F.array_max(F.transform(notices, lambda notice: F.size(F.array_intersect(notice, ngrams)) / F.size(notice)))
+
+
+def _paragraphs(documents: DataFrame, notices: Column) -> DataFrame:
+    """(doc_id, paragraph, text) for each line, or for the lines of a wrapped notice together."""
+    line = F.col("lines")
+    apart = F.transform(line, lambda x: (F.length(x) > WRAPPED) | ~x.rlike(r"[\p{L}\p{N}]"))
+    ended = F.transform(line, lambda x: x.rlike(r"[.!?][\"')\]]*\s*$"))
+    blocks = (
+        documents.select("doc_id", F.split("text", "\n", -1).alias("lines"))
+        .select("doc_id", "lines", apart.alias("apart"), ended.alias("ended"))
+        .withColumn(
+            "starts",
+            F.expr("filter(sequence(0, size(lines) - 1), i -> i = 0 OR apart[i] OR apart[greatest(i - 1, 0)] OR ended[greatest(i - 1, 0)])"),
+        )
+        .select("doc_id", "lines", "starts", F.posexplode("starts").alias("k", "first"))
+        .select("doc_id", "first", F.expr("slice(lines, first + 1, coalesce(get(starts, k + 1), size(lines)) - first)").alias("lines"))
+    )
+    whole = F.array_join("lines", " ")
+    wrapped = (
+        (F.size("lines") > 1)
+        & whole.rlike(notice_words())
+        & (_overlap(notices, word_ngrams(whole)) >= CONFIRMED)
+        & ~F.exists("lines", lambda x: _overlap(notices, word_ngrams(x)) >= CONFIRMED)
+    )
+    return blocks.select(
+        "doc_id", "first", F.posexplode(F.when(wrapped, F.array(whole)).otherwise(F.col("lines"))).alias("place", "text")
+    ).select("doc_id", (F.col("first") + F.col("place")).alias("paragraph"), "text")
+
+
 def _examples(documents: DataFrame) -> DataFrame:
     """(text, family, label): notices whole and with every sixth word left out, and other paragraphs."""
     spark = documents.sparkSession
@@ -125,28 +194,29 @@ def train_license_model(documents: DataFrame) -> tuple[PipelineModel, float]:
 def scan_licenses(documents: DataFrame, model: PipelineModel, least: float) -> DataFrame:
     """(doc_id, paragraph, family, probability, overlap) for each paragraph about a licence.
 
-    Paragraphs are the lines of a text, numbered from 0. `overlap` is the share of the
+    Paragraphs are the lines of a text, numbered from 0; a wrapped notice has the number
+    of its first line. `overlap` is the share of the
     closest notice of the predicted family that the paragraph holds. A null or empty
     text has no paragraphs. Repeated rows repeat their findings. Other columns are ignored.
     """
     families = F.array(*[F.lit(f) for f in [*NOTICES, UNKNOWN]])
-    notices = F.array(*[F.array(*[word_ngrams(F.lit(t)) for t in texts]) for texts in NOTICES.values()], F.array(F.array(F.lit("\n"))))
+    grams = [[_notice_ngrams(t) for t in texts] for texts in NOTICES.values()]
+    by_family = F.expr(_sql_array([*grams, [["\n"]]]))
+    about = F.col("text").rlike(CUES)
+    maybe = about | F.col("text").rlike(notice_words())
     found = (
-        documents.select("doc_id", "text")
-        .where(F.col("text").rlike(CUES))
-        .select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "text"))
-        .where(F.col("text").rlike(CUES))
+        _paragraphs(documents.select("doc_id", "text").where(maybe), F.expr(_sql_array([n for own in grams for n in own])))
+        .where(maybe)
         .withColumn("ngrams", word_ngrams(F.col("text")))
     )
     scored = model.transform(found).withColumn("probability", F.array_max(vector_to_array("probability")))
     place = F.col("prediction").cast("int") + 1
-    held = F.transform(
-        F.element_at(notices, place), lambda notice: F.size(F.array_intersect(notice, F.col("ngrams"))) / F.size(notice)
-    )
-    return scored.withColumn("overlap", F.array_max(held)).select(
+    confirmed = (F.col("probability") >= least) & (F.col("overlap") >= CONFIRMED)
+    scored = scored.withColumn("overlap", _overlap(F.element_at(by_family, place), F.col("ngrams"))).where(about | confirmed)
+    return scored.select(
         "doc_id",
         "paragraph",
-        F.when((F.col("probability") >= least) & (F.col("overlap") >= CONFIRMED), F.element_at(families, place)).otherwise(UNKNOWN).alias("family"),
+        F.when(confirmed, F.element_at(families, place)).otherwise(UNKNOWN).alias("family"),
         "probability",
         "overlap",
     )
