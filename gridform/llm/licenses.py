@@ -28,14 +28,25 @@ NOTICES = {
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "Publié sous licence MIT.",
+        "Veröffentlicht unter der MIT-Lizenz.",
+        "Publicado bajo la licencia MIT.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
+        "Publié sous licence Apache 2.0.",
+        "Veröffentlicht unter der Apache-Lizenz 2.0.",
+        "Publicado bajo la licencia Apache 2.0.",
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
+        "License: GPL-3.0",
+        "Available under GPL-3.0.",
+        "Publié sous licence GNU GPL 3.",
+        "Veröffentlicht unter der GNU GPL 3.",
+        "Publicado bajo la licencia GNU GPL 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ),
     "bsd": (
@@ -44,18 +55,36 @@ NOTICES = {
     ),
     "cc-by": (
         "Licensed under CC BY 4.0.",
+        "Available under CC BY 4.0.",
+        "License: CC BY 4.0",
+        "Publié sous licence CC BY 4.0.",
+        "Lizenziert unter CC BY 4.0.",
+        "Publicado bajo licencia CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
+        "Available under CC BY-NC 4.0.",
+        "License: CC BY-NC 4.0",
+        "Publié sous licence CC BY-NC 4.0.",
+        "Lizenziert unter CC BY-NC 4.0.",
+        "Publicado bajo licencia CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
     "cc-by-sa": (
         "Licensed under CC BY-SA 4.0.",
+        "Available under CC BY-SA 4.0.",
+        "License: CC BY-SA 4.0",
+        "Publié sous licence CC BY-SA 4.0.",
+        "Lizenziert unter CC BY-SA 4.0.",
+        "Publicado bajo licencia CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
     "proprietary": (
         "All rights reserved.",
+        "Tous droits réservés.",
+        "Alle Rechte vorbehalten.",
+        "Todos los derechos reservados.",
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
     ),
 }
@@ -66,10 +95,14 @@ OTHER_SENTENCES = (
     "You need the permission of your parents to travel.",
     "The new version of the software was released on Monday.",
     "The free copy of the work was sold in general stores.",
+    "All rights and duties pass to the heirs.",
+    "Tous droits de douane sont compris.",
+    "Alle Rechte und Pflichten gehen auf die Erben über.",
+    "Todos los derechos humanos son universales.",
 )
 UNKNOWN = "unknown"
-# Every notice holds one of these; paragraphs without any are not about a licence.
-CUES = r"(?i)licen[cs]e|permi(?:ssion|tted)|reserved|redistribut|copyright"
+# A paragraph with one of these is about a licence, even if it is like no notice.
+CUES = r"(?iu)licen[cs](?:e|ia)|lizenz|permi(?:ssion|tted)|reserved|redistribut|copyright|droits réservés|rechte vorbehalten|derechos reservados"
 # Characters up to which a line may have been wrapped.
 WRAPPED = 120
 DROPPED = 6
