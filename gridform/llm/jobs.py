@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
 from . import byte_bpe
 from .language import identify_languages, learn_languages
 from .licenses import scan_licenses, train_license_model
@@ -15,8 +16,11 @@ from .near_duplicates import near_duplicates
 from .quality import judge_quality
 from .repeated_lines import repeated_lines
 from .sharding import interleaved_shards
+from .storage import stored
 from .toxicity import learn_toxicity, score_toxicity
 from .vector_search import nearest_by_inner_product
+from .web_archives import base32_of_hex, read_archives, write_archives
+from .whitening import covariance, fit_whitening, usable, whiten
 
 # The tree of sources: lists and running text, then language, then source.
 SOURCE_TREE = {"domain": "CASE WHEN text LIKE '% | %' THEN 'lists' ELSE 'prose' END", "language": "lang", "origin": "source"}
@@ -105,3 +109,63 @@ def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs about a licence, with its family."""
     documents = _table(spark, folder, "documents")
     return scan_licenses(documents, *train_license_model(documents))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page as read back from the archives it was written to, with size and digest of its payload."""
+    archives = scratch_path(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), archives)
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"<urn:page:(-?[0-9]+)>", 1).try_cast("bigint")
+
+    records = stored(
+        read_archives(spark, archives).select(
+            page("record_id").alias("page_id"),
+            F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+            "record_type",
+            page("refers_to").alias("refers_to"),
+        ),
+        "archived-pages",
+    )
+    responses = records.where("record_type = 'response'")
+    named = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(named, "refers_to")
+    return responses.unionByName(revisits).select(
+        "page_id", "payload_bytes", base32_of_hex(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings along their eight strongest components, on a grid of 1024 steps a unit.
+
+    `deviation` is the squared distance from the mean, times the square of the count, null
+    where that exceeds a bigint.
+    """
+    grid = F.transform("embedding", lambda c: (F.floor(1024 * c.cast("double")) + 100000).cast("double"))
+    vectors = stored(_table(spark, folder, "embeddings").where(usable("embedding")).select("vec_id", grid.alias("vector")), "grid-vectors")
+    fit = fit_whitening(vectors)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if fit is None or not len(fit.eigenvalues):
+        return spark.createDataFrame([], columns)
+    whitened = whiten(vectors, fit)
+    size = len(fit.eigenvalues)
+    _, _, spread = covariance(whitened, "whitened", size)
+    error = max(abs(spread[i][j] - (i == j)) for i in range(size) for j in range(size))
+    apart = F.zip_with("vector", F.lit([int(s) for s in fit.sums]), lambda x, s: F.lit(fit.count) * x.cast("bigint") - s)
+    squares = F.transform(apart, lambda d: (d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast("decimal(38,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("bigint")
+    return (
+        whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .withColumn("explained", F.get(F.lit([float(e / fit.trace) for e in fit.eigenvalues]), F.col("place")))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fit.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            "explained",
+            F.lit(float(error)).alias("identity_error"),
+        )
+    )
