@@ -25,13 +25,14 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_LIMIT, str(BATCH_BYTES))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write `df` under the session's shared checkpoint folder and read it back.
 
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation. Tables
+    that hold whole texts take a third less room with the compression "zstd".
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

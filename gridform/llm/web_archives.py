@@ -194,6 +194,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             "value",
         ),
         "archive-pieces",
+        compression="zstd",
     )
     # A piece starts after those before it in its part, and its part after those before it in the file.
     held = pieces.groupBy("file", "part").agg(F.sum(F.col("size") + len(CUT)).alias("held"))
