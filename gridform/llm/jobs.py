@@ -154,8 +154,7 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     _, _, spread = covariance(whitened, "whitened", size)
     error = max(abs(spread[i][j] - (i == j)) for i in range(size) for j in range(size))
     apart = F.zip_with("vector", F.lit([int(s) for s in fit.sums]), lambda x, s: F.lit(fit.count) * x.cast("bigint") - s)
-    squares = F.transform(apart, lambda d: (d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast("decimal(38,0)"))
-    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("bigint")
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     return (
         whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
         .withColumn("explained", F.get(F.lit([float(e / fit.trace) for e in fit.eigenvalues]), F.col("place")))
