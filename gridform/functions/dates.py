@@ -46,7 +46,7 @@ class MixedDate:
 
 
 def mixed_date(c: Column | str) -> MixedDate:
-    """Build the repair expressions for one text column.
+    """Build the repair expressions for one text column, with all parts of the date.
 
     NULL and empty text give NULL parts, a NULL date and `rejected` NULL,
     so that a missing value can be filled separately from a bad one.
@@ -89,45 +89,25 @@ def date_text_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def attach_repaired_dates(
-    df: DataFrame, columns: Sequence[str], values: DataFrame | None = None, max_rows: int = 1_000_000
-) -> DataFrame:
-    """Add `<column>__parsed` and `<column>__rejected` for each text column.
+def repaired_date(c: Column | str) -> Column:
+    """The date that `mixed_date` reads from a text, as one short expression.
 
-    The distinct texts (see `date_text_values`) are joined back by text; the
-    table of texts is broadcast when its counted size allows. NULL and empty
-    texts get NULL in both columns.
+    Each step works on the value of the one before instead of repeating its expression,
+    so whole tables can be read in place, without a shuffle.
     """
-    values = values if values is not None else date_text_values(df, columns)
-    side = values.select("raw_value", "parsed", "rejected")
-    if side.limit(max_rows + 1).count() <= max_rows:
-        side = F.broadcast(side)
-    out = df
-    for c in columns:
-        v = side.select(
-            F.col("raw_value").alias(f"{c}__text"),
-            F.col("parsed").alias(f"{c}__parsed"),
-            F.col("rejected").alias(f"{c}__rejected"),
-        )
-        out = out.join(v, out[c] == v[f"{c}__text"], "left").drop(f"{c}__text")
-    return out
+    dashed = F.regexp_replace(blank_to_null(c), r"[^0-9]", "-")
 
+    def parts(text: Column) -> Column:
+        numbers = [F.regexp_extract(text, DAY_MONTH_YEAR, i).cast("bigint").alias(name) for i, name in ((1, "day"), (2, "month"), (3, "year"))]
+        return F.when(text.rlike(DAY_MONTH_YEAR), F.struct(*numbers))
 
-def rejected_texts(df: DataFrame, columns: Sequence[str], values: DataFrame | None = None) -> DataFrame:
-    """Rows whose text in one of `columns` cannot be read, once per failing column.
+    def date(p: Column) -> Column:
+        year = F.when(p["year"] < SHORT_YEAR_LIMIT, p["year"] + SHORT_YEAR_CENTURY).otherwise(p["year"])
+        return calendar_date(year, p["month"], p["day"])
 
-    Adds `column_name` and `raw_value` to the input columns.
-    """
-    values = values if values is not None else date_text_values(df, columns)
-    bad = F.broadcast(values.where(F.col("rejected")).select(F.col("raw_value").alias("__bad")))
-    parts = []
-    for c in columns:
-        parts.append(
-            df.join(bad, df[c] == bad["__bad"], "left_semi").withColumns(
-                {"column_name": F.lit(c), "raw_value": F.col(c)}
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return F.get(F.transform(F.transform(F.array(dashed), parts), date), F.lit(0))
+
+
+def unreadable_mixed_date(c: Column | str) -> Column:
+    """True when the text is not empty but gives no date."""
+    return blank_to_null(c).isNotNull() & repaired_date(c).isNull()

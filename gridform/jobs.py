@@ -15,6 +15,7 @@ from .functions.values import blank_to_null
 from .plans import checks as K
 from .plans import conform as C
 from .plans import dimensions as D
+from .plans import energy as E
 from .plans import facts as X
 from .plans import model
 from .plans import positions as P
@@ -24,6 +25,7 @@ from .plans.ingest import all_rejects, corrected_supply_periods, ingest, ingest_
 from .plans.job import conform_all, normalize, normalize_and_publish
 from .session import scratch_path
 from .sources.arrow_ipc import round_trip
+from .sources.delimited import content_lines, extract_malformed_lines, extract_rows, file_lines, land_extracts
 from .sources.extracts import read_extracts
 from .sources.tables import read_published
 
@@ -265,6 +267,100 @@ def arrow_round_trip(spark, source_dir, folder=None):
     return round_trip({name: tables[name] for name in model.OUTPUT_TABLES}, folder)
 
 
+# Files as delivered -----------------------------------------------------------
+
+
+def _landed_lines(spark, source_dir, *tables):
+    """The lines of the delivered files, which `landing_files` holds with their whole text."""
+    files = spark.read.parquet(f"{source_dir}/landing_files.parquet")
+    return content_lines(files.where(F.col("source_table").isin(list(tables or model.RAW_TABLES))))
+
+
+def landed_readings(spark, source_dir, quarantine_dir=None):
+    """Meter readings from their delivered files, typed, each with the name of its file.
+
+    Lines that don't fit their file's header and rows with unreadable dates are written to
+    `<quarantine_dir>/malformed_lines` and `<quarantine_dir>/rejects`, with the name of
+    their file; without `quarantine_dir`, to a fresh folder under the session's checkpoint
+    folder.
+    """
+    table = "meter_readings"
+    lines = _landed_lines(spark, source_dir, table)
+    ingested = ingest(extract_rows(lines, table), table, keep=("file_name",))
+    folder = quarantine_dir or scratch_path(spark, "quarantine")
+    extract_malformed_lines(lines).write.parquet(f"{folder}/malformed_lines")
+    ingested.rejects.write.parquet(f"{folder}/rejects")
+    return ingested.rows
+
+
+def _normalize_lines(spark, lines, out_dir, missing_date):
+    landed = land_extracts(lines, scratch_path(spark, "landed"))
+    malformed = {"malformed_lines": spark.read.parquet(f"{landed}/malformed_lines.parquet")}
+    return normalize_and_publish(
+        spark,
+        read_extracts(spark, landed),
+        out_dir or scratch_path(spark, "published"),
+        missing_date,
+        inputs=[landed],
+        quarantined=malformed,
+    )
+
+
+def normalize_landed_files(spark, source_dir, out_dir=None, missing_date=model.DEFAULT_MISSING_DATE):
+    """Run the whole job over delivered files and publish the fifteen tables.
+
+    The files are parsed once, to raw extracts under the checkpoint folder. Malformed
+    lines and rows with unreadable dates are published beside the tables. Returns the
+    manifest `table_name, rows`.
+    """
+    return _normalize_lines(spark, _landed_lines(spark, source_dir), out_dir, missing_date)
+
+
+def normalize_file_pairs(spark, paths, out_dir=None, missing_date=model.DEFAULT_MISSING_DATE, encoding="UTF-8"):
+    """Run the whole job over delimited files in storage, delivered in pairs or alone.
+
+    `paths` maps each of the ten extracts to the files of its deliveries, such as
+    `{"meter_readings": {"TEST": "in/readings_test.csv", "TRAIN": "in/readings_train.csv"}}`.
+    A path may also be a folder or a pattern. Each file is read by its own header, and
+    columns that only one delivery has are ignored. Returns the manifest `table_name, rows`.
+    """
+    parts = [file_lines(spark, path, table, delivery, encoding=encoding) for table, files in paths.items() for delivery, path in files.items()]
+    return _normalize_lines(spark, K.union_all(parts), out_dir, missing_date)
+
+
+def rejects_by_day(spark, source_dir):
+    """Quarantined rows of each day, extract and column: `arrived, source_table, column_name, rows`.
+
+    A row counts under every date column that cannot be read. A malformed line counts once,
+    with a NULL column.
+    """
+    parts = []
+    for table in ("meter_readings", "supply_periods", "service_requests", "theft_cases"):
+        raw = extract_rows(_landed_lines(spark, source_dir, table), table)
+        parts.append(ingest(raw, table, keep=("arrived",)).rejects.select("arrived", "source_table", "column_name"))
+    malformed = extract_malformed_lines(_landed_lines(spark, source_dir))
+    parts.append(malformed.select("arrived", "source_table", F.lit(None).cast("string").alias("column_name")))
+    return K.union_all(parts).groupBy("arrived", "source_table", "column_name").agg(F.count("*").alias("rows"))
+
+
+# Energy -----------------------------------------------------------------------
+
+
+def supplier_monthly_energy(spark, source_dir):
+    """Readings and energy of each month, credited to the supplier in charge on the day."""
+    return E.supplier_monthly_energy(conformed_readings(spark, source_dir), conformed_supply_periods(spark, source_dir))
+
+
+def customer_monthly_energy(spark, source_dir):
+    """Energy used by each customer in each calendar month."""
+    return E.customer_monthly_energy(conformed_readings(spark, source_dir))
+
+
+def peer_energy_comparison(spark, source_dir):
+    """Each customer's daily energy beside the median of customers of the same use and power code."""
+    return E.peer_energy_comparison(conformed_readings(spark, source_dir), conformed_records(spark, source_dir))
+
+
 # Data-quality reports ---------------------------------------------------------
 
 

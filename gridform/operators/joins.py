@@ -29,12 +29,8 @@ def null_safe_condition(
 
 
 def sized_for_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Counting stops after `max_rows + 1` rows, so the check stays cheap
-    even when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows, by a count in which each task sends one number."""
+    return df.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, rows: int, max_rows: int) -> DataFrame:

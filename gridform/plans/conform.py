@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.attributes import phase_and_power
-from ..functions.dates import attach_repaired_dates, date_text_values
+from ..functions.dates import date_text_values, repaired_date, unreadable_mixed_date
 from ..operators.columns import restrict_to_list, strict_drop, strict_rename
 from ..operators.repair import apply_patches, default_for_blank
 from . import model
@@ -141,16 +141,13 @@ def conform_thefts(thefts: DataFrame, missing_date: str = model.DEFAULT_MISSING_
         },
         "theft_cases",
     )
-    df = attach_repaired_dates(strict_drop(df, ["HMANAF"], "theft_cases"), ["date", "confirmdate"])
-    readable = ~F.coalesce(F.col("date__rejected"), F.lit(False)) & ~F.coalesce(
-        F.col("confirmdate__rejected"), F.lit(False)
-    )
+    df = strict_drop(df, ["HMANAF"], "theft_cases").where(~unreadable_mixed_date("date") & ~unreadable_mixed_date("confirmdate"))
     fill = F.lit(missing_date).cast("date")
-    return df.where(readable).select(
+    return df.select(
         "ACCT_NBR",
         "successor",
-        F.coalesce(F.col("date__parsed"), fill).alias("date"),
-        F.coalesce(F.col("confirmdate__parsed"), fill).alias("confirmdate"),
+        F.coalesce(repaired_date("date"), fill).alias("date"),
+        F.coalesce(repaired_date("confirmdate"), fill).alias("confirmdate"),
         "energy",
         "method",
         "place",

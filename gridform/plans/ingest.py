@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_text_values, rejected_texts
+from ..functions.dates import unreadable_mixed_date
 from ..functions.values import (
     blank_to_null,
     decimal_value,
@@ -40,8 +40,8 @@ class Ingested:
     rejects: DataFrame
 
 
-def _rejects(raw: DataFrame, table: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
-    """One row per raw row and failing column, in a single pass over `raw`.
+def _rejects(raw: DataFrame, table: str, checks: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
+    """One row per raw row and failing column, in a single pass over `raw`; `keep` are carried along.
 
     A cheap filter keeps only rows with some failing check; only those few
     rows are unpacked into one row per failing column.
@@ -61,20 +61,20 @@ def _rejects(raw: DataFrame, table: str, checks: Sequence[tuple[str, Column]]) -
     for _, failed in checks:
         c = F.coalesce(failed, F.lit(False))
         any_failed = c if any_failed is None else any_failed | c
-    exploded = raw.where(any_failed).select("ACCT_NBR", "SUCCESSOR", F.explode(failing).alias("__r"))
+    exploded = raw.where(any_failed).select("ACCT_NBR", "SUCCESSOR", *keep, F.explode(failing).alias("__r"))
     return exploded.select(
         F.lit(table).alias("source_table"),
         F.col("__r.column_name").alias("column_name"),
         F.col("__r.raw_value").alias("raw_value"),
         F.col("ACCT_NBR").cast("string").alias("ACCT_NBR"),
         F.col("SUCCESSOR").cast("string").alias("SUCCESSOR"),
+        *keep,
     )
 
 
-def _no_rejects(raw: DataFrame) -> DataFrame:
+def _no_rejects(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     """An empty rejects table, for extracts without dates to type."""
-    schema = ", ".join(f"{c} string" for c in REJECT_COLUMNS)
-    return raw.sparkSession.createDataFrame([], schema)
+    return raw.where(F.lit(False)).select(*[F.lit(None).cast("string").alias(c) for c in REJECT_COLUMNS], *keep)
 
 
 def _accepted(raw: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -89,11 +89,12 @@ def _text(name: str) -> Column:
     return blank_to_null(name).alias(name)
 
 
-def ingest_meter_readings(raw: DataFrame) -> Ingested:
+def ingest_meter_readings(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
     """Readings: successor as bigint, energy as double, measurement date as date."""
     require_columns(raw, model.RAW_COLUMNS["meter_readings"], "meter_readings")
     checks = [("MEASUREMENT_DATE", unreadable_iso_date("MEASUREMENT_DATE"))]
     rows = _accepted(raw, checks).select(
+        *keep,
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
         _text("BS_RATE"),
@@ -102,13 +103,14 @@ def ingest_meter_readings(raw: DataFrame) -> Ingested:
         iso_date("MEASUREMENT_DATE").alias("MEASUREMENT_DATE"),
         F.col("delivery"),
     )
-    return Ingested(rows, _rejects(raw, "meter_readings", checks))
+    return Ingested(rows, _rejects(raw, "meter_readings", checks, keep))
 
 
-def ingest_account_records(raw: DataFrame) -> Ingested:
+def ingest_account_records(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
     """Customer records: successor, capacity and coordinates typed; codes stay text."""
     require_columns(raw, model.RAW_COLUMNS["account_records"], "account_records")
     rows = raw.select(
+        *keep,
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
         _text("VOLTAGE"),
@@ -120,7 +122,7 @@ def ingest_account_records(raw: DataFrame) -> Ingested:
         decimal_value("ACCT_WGS84_Y").alias("ACCT_WGS84_Y"),
         F.col("delivery"),
     )
-    return Ingested(rows, _no_rejects(raw))
+    return Ingested(rows, _no_rejects(raw, keep))
 
 
 def corrected_supply_periods(raw: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def corrected_supply_periods(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_supply_periods(raw: DataFrame) -> Ingested:
+def ingest_supply_periods(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
     """Supplier periods: TRAIN corrections, then start and end dates typed."""
     fixed = corrected_supply_periods(raw)
     checks = [
@@ -149,6 +151,7 @@ def ingest_supply_periods(raw: DataFrame) -> Ingested:
         ("END_DATE", unreadable_iso_date("END_DATE")),
     ]
     rows = _accepted(fixed, checks).select(
+        *keep,
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
         _text("SUPPLIER"),
@@ -157,10 +160,10 @@ def ingest_supply_periods(raw: DataFrame) -> Ingested:
         iso_date("END_DATE").alias("END_DATE"),
         F.col("delivery"),
     )
-    return Ingested(rows, _rejects(fixed, "supply_periods", checks))
+    return Ingested(rows, _rejects(fixed, "supply_periods", checks, keep))
 
 
-def ingest_service_requests(raw: DataFrame) -> Ingested:
+def ingest_service_requests(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
     """Service requests: status tokens as booleans, request and completion dates typed."""
     require_columns(raw, model.RAW_COLUMNS["service_requests"], "service_requests")
     checks = [
@@ -168,6 +171,7 @@ def ingest_service_requests(raw: DataFrame) -> Ingested:
         ("COMPLETION_DATE", unreadable_iso_date("COMPLETION_DATE")),
     ]
     rows = _accepted(raw, checks).select(
+        *keep,
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
         _text("REQUEST_TYPE"),
@@ -178,13 +182,13 @@ def ingest_service_requests(raw: DataFrame) -> Ingested:
         iso_date("COMPLETION_DATE").alias("COMPLETION_DATE"),
         F.col("delivery"),
     )
-    return Ingested(rows, _rejects(raw, "service_requests", checks))
+    return Ingested(rows, _rejects(raw, "service_requests", checks, keep))
 
 
 THEFT_TEXT_DATES = ("INITIAL_DETECTION_DATE", "DETECTION_DATE")
 
 
-def ingest_theft_cases(raw: DataFrame) -> Ingested:
+def ingest_theft_cases(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
     """Theft cases: HMANAF typed, the two free-form detection dates kept as text.
 
     The rejects also list detection-date texts that the mixed-format repair
@@ -193,6 +197,7 @@ def ingest_theft_cases(raw: DataFrame) -> Ingested:
     require_columns(raw, model.RAW_COLUMNS["theft_cases"], "theft_cases")
     strict = [("HMANAF", unreadable_iso_date("HMANAF"))]
     rows = _accepted(raw, strict).select(
+        *keep,
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
         _text("INITIAL_DETECTION_DATE"),
@@ -202,31 +207,26 @@ def ingest_theft_cases(raw: DataFrame) -> Ingested:
         _text("DETECTION_METHOD"),
         _text("DETECTION_PLACE"),
     )
-    loose = rejected_texts(raw, THEFT_TEXT_DATES, date_text_values(raw, THEFT_TEXT_DATES)).select(
-        F.lit("theft_cases").alias("source_table"),
-        "column_name",
-        "raw_value",
-        F.col("ACCT_NBR").cast("string").alias("ACCT_NBR"),
-        F.col("SUCCESSOR").cast("string").alias("SUCCESSOR"),
-    )
-    return Ingested(rows, loose.unionByName(_rejects(raw, "theft_cases", strict)))
+    loose = [(c, unreadable_mixed_date(c)) for c in THEFT_TEXT_DATES]
+    return Ingested(rows, _rejects(raw, "theft_cases", [*loose, *strict], keep))
 
 
-def ingest_scoring_list(raw: DataFrame) -> Ingested:
+def ingest_scoring_list(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
     """Customers to be scored: successor typed, the empty prediction kept as text."""
     require_columns(raw, model.RAW_COLUMNS["scoring_list"], "scoring_list")
     rows = raw.select(
-        _text("ACCT_NBR"), integer_value("SUCCESSOR").alias("SUCCESSOR"), _text("PREDICTION")
+        *keep,
+        *keep, _text("ACCT_NBR"), integer_value("SUCCESSOR").alias("SUCCESSOR"), _text("PREDICTION")
     )
-    return Ingested(rows, _no_rejects(raw))
+    return Ingested(rows, _no_rejects(raw, keep))
 
 
-def ingest_code_table(raw: DataFrame, table: str) -> Ingested:
+def ingest_code_table(raw: DataFrame, table: str, keep: Sequence[str] = ()) -> Ingested:
     """A code table, every column as text with empty text read as NULL."""
     cols = model.RAW_COLUMNS[table]
     require_columns(raw, cols, table)
-    rows = raw.select(*[_text(c) for c in cols])
-    return Ingested(rows, _no_rejects(raw))
+    rows = raw.select(*keep, *[_text(c) for c in cols])
+    return Ingested(rows, _no_rejects(raw, keep))
 
 
 INGESTERS = {
@@ -239,11 +239,15 @@ INGESTERS = {
 }
 
 
-def ingest(raw: DataFrame, table: str) -> Ingested:
-    """Type one raw table by name."""
+def ingest(raw: DataFrame, table: str, keep: Sequence[str] = ()) -> Ingested:
+    """Type one raw table by name.
+
+    The columns `keep`, such as the file a row came in, pass through unchanged: they lead
+    the typed rows and follow the rejects.
+    """
     if table in INGESTERS:
-        return INGESTERS[table](raw)
-    return ingest_code_table(raw, table)
+        return INGESTERS[table](raw, keep)
+    return ingest_code_table(raw, table, keep)
 
 
 def ingest_all(raw: Mapping[str, DataFrame]) -> dict[str, Ingested]:

@@ -146,11 +146,12 @@ def normalize_and_publish(
     on_table_written: Callable[[str, int], None] | None = None,
     inputs: Sequence[str] = (),
     fail_on_rejects: bool = False,
+    quarantined: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Run the whole job and publish the fifteen tables together.
 
     The rejects are written alongside as a sixteenth table, `rejects`, of
-    the same run. With `fail_on_rejects`, any unreadable date stops the job
+    the same run, and so is what was `quarantined` before, by table name. With `fail_on_rejects`, any unreadable date stops the job
     before anything is written (`UnreadableDatesError`). Returns the
     manifest of the fifteen outputs: `table_name, rows`.
     """
@@ -162,6 +163,7 @@ def normalize_and_publish(
             raise UnreadableDatesError(f"unreadable dates, for example: {shown}")
     outputs = dict(job.tables)
     outputs["rejects"] = job.rejects
+    outputs |= quarantined or {}
     try:
         manifest = publish_tables(
             spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written, inputs=inputs

@@ -614,3 +614,48 @@ WHERE NOT EXISTS (SELECT 1 FROM account_records a WHERE NULLIF(a.ACCT_NBR, '') I
 GROUP BY r.ACCT_NBR
 """
 )
+
+# Readings and energy of each month and supplier, by looking up the period of every reading.
+SUPPLIER_MONTHLY_ENERGY = query(
+    """
+SELECT date_trunc('month', r.date)::DATE AS month, r.supplier, count(*)::BIGINT AS readings, sum(r.energy) AS energy
+FROM (SELECT c.*, (SELECT p.supplier FROM conform_supply_periods p
+                   WHERE p.ACCT_NBR = c.ACCT_NBR AND p.successor = c.successor AND p.supplier IS NOT NULL
+                     AND p.startdate <= c.date AND (p.enddate IS NULL OR c.date <= p.enddate)
+                   ORDER BY p.startdate DESC, p.supplier LIMIT 1) AS supplier
+      FROM (SELECT DISTINCT * FROM conform_readings WHERE date IS NOT NULL) c) r
+GROUP BY ALL
+"""
+)
+
+# Energy of each customer and month, by a row for every day that a reading covers.
+CUSTOMER_MONTHLY_ENERGY = query(
+    """
+SELECT ACCT_NBR, successor, date_trunc('month', day)::DATE AS month, sum(energy / days) AS energy
+FROM (SELECT *, date_diff('day', since, date) AS days, unnest(generate_series(since + INTERVAL 1 DAY, date, INTERVAL 1 DAY)) AS day
+      FROM (SELECT ACCT_NBR, successor, date, sum(energy) AS energy,
+                   coalesce(lag(date) OVER (PARTITION BY ACCT_NBR, successor, MS_METER_NBR ORDER BY date), date - 1) AS since
+            FROM (SELECT DISTINCT * FROM conform_readings WHERE date IS NOT NULL)
+            GROUP BY ACCT_NBR, successor, MS_METER_NBR, date)
+      WHERE energy IS NOT NULL)
+GROUP BY ALL
+"""
+)
+
+# Daily energy of each customer beside the median of its peers.
+PEER_ENERGY_COMPARISON = query(
+    """
+SELECT *, daily_energy / NULLIF(peer_median, 0) AS ratio
+FROM (SELECT c.ACCT_NBR, c.successor, g.use, g.power_name, c.daily_energy,
+             count(*) OVER w AS peers, median(c.daily_energy) OVER w AS peer_median
+      FROM (SELECT ACCT_NBR, successor, sum(energy) FILTER (date > first) / date_diff('day', min(first), max(date)) AS daily_energy
+            FROM (SELECT *, min(date) OVER (PARTITION BY ACCT_NBR, successor) AS first
+                  FROM (SELECT DISTINCT * FROM conform_readings WHERE date IS NOT NULL))
+            GROUP BY ACCT_NBR, successor
+            HAVING max(date) > min(first)) c
+      JOIN (SELECT DISTINCT ACCT_NBR, successor, use, power_name FROM conform_records) g
+        ON g.ACCT_NBR IS NOT DISTINCT FROM c.ACCT_NBR AND g.successor IS NOT DISTINCT FROM c.successor
+      WHERE c.daily_energy IS NOT NULL
+      WINDOW w AS (PARTITION BY g.use, g.power_name))
+"""
+)

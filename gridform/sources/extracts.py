@@ -15,46 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.columns import require_columns
 from ..plans.model import RAW_COLUMNS
-
-
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    columns: Iterable[str] | None = None,
-    sep: str = "|",
-    encoding: str = "UTF-8",
-    table: str = "extract",
-    null_values: Iterable[str] = (),
-) -> DataFrame:
-    """Read a delimited text file with a header row, every column as text.
-
-    Columns are matched by header name, not position. All files under `path`
-    must share one header: a file with another one stops the read, so no value
-    lands in the wrong column. Doubled quotes inside
-    quoted fields are unescaped. Empty fields, quoted or not, become NULL,
-    and so does any field exactly equal to one of `null_values` (such as
-    `NA`); by default only empty fields do, so codes are never lost.
-    If `columns` is given, the header must name all of them (checked before
-    rows are read) and the result has exactly those columns in that order.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    missing = ["", *null_values]
-    df = df.select(*[F.when(~F.col(c).isin(missing), F.col(c)).alias(c) for c in df.columns])
-    if columns is not None:
-        columns = list(columns)
-        require_columns(df, columns, table)
-        df = df.select(*columns)
-    return df
+from .delimited import read_delimited
 
 
 def spread(df: DataFrame, spark: SparkSession) -> DataFrame:

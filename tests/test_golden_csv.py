@@ -176,16 +176,16 @@ def test_delimited_reader_tokens_and_columns(spark, scratch_dir):
         # Invented rows: a quoted pipe, a doubled quote, an empty field and a missing-value token.
         f.write('DESCRIPTION|XRHSH\n"a|b"|011\n"say ""hi"""|*\n|NA\n')
     rows = read_delimited(spark, path, ["XRHSH", "DESCRIPTION"], null_values=["NA"]).collect()
-    assert [tuple(r) for r in rows] == [("011", "a|b"), ("*", 'say "hi"'), (None, None)]
+    assert {tuple(r) for r in rows} == {("011", "a|b"), ("*", 'say "hi"'), (None, None)} and len(rows) == 3
     kept = read_delimited(spark, path, ["XRHSH"]).collect()
-    assert [r[0] for r in kept] == ["011", "*", "NA"]
+    assert sorted(r[0] for r in kept) == ["*", "011", "NA"]
     with pytest.raises(MissingColumnsError):
         read_delimited(spark, path, ["PARNO"])
 
 
-def test_files_with_different_headers_are_refused(spark, scratch_dir):
-    for name, text in (("a", "XRHSH|DESCRIPTION\n010|home\n011|shop\n"), ("b", "DESCRIPTION|XRHSH\nfarm|020\n")):
+def test_each_file_is_read_by_its_own_header(spark, scratch_dir):
+    for name, text in (("a", "XRHSH|DESCRIPTION\n010|home\n011|shop\n"), ("b", "DESCRIPTION|XRHSH\nfarm|020\nfarm|020|\n")):
         with open(os.path.join(scratch_dir, f"{name}.csv"), "w") as f:
             f.write(text)
-    with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, scratch_dir, ["XRHSH", "DESCRIPTION"]).collect()
+    rows = read_delimited(spark, scratch_dir, ["XRHSH", "DESCRIPTION"]).collect()
+    assert sorted(map(tuple, rows)) == [("010", "home"), ("011", "shop"), ("020", "farm")]
