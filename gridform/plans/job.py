@@ -137,6 +137,13 @@ def normalize(
 SORTED_OUTPUTS = {"factored_locations": "account_id", "tests": "account_id"}
 
 
+def raw_row_counts(raw: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each raw extract, 0 for those that are missing; Parquet tables tell them from their footers."""
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in raw.items()]
+    found = {r["name"]: r["rows"] for r in union_all(counts).collect()} if counts else {}
+    return {table: found.get(table, 0) for table in model.RAW_TABLES}
+
+
 def normalize_and_publish(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],
@@ -147,11 +154,13 @@ def normalize_and_publish(
     inputs: Sequence[str] = (),
     fail_on_rejects: bool = False,
     quarantined: Mapping[str, DataFrame] | None = None,
+    arrived: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Run the whole job and publish the fifteen tables together.
 
     The rejects are written alongside as a sixteenth table, `rejects`, of
-    the same run, and so is what was `quarantined` before, by table name. With `fail_on_rejects`, any unreadable date stops the job
+    the same run, and so is what was `quarantined` before, by table name. `arrived` are the raw tables that
+    are new in this run, for its history; by default all of `raw`. With `fail_on_rejects`, any unreadable date stops the job
     before anything is written (`UnreadableDatesError`). Returns the
     manifest of the fifteen outputs: `table_name, rows`.
     """
@@ -166,32 +175,24 @@ def normalize_and_publish(
     outputs |= quarantined or {}
     try:
         manifest = publish_tables(
-            spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written, inputs=inputs
+            spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, on_table_written=on_table_written, inputs=inputs,
+            arrived=raw_row_counts(raw if arrived is None else arrived),
         )
     finally:
         job.release()
     return manifest.where(F.col("table_name").isin(list(model.OUTPUT_TABLES)))
 
 
-def read_deliveries(spark: SparkSession, folders: Sequence[str]) -> dict[str, DataFrame]:
-    """The raw tables of several delivery folders, each table the union of its deliveries.
-
-    A delivery may lack some tables (a later delivery often brings only
-    new facts); every table must be found in at least one folder.
-    """
-    raw = {}
+def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw tables that a delivery folder holds; a later delivery often brings only new facts."""
+    found = {}
     for table, columns in model.RAW_COLUMNS.items():
-        parts = []
-        for folder in folders:
-            try:
-                parts.append(read_text_table(spark, f"{folder.rstrip('/')}/{table}.parquet", columns, table))
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-        if not parts:
-            raise ValueError(f"no delivery holds {table}")
-        raw[table] = union_all(parts)
-    return raw
+        try:
+            found[table] = read_text_table(spark, f"{folder.rstrip('/')}/{table}.parquet", columns, table)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+    return found
 
 
 def output_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -218,5 +219,11 @@ def publish_delivery(
     if is_published(spark, out_dir, delivery_dir):
         return output_counts(spark, out_dir)
     folders = [*published_inputs(spark, out_dir), delivery_dir]
-    raw = read_deliveries(spark, folders)
-    return normalize_and_publish(spark, raw, out_dir, missing_date, request_patches, inputs=folders)
+    deliveries = [read_delivery(spark, folder) for folder in folders]
+    raw = {}
+    for table in model.RAW_TABLES:
+        parts = [d[table] for d in deliveries if table in d]
+        if not parts:
+            raise ValueError(f"no delivery holds {table}")
+        raw[table] = union_all(parts)
+    return normalize_and_publish(spark, raw, out_dir, missing_date, request_patches, inputs=folders, arrived=deliveries[-1])

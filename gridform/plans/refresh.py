@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast
 from ..operators.quality import union_all
-from ..sources.extracts import read_text_table
 from ..sources.tables import is_published, published_inputs, publish_tables, read_published
 from . import model
 from .dimensions import build_dimensions
 from .ingest import all_rejects, ingest_all
-from .job import SORTED_OUTPUTS, conform_all, fact_tables, output_counts, publish_delivery
+from .job import SORTED_OUTPUTS, conform_all, fact_tables, output_counts, publish_delivery, raw_row_counts, read_delivery
 
 CODE_TABLES = ("power_codes", "rate_codes", "supplier_codes", "use_codes")
 
@@ -100,17 +99,6 @@ def _empty_raw(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in model.RAW_COLUMNS[table]))
 
 
-def _read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    found = {}
-    for table, columns in model.RAW_COLUMNS.items():
-        try:
-            found[table] = read_text_table(spark, f"{folder.rstrip('/')}/{table}.parquet", columns, table)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    return found
-
-
 def refresh_with_delivery(
     spark: SparkSession,
     out_dir: str,
@@ -128,11 +116,11 @@ def refresh_with_delivery(
     if is_published(spark, out_dir, delivery_dir):
         return output_counts(spark, out_dir)
     folders = published_inputs(spark, out_dir)
-    arrived = _read_delivery(spark, delivery_dir)
+    arrived = read_delivery(spark, delivery_dir)
     if not folders or any(t in arrived for t in CODE_TABLES):
         return publish_delivery(spark, out_dir, delivery_dir, missing_date, request_patches)
     published = read_published(spark, out_dir)
-    earlier = [_read_delivery(spark, f) for f in folders]
+    earlier = [read_delivery(spark, f) for f in folders]
     new_raw = {t: arrived.get(t, _empty_raw(spark, t)) for t in model.RAW_TABLES}
     for t in CODE_TABLES:
         parts = [d[t] for d in earlier if t in d]
@@ -161,7 +149,7 @@ def refresh_with_delivery(
     outputs["rejects"] = union_all([published["rejects"], all_rejects(ingested)])
     try:
         manifest = publish_tables(
-            spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, inputs=[*folders, delivery_dir]
+            spark, outputs, out_dir, sort_by=SORTED_OUTPUTS, inputs=[*folders, delivery_dir], arrived=raw_row_counts(arrived)
         )
     finally:
         for df in cached:

@@ -3,7 +3,8 @@
 Layout under an output folder:
 
     runs/<run_id>/<table>/        one Parquet dataset per table
-    manifests/<run_id>/           a small table: run_id, sequence, table_name, rows, path, inputs
+    manifests/<run_id>/           a small table: run_id, sequence, role, table_name, rows, path, inputs
+    withdrawals/<run_id>/         marks a published run that nobody needs any more
 
 A run writes every table into its own fresh `runs/<run_id>` folder and only
 then writes its manifest. Spark's commit protocol makes each dataset appear
@@ -15,23 +16,28 @@ whole or not at all, and readers only follow committed manifests, so:
   never named by a manifest);
 - readers always get all tables of one run, never a mix.
 
-Nothing is deleted or overwritten. Folders of stopped runs can be listed
-with `unpublished_runs` and removed by whoever owns the storage.
+A manifest also counts the raw rows that arrived for its run (role `input`), so the
+manifests are the history of all published runs: `run_history`.
+
+Nothing is deleted or overwritten. Folders that no manifest needs, of stopped or
+withdrawn runs, are listed by `stale_run_folders` and removed by whoever owns the storage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = (
-    "run_id string, sequence bigint, table_name string, rows bigint, path string, inputs array<string>"
+    "run_id string, sequence bigint, table_name string, rows bigint, path string, inputs array<string>, role string"
 )
+INPUT, OUTPUT = "input", "output"
 
 
 def new_run_id() -> str:
@@ -48,6 +54,7 @@ def publish_tables(
     run_id: str | None = None,
     inputs: Sequence[str] = (),
     concurrent_jobs: int = 4,
+    arrived: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Write `tables` as one run and publish them together; return the manifest.
 
@@ -55,9 +62,10 @@ def publish_tables(
     table is written, `on_table_written(name, rows)` is called, which lets
     callers report progress. Tables are written by up to `concurrent_jobs`
     concurrent Spark jobs; the manifest is written only after all of them
-    succeeded, so a failure anywhere publishes nothing. `inputs` names the input folders the run was
-    built from; it is kept in the manifest. The manifest has one row per
-    table: `table_name, rows`.
+    succeeded, so a failure anywhere publishes nothing. `inputs` names the
+    input folders the run was built from, and `arrived` counts the raw rows
+    that came in for it, by extract; both are kept in the manifest. Returns
+    one row per table: `table_name, rows`.
     """
     out_dir = out_dir.rstrip("/")
     run_id = run_id or new_run_id()
@@ -84,26 +92,65 @@ def publish_tables(
                 f.cancel()
             raise
     sequence = time.time_ns()
-    manifest = spark.createDataFrame(
-        [(run_id, sequence, n, r, p, list(inputs)) for n, r, p in written], MANIFEST_SCHEMA
-    )
+    entries = [(run_id, sequence, n, r, p, list(inputs), OUTPUT) for n, r, p in written]
+    entries += [(run_id, sequence, n, r, None, list(inputs), INPUT) for n, r in (arrived or {}).items()]
+    manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/manifests/{run_id}")
-    return spark.read.parquet(f"{out_dir}/manifests/{run_id}").select("table_name", "rows")
+    return spark.read.parquet(f"{out_dir}/manifests/{run_id}").where(F.col("role") == OUTPUT).select("table_name", "rows")
 
 
-def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The manifest of the latest completed run, or None if nothing is published."""
-    out_dir = out_dir.rstrip("/")
+def _entries(spark: SparkSession, out_dir: str, kind: str, schema: str) -> DataFrame:
+    """All small tables under `<out_dir>/<kind>`, empty if there are none."""
     try:
-        all_runs = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out_dir}/manifests/*")
-        latest = all_runs.agg(F.max(F.struct("sequence", "run_id")).alias("m")).collect()[0]["m"]
+        return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/{kind}/*")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return spark.createDataFrame([], schema)
         raise
+
+
+def all_manifests(spark: SparkSession, out_dir: str, withdrawn: bool = False) -> DataFrame:
+    """The manifests of all published runs; those of withdrawn runs only if asked for."""
+    manifests = _entries(spark, out_dir, "manifests", MANIFEST_SCHEMA).withColumn("role", F.coalesce("role", F.lit(OUTPUT)))
+    if withdrawn:
+        return manifests
+    return manifests.join(_entries(spark, out_dir, "withdrawals", "run_id string"), "run_id", "left_anti").select(manifests.columns)
+
+
+def withdraw_run(spark: SparkSession, out_dir: str, run_id: str) -> None:
+    """Mark a published run as no longer needed: readers and refreshes pass over its manifest.
+
+    Nothing is deleted. The run stays in the history, and its folder shows up among the
+    stale ones.
+    """
+    entry = spark.createDataFrame([(run_id,)], "run_id string")
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/withdrawals/{run_id}")
+
+
+def current_manifest(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The manifest of the latest completed run, or None if nothing is published."""
+    all_runs = all_manifests(spark, out_dir)
+    latest = all_runs.agg(F.max(F.struct("sequence", "run_id")).alias("m")).collect()[0]["m"]
     if latest is None:
         return None
-    return all_runs.where(F.col("run_id") == F.lit(latest["run_id"]))
+    return all_runs.where((F.col("run_id") == F.lit(latest["run_id"])) & (F.col("role") == OUTPUT))
+
+
+def run_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every published run with its time and row counts: `run, published_at, role, table_name, rows`.
+
+    Runs are numbered from 1 in the order they were published. Rows with the role `input`
+    count the raw rows that newly arrived for the run, those with the role `output` the
+    rows of each table it published. The entries are the runs' manifests, so a run has
+    them exactly if it was published, and later runs cannot change them.
+    """
+    manifests = all_manifests(spark, out_dir, withdrawn=True)
+    numbered = manifests.select("run_id", "sequence").distinct().select(
+        "run_id", F.row_number().over(Window.orderBy("sequence", "run_id")).cast("bigint").alias("run")
+    )
+    return manifests.join(numbered, "run_id").select(
+        "run", F.timestamp_micros(F.expr("sequence div 1000")).alias("published_at"), "role", "table_name", "rows"
+    )
 
 
 def published_inputs(spark: SparkSession, out_dir: str) -> list[str]:
@@ -128,24 +175,40 @@ def read_published(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {r["table_name"]: spark.read.parquet(r["path"]) for r in manifest.collect()}
 
 
-def unpublished_runs(spark: SparkSession, out_dir: str) -> list[str]:
-    """Run folders that the current manifest does not name (stopped or superseded runs)."""
-    out_dir = out_dir.rstrip("/")
-    try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(f"{out_dir}/runs")
-            .select(F.regexp_extract("path", r"/runs/([^/]+)/", 1).alias("run_id"))
-            .distinct()
-        )
-        folders = sorted(r["run_id"] for r in files.collect())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    manifest = current_manifest(spark, out_dir)
-    current = set()
-    if manifest is not None:
-        current = {r["run_id"] for r in manifest.select("run_id").distinct().collect()}
-    return [f for f in folders if f and f not in current]
+def _file_system(spark: SparkSession, folder: str):
+    """Spark's own file system for a folder, showing all files, and the folder's path in it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(files):
+        files = files.getRawFileSystem()
+    return files, path
+
+
+def stale_run_folders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Run folders that no manifest names: `run, folder, bytes, last_modified`.
+
+    They belong to runs that stopped before publishing or were withdrawn. Runs are
+    numbered from 1 in the order they started, published or not. `bytes` is the size of
+    all files in the folder, also hidden and temporary ones, and `last_modified` the
+    latest change of any of them: a folder that changed lately may belong to a run still
+    at work. Listing deletes nothing, and deleting what is listed leaves every table of
+    the remaining manifests as it is.
+    """
+    named = {r["path"] for r in all_manifests(spark, out_dir).select("path").where("path IS NOT NULL").collect()}
+    known = {r["run_id"] for r in all_manifests(spark, out_dir, withdrawn=True).select("run_id").distinct().collect()}
+    needed = {path.rsplit("/runs/", 1)[1].split("/")[0] for path in named}
+    files, runs = _file_system(spark, f"{out_dir.rstrip('/')}/runs")
+    folders = {s.getPath().getName(): s for s in files.listStatus(runs) if s.isDirectory()} if files.exists(runs) else {}
+    numbers = {run_id: i for i, run_id in enumerate(sorted(known | set(folders)), 1)}
+    rows = []
+    for run_id in sorted(set(folders) - needed):
+        size, changed = 0, folders[run_id].getModificationTime()
+        inside = files.listFiles(folders[run_id].getPath(), True)
+        while inside.hasNext():
+            status = inside.next()
+            size += status.getLen()
+            changed = max(changed, status.getModificationTime())
+        when = dt.datetime.fromtimestamp(changed / 1000, dt.timezone.utc)
+        rows.append((numbers[run_id], folders[run_id].getPath().toString(), size, when))
+    return spark.createDataFrame(rows, "run bigint, folder string, bytes bigint, last_modified timestamp")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridform.plans.job import normalize_and_publish, publish_delivery
 from gridform.plans.model import OUTPUT_TABLES
 from gridform.sources.extracts import read_extracts
-from gridform.sources.tables import current_manifest, read_published, unpublished_runs
+from gridform.sources.tables import current_manifest, read_published, run_history, stale_run_folders, withdraw_run
 
 from .conftest import data_dir
 
@@ -34,7 +34,7 @@ def test_stopped_run_is_invisible_and_restart_matches(spark, scratch_dir):
     with pytest.raises(Stop):
         normalize_and_publish(spark, read_extracts(spark, src), out, on_table_written=stop_after_five)
     assert table_rows(read_published(spark, out)) == before
-    assert len(unpublished_runs(spark, out)) == 1
+    assert [r["run"] for r in stale_run_folders(spark, out).collect()] == [2]
 
     again = normalize_and_publish(spark, read_extracts(spark, src), out)
     assert {r["table_name"]: r["rows"] for r in again.collect()} == first_rows
@@ -104,3 +104,51 @@ def test_incremental_refresh_equals_rebuild(spark, scratch_dir, folder):
     rebuilt = table_rows(read_published(spark, clean))
     for name in OUTPUT_TABLES:
         assert merged[name] == rebuilt[name], name
+
+
+def test_history_and_stale_folders(spark, scratch_dir):
+    import os
+
+    from gridform.plans.refresh import refresh_with_delivery
+
+    raw = read_extracts(spark, data_dir("sf0.001"))
+    first, second = f"{scratch_dir}/a", f"{scratch_dir}/b"
+    for table, df in raw.items():
+        df.where("delivery = 'TRAIN'" if "delivery" in df.columns else "true").write.parquet(f"{first}/{table}.parquet")
+        if "delivery" in df.columns:
+            df.where("delivery = 'TEST'").write.parquet(f"{second}/{table}.parquet")
+    out = f"{scratch_dir}/published"
+    assert run_history(spark, out).collect() == [] == stale_run_folders(spark, out).collect()
+    counts = [{r["table_name"]: r["rows"] for r in publish_delivery(spark, out, first).collect()}]
+    early = set(map(tuple, run_history(spark, out).collect()))
+
+    def stop(name, rows):
+        raise Stop(name)
+
+    with pytest.raises(Stop):
+        normalize_and_publish(spark, raw, out, on_table_written=stop)
+    counts.append({r["table_name"]: r["rows"] for r in refresh_with_delivery(spark, out, second).collect()})
+
+    history = run_history(spark, out).where("table_name NOT IN ('rejects')").collect()
+    assert early < set(map(tuple, run_history(spark, out).collect()))
+    assert [sum(r["run"] == run for r in history) for run in (1, 2, 3)] == [25, 25, 0]
+    for run in (1, 2):
+        assert {r["table_name"]: r["rows"] for r in history if r["run"] == run and r["role"] == "output"} == counts[run - 1]
+    for table, df in raw.items():
+        assert sum(r["rows"] for r in history if r["role"] == "input" and r["table_name"] == table) == df.count()
+    assert len({r["published_at"] for r in history}) == 2
+    assert max(r["published_at"] for r in history if r["run"] == 1) < min(r["published_at"] for r in history if r["run"] == 2)
+
+    assert [r["run"] for r in stale_run_folders(spark, out).collect()] == [2]
+    oldest = min(os.listdir(f"{out}/manifests"))
+    withdraw_run(spark, out, oldest)
+    stale = stale_run_folders(spark, out).orderBy("run").collect()
+    assert [r["run"] for r in stale] == [1, 2]
+    for r in stale:
+        folder = r["folder"].removeprefix("file:")
+        files = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names]
+        assert r["bytes"] == sum(map(os.path.getsize, files)) > 0
+    # No published table reads a file from a folder listed as stale.
+    read = [f for df in read_published(spark, out).values() for f in df.inputFiles()]
+    assert read and not any(os.path.basename(r["folder"]) in f for r in stale for f in read)
+    assert len(run_history(spark, out).select("run").distinct().collect()) == 2
