@@ -1,15 +1,20 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` keeps all distinct values of a group in the memory of one task. Here
-the rows of all groups are numbered in one global sort, which deals a large group out over
-many tasks; the rows at the wanted places are then picked by their number.
+Spark's `percentile` keeps all distinct values of a group in the memory of one task. Two
+ways avoid that:
+
+- `group_quantiles` numbers the rows of all groups in one global sort, which deals a large
+  group out over many tasks, and picks the rows at the wanted places by their number;
+- `counted_quantiles` takes the counts of the distinct values and adds them up in order.
+  It is faster where values repeat, as meter readings in whole units do: a group then
+  costs one task no more than a sort of its distinct values, which can spill to disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .keys import dense_ids
@@ -49,3 +54,25 @@ def group_quantiles(
     picked = wanted.join(values, "place")
     each = [F.sum(F.when(F.col("name") == name, F.col("__value") * F.col("weight"))).alias(name) for name in shares]
     return picked.groupBy(*group, "members").agg(*each)
+
+
+def counted_quantiles(
+    counts: DataFrame, group: Sequence[str], value: str, times: str, shares: Mapping[str, float], totals: Sequence[str] = ()
+) -> DataFrame:
+    """The quantiles of `group_quantiles` from one row per group and value, which occurs `times` times.
+
+    The columns `totals` are added up for each group along the way. Values must not be NULL.
+    """
+    same = Window.partitionBy(*group)
+    placed = counts.withColumn("members", F.sum(times).over(same)).withColumn("__upto", F.sum(times).over(same.orderBy(value)))
+    each = []
+    for name, share in shares.items():
+        exact = F.lit(float(share)) * (F.col("members") - 1)
+        low = F.floor(exact)
+
+        def holds(place):
+            return ((place < F.col("__upto")) & (place >= F.col("__upto") - F.col(times))).cast("double")
+
+        weight = holds(low) * (1 - (exact - low)) + holds(low + 1) * (exact - low)
+        each.append(F.sum(F.when(weight > 0, F.col(value) * weight)).alias(name))
+    return placed.groupBy(*group).agg(F.max("members").alias("members"), *each, *[F.try_sum(c).alias(c) for c in totals])

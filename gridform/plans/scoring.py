@@ -2,12 +2,12 @@
 
 Customers who steal tend to show falling or erratic readings before a
 theft is detected. Features are computed per customer (account number and
-successor) with algebraic aggregates only: counts, sums, sums of squares,
-a regression slope and approximate quantiles, all combined map-side, so a
-customer holding a large share of the readings never lands whole in one
-task. A logistic regression (Spark MLlib) is fitted on the TRAIN customers,
-labelled positive when a confirmed theft case exists for them, and scores
-the TEST customers. Scores are rounded to six decimals so that the tiny
+successor) with algebraic aggregates (counts, sums, sums of squares, a
+regression slope) and quantiles from counts of equal readings, all combined
+map-side, so a customer holding a large share of the readings never lands
+whole in one task. A logistic regression (Spark MLlib) is fitted on the TRAIN
+customers that are not to be scored, labelled positive when a confirmed theft
+case exists for them, and scores the customers on the scoring list. Scores are rounded to six decimals so that the tiny
 floating-point differences of partition-dependent summation order cannot
 change them.
 """
@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import blank_to_null, integer_value
-from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast
+from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast, null_safe_condition
+from ..operators.quantiles import counted_quantiles
 
 CUSTOMER = ("ACCT_NBR", "successor")
 
@@ -61,24 +62,38 @@ def reading_features(readings: DataFrame) -> DataFrame:
     midpoint = valid.agg(F.percentile("day", 0.5).alias("m")).collect()[0]["m"]
     late = F.col("day") >= F.lit(midpoint if midpoint is not None else 0.0)
 
-    def total(value):
-        return F.try_sum(value).cast("double")
-
-    n, days, energy = F.count(F.lit(1)), total(F.col("day").cast("bigint")), total(F.col("exact"))
-    day_squares = total(F.col("day").cast("bigint") * F.col("day")) - days * days / n
-    energy_squares = total(F.col("exact") * F.col("exact")) - energy * energy / n
-    products = total(F.col("exact") * F.col("day").cast("decimal(9, 0)")) - days * energy / n
-    agg = valid.groupBy(*CUSTOMER).agg(
+    day = F.col("day").cast("bigint")
+    sums = {
+        "days": day,
+        "day_squares": day * day,
+        "energies": F.col("exact"),
+        "energy_squares": F.col("exact") * F.col("exact"),
+        "products": F.col("exact") * F.col("day").cast("decimal(9, 0)"),
+        "late_energy": F.when(late, F.col("exact")),
+        "early_energy": F.when(~late, F.col("exact")),
+        "late": late.cast("bigint"),
+    }
+    # Equal readings of a customer are added up first, so that one pass serves sums and quantiles.
+    counts = valid.groupBy(*CUSTOMER, "energy").agg(F.count("*").alias("times"), *[F.try_sum(c).alias(name) for name, c in sums.items()])
+    counts = counts.withColumn("below", F.when(F.col("energy") <= 0, F.col("times")).otherwise(0))
+    found = counted_quantiles(counts, CUSTOMER, "energy", "times", {"low": 0.0, "q10": 0.1, "q90": 0.9}, [*sums, "below"])
+
+    n, days, energy = F.col("members"), F.col("days").cast("double"), F.col("energies").cast("double")
+    day_squares = F.col("day_squares").cast("double") - days * days / n
+    energy_squares = F.col("energy_squares").cast("double") - energy * energy / n
+    products = F.col("products").cast("double") - days * energy / n
+    agg = found.select(
+        *CUSTOMER,
         n.alias("n"),
         (energy / n).alias("mean"),
         F.when(n > 1, F.sqrt(F.greatest(energy_squares, F.lit(0.0)) / (n - 1))).alias("sd"),
         F.when(day_squares > 0.4, 365.25 * products / day_squares).alias("slope"),
-        F.try_divide(total(F.when(late, F.col("exact"))), F.count(F.when(late, 1))).alias("late_mean"),
-        F.try_divide(total(F.when(~late, F.col("exact"))), F.count(F.when(~late, 1))).alias("early_mean"),
-        F.percentile("energy", 0.1).alias("q10"),
-        F.percentile("energy", 0.9).alias("q90"),
-        F.min("energy").alias("low"),
-        F.avg((F.col("energy") <= 0).cast("double")).alias("nonpositive"),
+        F.try_divide(F.col("late_energy").cast("double"), "late").alias("late_mean"),
+        F.try_divide(F.col("early_energy").cast("double"), n - F.col("late")).alias("early_mean"),
+        "q10",
+        "q90",
+        "low",
+        (F.col("below") / n).alias("nonpositive"),
     )
     safe_mean = F.when(F.abs(F.col("mean")) > 1e-9, F.col("mean"))
     return agg.select(
@@ -191,14 +206,16 @@ def theft_risk_scores(
     scored_customers: DataFrame,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Scores of `scored_customers` (account_id, ACCT_NBR, successor), learned from TRAIN customers."""
+    """Scores of `scored_customers` (account_id, ACCT_NBR, successor).
+
+    The model learns from the TRAIN customers that are not among them, so no theft of a
+    scored customer can reach its score.
+    """
     features = customer_features(conformed).persist()
-    train = labelled(features.where(~F.col("test")), theft_labels(thefts_raw))
-    model = fit(train)
     targets = scored_customers.select("account_id", *CUSTOMER).distinct()
-    cond = targets["ACCT_NBR"].eqNullSafe(features["ACCT_NBR"]) & targets["successor"].eqNullSafe(
-        features["successor"]
-    )
+    cond = null_safe_condition(targets, features, [(c, c) for c in CUSTOMER])
+    others = features.where(~F.col("test")).join(targets, cond, "left_anti")
+    model = fit(labelled(others, theft_labels(thefts_raw)))
     rows = targets.join(features.drop("test"), cond, "left").drop(features["ACCT_NBR"]).drop(features["successor"])
     rows = rows.select(
         "account_id",
@@ -216,7 +233,7 @@ def holdout_auc(conformed: Mapping[str, DataFrame], thefts_raw: DataFrame, accou
 
     The model is fitted without those customers and then scores them.
     """
-    features = customer_features(conformed).where(~F.col("test"))
+    features = customer_features(conformed).where(~F.col("test")).persist()
     data = labelled(features, theft_labels(thefts_raw))
     ids = maybe_broadcast(
         accounts.select(F.col("ACCT_NBR").alias("__acct"), "account_id"), accounts.count(), DEFAULT_BROADCAST_MAX_ROWS
@@ -228,4 +245,6 @@ def holdout_auc(conformed: Mapping[str, DataFrame], thefts_raw: DataFrame, accou
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
     )
-    return float(evaluator.evaluate(scored))
+    area = float(evaluator.evaluate(scored))
+    features.unpersist()
+    return area

@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridform import jobs
-from gridform.operators.quantiles import group_quantiles
+from gridform.operators.quantiles import counted_quantiles, group_quantiles
 from gridform.plans import energy as E
 from gridform.plans import sql_equivalents as S
 
@@ -94,9 +95,10 @@ def test_quantiles_of_a_hot_group_and_ties(spark):
     # Made-up values: one group holds most rows, most of them equal.
     values = [("hot", 0.0)] * 300 + [("hot", float(i)) for i in range(101)] + [(None, 2.0), (None, 5.0), ("none", None)]
     df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(values)], "g string, v double, id long").repartition(7)
-    found = {r["g"]: tuple(r)[1:] for r in group_quantiles(df, ["g"], "v", {"mid": 0.5, "high": 0.9}, ties=["id"]).collect()}
-    exact = df.where("v IS NOT NULL").groupBy("g").agg({"*": "count"}).count()
-    assert exact == 2
+    shares = {"mid": 0.5, "high": 0.9}
+    counts = df.where("v IS NOT NULL").groupBy("g", "v").agg(F.count("*").alias("n"))
+    found = {r["g"]: tuple(r)[1:] for r in group_quantiles(df, ["g"], "v", shares, ties=["id"]).collect()}
+    assert found == {r["g"]: pytest.approx(tuple(r)[1:]) for r in counted_quantiles(counts, ["g"], "v", "n", shares).collect()}
     assert found == {"hot": (401, 0.0, pytest.approx(60.0)), None: (2, 3.5, pytest.approx(4.7))}
     percentiles = df.where("g = 'hot'").selectExpr("percentile(v, 0.5)", "percentile(v, 0.9)").first()
     assert found["hot"][1:] == tuple(pytest.approx(p) for p in percentiles)

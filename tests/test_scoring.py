@@ -33,3 +33,21 @@ def test_order_of_readings_changes_no_score(spark, scratch_dir):
         df.write.parquet(f"{scratch_dir}/{table}.parquet")
     given, mixed = (sorted(map(tuple, jobs.theft_scores(spark, d).collect()), key=str) for d in (src, scratch_dir))
     assert given == mixed
+
+
+def test_thefts_of_scored_customers_change_no_score(spark, scratch_dir):
+    src = data_dir("sf0.01")
+    tables = {t: spark.read.parquet(f"{src}/{t}.parquet") for t in RAW_COLUMNS}
+    # Made up: TRAIN customers put on the scoring list, and a theft for every customer on it.
+    listed = tables["account_records"].where("delivery = 'TRAIN'").select("ACCT_NBR", "SUCCESSOR").limit(40).withColumn("PREDICTION", F.lit(None).cast("string"))
+    listed = tables["scoring_list"].unionByName(listed)
+    thefts = listed.select(*[F.col(c) if c in ("ACCT_NBR", "SUCCESSOR") else F.lit(None).cast("string").alias(c) for c in tables["theft_cases"].columns])
+    for folder in ("a", "b"):
+        for table, df in tables.items():
+            df = listed if table == "scoring_list" else df
+            if table == "theft_cases":
+                without = tables["theft_cases"].join(listed, ["ACCT_NBR", "SUCCESSOR"], "left_anti").select(df.columns)
+                df = without if folder == "a" else without.unionByName(thefts)
+            df.write.parquet(f"{scratch_dir}/{folder}/{table}.parquet")
+    without, with_thefts = (sorted(map(tuple, jobs.theft_scores(spark, f"{scratch_dir}/{f}").collect()), key=str) for f in ("a", "b"))
+    assert without == with_thefts
