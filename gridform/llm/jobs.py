@@ -108,7 +108,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def license_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs about a licence, with its family."""
     documents = _table(spark, folder, "documents")
-    return scan_licenses(documents, *train_license_model(documents))
+    return scan_licenses(documents, train_license_model(documents))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,20 @@
 """Licence notices in documents, paragraph by paragraph.
 
-A sparse logistic regression over word n-grams tells the licence family of a
-paragraph. It is trained on well-known notices, each with some of its words left
-out, and on ordinary paragraphs. A prediction counts only if its probability is at
-least what such incomplete notices reach, and if the paragraph holds most of a
-notice of that family. Other paragraphs that speak of a licence are `unknown`.
+A sparse logistic regression over single words and word pairs tells the licence family of
+a paragraph. It is trained on well-known notices, whole and with some of their words left
+out, and on ordinary paragraphs. A prediction counts if
 
-A paragraph is a line, or several if a notice was wrapped: short lines that go on
-without the end of a sentence are joined where only together they hold a notice.
+- its probability is at least what notices reach whose gaps the model never saw, and
+- the paragraph holds most of a notice of that family, and no more of any other family's.
+
+Other paragraphs that speak of a licence are `unknown`: a notice of a family that is not
+known here is never taken for a similar one.
+
+A paragraph is a line, or several if a notice was wrapped: lines that go on without the
+end of a sentence are joined where together they hold a longer notice than alone.
+
+Few lines have anything to do with licences. They are found by rare words and word pairs,
+chosen so that every text with most of a notice has at least one of them.
 
 Everything runs as DataFrame expressions and Spark's own classifier.
 """
@@ -15,70 +22,59 @@ Everything runs as DataFrame expressions and Spark's own classifier.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Typical notices of each family.
-NOTICES = {
-    "mit": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Publié sous licence MIT.",
-        "Veröffentlicht unter der MIT-Lizenz.",
-        "Publicado bajo la licencia MIT.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Publié sous licence Apache 2.0.",
-        "Veröffentlicht unter der Apache-Lizenz 2.0.",
-        "Publicado bajo la licencia Apache 2.0.",
-        "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "License: GPL-3.0",
-        "Available under GPL-3.0.",
-        "Publié sous licence GNU GPL 3.",
-        "Veröffentlicht unter der GNU GPL 3.",
-        "Publicado bajo la licencia GNU GPL 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ),
-    "bsd": (
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    ),
-    "cc-by": (
-        "Licensed under CC BY 4.0.",
-        "Available under CC BY 4.0.",
-        "License: CC BY 4.0",
-        "Publié sous licence CC BY 4.0.",
-        "Lizenziert unter CC BY 4.0.",
-        "Publicado bajo licencia CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0.",
-        "Available under CC BY-NC 4.0.",
-        "License: CC BY-NC 4.0",
-        "Publié sous licence CC BY-NC 4.0.",
-        "Lizenziert unter CC BY-NC 4.0.",
-        "Publicado bajo licencia CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "cc-by-sa": (
-        "Licensed under CC BY-SA 4.0.",
-        "Available under CC BY-SA 4.0.",
-        "License: CC BY-SA 4.0",
-        "Publié sous licence CC BY-SA 4.0.",
-        "Lizenziert unter CC BY-SA 4.0.",
-        "Publicado bajo licencia CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+from .storage import stored
+
+# How short notices name a licence.
+PHRASES = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "Available under {}.",
+    "This work is licensed under {}.",
+    "License: {}",
+    "Publié sous licence {}.",
+    "Lizenziert unter {}.",
+    "Veröffentlicht unter der {}.",
+    "Publicado bajo la licencia {}.",
+)
+# The names of each family.
+NAMES = {
+    "mit": ("the MIT License", "MIT-Lizenz"),
+    "apache": ("the Apache License, Version 2.0", "Apache 2.0", "Apache-Lizenz 2.0"),
+    "gpl": ("the GNU General Public License, version 3", "GPL-3.0", "GNU GPL 3"),
+    "lgpl": ("the GNU Lesser General Public License, version 3", "LGPL-3.0", "GNU LGPL 3"),
+    "agpl": ("the GNU Affero General Public License, version 3", "AGPL-3.0", "GNU AGPL 3"),
+    "mpl": ("the Mozilla Public License, version 2.0", "MPL-2.0"),
+    "bsd": ("the BSD 3-Clause License", "BSD-Lizenz"),
+    "cc0": ("CC0 1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"),
+    "cc-by": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "cc-by-sa": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "cc-by-nd": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "cc-by-nc": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "cc-by-nc-sa": ("CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    "cc-by-nc-nd": ("CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+}
+# Notices with a wording of their own.
+SENTENCES = {
+    "mit": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "apache": ("You may not use this file except in compliance with the License. You may obtain a copy of the License at",),
+    "gpl": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",),
+    "lgpl": ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",),
+    "agpl": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",),
+    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "cc0": (
+        "The person who associated a work with this deed has dedicated the work to the public domain by waiving all rights",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     ),
     "proprietary": (
         "All rights reserved.",
@@ -101,16 +97,24 @@ OTHER_SENTENCES = (
     "Todos los derechos humanos son universales.",
 )
 UNKNOWN = "unknown"
+FAMILIES = [*dict.fromkeys([*NAMES, *SENTENCES]), UNKNOWN]
 # A paragraph with one of these is about a licence, even if it is like no notice.
 CUES = r"(?iu)licen[cs](?:e|ia)|lizenz|permi(?:ssion|tted)|reserved|redistribut|copyright|droits réservés|rechte vorbehalten|derechos reservados"
-# Characters up to which a line may have been wrapped.
-WRAPPED = 120
+# Of every so many words, training notices leave one out.
 DROPPED = 6
+# At most so many lines of a corpus serve as ordinary paragraphs, and to tell rare words from common ones.
 ORDINARY_PARAGRAPHS = 1000
 CONFIRMED = 0.6
 PASSING = 0.02
 
 
+def notices() -> list[tuple[str, str]]:
+    """(family, text) of every notice."""
+    short = [(family, phrase.format(name)) for family, names in NAMES.items() for name in names for phrase in PHRASES]
+    named = [(family, name) for family, names in NAMES.items() for name in names]
+    return short + named + [(family, text) for family, texts in SENTENCES.items() for text in texts]
+
+
 def word_ngrams(text: Column) -> Column:
     """The single words and word pairs of a text, lower-cased and without punctuation."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -124,132 +128,158 @@ def _notice_ngrams(text: str) -> list[str]:
     return list(dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))]))
 
 
-def notice_words() -> str:
-    """A pattern of words of which every text holds one that has CONFIRMED of a notice's n-grams."""
-    found = set()
-    for text in [t for texts in NOTICES.values() for t in texts]:
-        ngrams = _notice_ngrams(text)
+def telling_ngrams(frequency: Mapping[str, int]) -> set[str]:
+    """Rare n-grams of which every text has one that has CONFIRMED of some notice's n-grams.
 
-        def enough(words: list[str]) -> bool:
-            return sum(not set(n.split()) & set(words) for n in ngrams) < CONFIRMED * len(ngrams)
+    `frequency` says how often n-grams occur; it decides which are chosen, never whether
+    a text is found.
+    """
+    chosen = set()
+    for _, text in notices():
+        left = set(_notice_ngrams(text))
+        size = len(left)
+        while len(left) >= CONFIRMED * size:
+            # A text without a word also lacks the pairs with it.
+            lost = {n: {x for x in left if x == n or (" " not in n and n in x.split())} for n in left}
+            best = min(sorted(left), key=lambda n: ((1 + 100 * frequency.get(n, 0)) / len(lost[n]), n not in chosen))
+            chosen.add(best)
+            left -= lost[best]
+    return chosen
 
-        chosen: list[str] = []
-        for word in sorted((n for n in ngrams if " " not in n), key=len, reverse=True):
-            if not enough(chosen):
-                chosen.append(word)
-        for word in reversed(chosen):
-            if enough([w for w in chosen if w != word]):
-                chosen.remove(word)
-        found.update(chosen)
-    return rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(found))})(?![\p{{L}}\p{{N}}])"
 
+def _pattern(ngrams: set[str]) -> str:
+    """A pattern for lower-case texts with one of the n-grams; those with the same first letter share a branch."""
+    by_letter: dict[str, list[str]] = {}
+    for ngram in sorted(ngrams):
+        by_letter.setdefault(ngram[0], []).append(ngram[1:].replace(" ", r"[^\p{L}\p{N}]+"))
+    branches = [f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items()]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(branches)})(?![\p{{L}}\p{{N}}])"
 
-def _sql_array(values: list | str) -> str:
-    return f"'{values}'" if isinstance(values, str) else f"array({', '.join(map(_sql_array, values))})"
 
+def _values(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
+    """(family, text, label) for rows of family and text."""
+    values = ", ".join(f"('{family}', '{text}', {FAMILIES.index(family)}D)" for family, text in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS notices(family, text, label)")
 
-def _overlap(notices: Column, ngrams: Column) -> Column:
-    """The largest share of one of the notices that is among the n-grams."""
-    return F.array_max(F.transform(notices, lambda notice: F.size(F.array_intersect(notice, ngrams)) / F.size(notice)))
 
+@dataclass(frozen=True)
+class LicenseModel:
+    """The classifier, the least probability at which it is believed, and the pattern of telling n-grams."""
 
-def _paragraphs(documents: DataFrame, notices: Column) -> DataFrame:
-    """(doc_id, paragraph, text) for each line, or for the lines of a wrapped notice together."""
-    line = F.col("lines")
-    apart = F.transform(line, lambda x: (F.length(x) > WRAPPED) | ~x.rlike(r"[\p{L}\p{N}]"))
-    ended = F.transform(line, lambda x: x.rlike(r"[.!?][\"')\]]*\s*$"))
-    blocks = (
-        documents.select("doc_id", F.split("text", "\n", -1).alias("lines"))
-        .select("doc_id", "lines", apart.alias("apart"), ended.alias("ended"))
-        .withColumn(
-            "starts",
-            F.expr("filter(sequence(0, size(lines) - 1), i -> i = 0 OR apart[i] OR apart[greatest(i - 1, 0)] OR ended[greatest(i - 1, 0)])"),
-        )
-        .select("doc_id", "lines", "starts", F.posexplode("starts").alias("k", "first"))
-        .select("doc_id", "first", F.expr("slice(lines, first + 1, coalesce(get(starts, k + 1), size(lines)) - first)").alias("lines"))
-    )
-    whole = F.array_join("lines", " ")
-    wrapped = (
-        (F.size("lines") > 1)
-        & whole.rlike(notice_words())
-        & (_overlap(notices, word_ngrams(whole)) >= CONFIRMED)
-        & ~F.exists("lines", lambda x: _overlap(notices, word_ngrams(x)) >= CONFIRMED)
-    )
-    return blocks.select(
-        "doc_id", "first", F.posexplode(F.when(wrapped, F.array(whole)).otherwise(F.col("lines"))).alias("place", "text")
-    ).select("doc_id", (F.col("first") + F.col("place")).alias("paragraph"), "text")
+    classifier: PipelineModel
+    least: float
+    pattern: str
 
 
-def _examples(documents: DataFrame) -> DataFrame:
-    """(text, family, label): notices whole and with every sixth word left out, and other paragraphs."""
+def train_license_model(documents: DataFrame) -> LicenseModel:
+    """Learn the notices, and ordinary paragraphs from at most ORDINARY_PARAGRAPHS lines of `documents`."""
     spark = documents.sparkSession
-    families = [*NOTICES, UNKNOWN]
-    rows = [(text, family, float(families.index(family))) for family, texts in [*NOTICES.items(), (UNKNOWN, OTHER_SENTENCES)] for text in texts]
-    values = ", ".join("(" + ", ".join([f"'{t}'", f"'{f}'", f"{label}D"]) + ")" for t, f, label in rows)
-    whole = spark.sql(f"SELECT * FROM VALUES {values} AS notices(text, family, label)")
-    words = F.split("text", " ")
-    thinned = whole.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(DROPPED)))).withColumn(
-        "text", F.array_join(F.filter(words, lambda w, i: i % DROPPED != F.col("gap")), " ")
-    )
-    ordinary = (
-        documents.select(F.explode(F.split("text", "\n")).alias("text"))
-        .where(~F.col("text").rlike(CUES) & (F.length("text") > 0))
-        .limit(ORDINARY_PARAGRAPHS)
-        .select("text", F.lit(UNKNOWN).alias("family"), F.lit(float(len(NOTICES))).alias("label"))
-    )
-    return thinned.drop("gap").union(ordinary)
-
-
-def train_license_model(documents: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier, and the least probability at which it is believed.
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") > 0).limit(ORDINARY_PARAGRAPHS)
+    lines = stored(lines.withColumn("ngrams", word_ngrams(F.col("text"))), "ordinary-paragraphs")
+    known = [n for _, text in notices() for n in _notice_ngrams(text)]
+    counted = lines.select(F.explode("ngrams").alias("ngram")).where(F.col("ngram").isin(sorted(set(known)))).groupBy("ngram").count()
+    pattern = _pattern(telling_ngrams({r["ngram"]: r["count"] for r in counted.collect()}))
 
-    Ordinary paragraphs come from `documents`, at most ORDINARY_PARAGRAPHS of them.
-    """
-    examples = _examples(documents).withColumn("ngrams", word_ngrams(F.col("text")))
-    counts = examples.groupBy("label").agg(F.count("*").alias("same"))
-    weighted = examples.join(F.broadcast(counts), "label").withColumn("weight", 100 / F.col("same")).cache()
-    model = Pipeline(
+    gaps = F.explode(F.sequence(F.lit(0), F.lit(DROPPED)))
+    thinned = _values(spark, [*notices(), *[(UNKNOWN, t) for t in OTHER_SENTENCES]]).withColumn("gap", gaps)
+    thinned = thinned.withColumn("text", F.array_join(F.filter(F.split("text", " "), lambda w, i: i % DROPPED != F.col("gap")), " "))
+    examples = thinned.select("family", "label", "gap", word_ngrams(F.col("text")).alias("ngrams")).where(F.size("ngrams") > 0)
+    # Every second gap is kept out of training; the last one leaves notices whole.
+    ordinary = lines.where(~F.col("text").rlike(CUES)).select(F.lit(UNKNOWN).alias("family"), F.lit(float(len(FAMILIES) - 1)).alias("label"), "ngrams")
+    training = examples.where("gap % 2 = 0").drop("gap").union(ordinary)
+    weights = training.groupBy("label").agg((100 / F.count("*")).alias("weight"))
+    training = training.join(F.broadcast(weights), "label").coalesce(1).cache()
+    classifier = Pipeline(
         stages=[
-            HashingTF(inputCol="ngrams", outputCol="features", numFeatures=1 << 14, binary=True),
-            LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=50),
+            HashingTF(inputCol="ngrams", outputCol="features", numFeatures=1 << 13, binary=True),
+            LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=30),
         ]
-    ).fit(weighted)
-    right = (
-        model.transform(weighted.where(F.col("family") != UNKNOWN))
-        .where("prediction = label")
-        .select(F.array_max(vector_to_array("probability")).alias("p"))
+    ).fit(training)
+    training.unpersist()
+    unseen = classifier.transform(examples.where((F.col("gap") % 2 == 1) & (F.col("family") != UNKNOWN))).where("prediction = label")
+    least = unseen.agg(F.percentile(F.array_max(vector_to_array("probability")), PASSING)).first()[0]
+    return LicenseModel(classifier, float(least or 1.0), pattern)
+
+
+def _candidates(documents: DataFrame, pattern: str) -> DataFrame:
+    """(block, paragraph, whole, text) for lines, and wrapped lines put together, that may be about a licence."""
+
+    def maybe(text: Column) -> Column:
+        return text.rlike(CUES) | F.lower(text).rlike(pattern)
+
+    def starts_block(line: Column, before: Column) -> Column:
+        apart = ~line.rlike(r"[\p{L}\p{N}]") | ~before.rlike(r"[\p{L}\p{N}]")
+        return before.isNull() | apart | before.rlike(r"[.!?][\"')\]]*\s*$")
+
+    # Each line is judged beside the one before; looking arrays up from within would repeat their work for every line.
+    before = F.concat(F.array(F.lit(None).cast("string")), F.slice("lines", F.lit(1), F.size("lines") - 1))
+    starts = F.transform(F.zip_with("lines", before, starts_block), lambda new, i: F.when(new, i))
+    blocks = (
+        documents.select("doc_id", "text")
+        .where(maybe(F.col("text")))
+        .select("doc_id", F.split("text", "\n", -1).alias("lines"))
+        .withColumn("starts", F.array_compact(starts))
+        .select("doc_id", "lines", "starts", F.posexplode("starts").alias("k", "first"))
+        .select("doc_id", "first", F.expr("slice(lines, first + 1, coalesce(get(starts, k + 1), size(lines)) - first)").alias("lines"))
+        .withColumn("block", F.monotonically_increasing_id())
+    )
+    lines = F.transform("lines", lambda x, i: F.struct((F.col("first") + i).alias("paragraph"), F.lit(False).alias("whole"), x.alias("text")))
+    joined = F.array(F.struct(F.col("first").alias("paragraph"), F.lit(True).alias("whole"), F.array_join("lines", " ").alias("text")))
+    return (
+        blocks.select("doc_id", "block", F.explode(F.when(F.size("lines") > 1, F.concat(lines, joined)).otherwise(lines)).alias("part"))
+        .select("doc_id", "block", "part.*")
+        .where(maybe(F.col("text")))
     )
-    least = right.agg(F.percentile("p", PASSING)).first()[0]
-    weighted.unpersist()
-    return model, float(least or 1.0)
 
 
-def scan_licenses(documents: DataFrame, model: PipelineModel, least: float) -> DataFrame:
+def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """(doc_id, paragraph, family, probability, overlap) for each paragraph about a licence.
 
-    Paragraphs are the lines of a text, numbered from 0; a wrapped notice has the number
-    of its first line. `overlap` is the share of the
-    closest notice of the predicted family that the paragraph holds. A null or empty
-    text has no paragraphs. Repeated rows repeat their findings. Other columns are ignored.
+    Paragraphs are the lines of a text, numbered from 0; a wrapped notice has the number of
+    its first line. `overlap` is the share of the closest notice of the predicted family
+    that the paragraph holds. A null or empty text has no paragraphs. Repeated rows repeat
+    their findings. Other columns are ignored.
     """
-    families = F.array(*[F.lit(f) for f in [*NOTICES, UNKNOWN]])
-    grams = [[_notice_ngrams(t) for t in texts] for texts in NOTICES.values()]
-    by_family = F.expr(_sql_array([*grams, [["\n"]]]))
-    about = F.col("text").rlike(CUES)
-    maybe = about | F.col("text").rlike(notice_words())
-    found = (
-        _paragraphs(documents.select("doc_id", "text").where(maybe), F.expr(_sql_array([n for own in grams for n in own])))
-        .where(maybe)
-        .withColumn("ngrams", word_ngrams(F.col("text")))
+    spark = documents.sparkSession
+    found = _candidates(documents, model.pattern).withColumn("unit", F.monotonically_increasing_id())
+    found = stored(found.withColumn("ngrams", word_ngrams(F.col("text"))), "licence-candidates")
+
+    templates = _values(spark, notices()).withColumn("ngrams", word_ngrams(F.col("text"))).withColumn("size", F.size("ngrams"))
+    templates = templates.select("text", "label", "size", F.explode("ngrams").alias("ngram")).withColumnRenamed("text", "notice")
+    shares = (
+        found.select("unit", F.explode("ngrams").alias("ngram"))
+        .join(F.broadcast(templates), "ngram")
+        .groupBy("unit", "label", "notice", "size")
+        .agg(F.count("*").alias("held"))
+        .withColumn("share", F.col("held") / F.col("size"))
+        .groupBy("unit")
+        .agg(
+            F.max("share").alias("closest"),
+            F.max(F.when(F.col("share") >= CONFIRMED, F.col("held"))).alias("evidence"),
+            F.collect_set(F.struct("label", "share")).alias("shares"),
+        )
     )
-    scored = model.transform(found).withColumn("probability", F.array_max(vector_to_array("probability")))
-    place = F.col("prediction").cast("int") + 1
-    confirmed = (F.col("probability") >= least) & (F.col("overlap") >= CONFIRMED)
-    scored = scored.withColumn("overlap", _overlap(F.element_at(by_family, place), F.col("ngrams"))).where(about | confirmed)
-    return scored.select(
-        "doc_id",
-        "paragraph",
-        F.when(confirmed, F.element_at(families, place)).otherwise(UNKNOWN).alias("family"),
-        "probability",
-        "overlap",
+    compared = found.join(shares, "unit", "left")
+    # Lines belong together if that way they hold a longer notice than any of them alone.
+    block = Window.partitionBy("block")
+    together = F.max(F.when(F.col("whole"), F.col("evidence"))).over(block)
+    alone = F.max(F.when(~F.col("whole"), F.col("evidence"))).over(block)
+    wrapped = F.coalesce(together > F.coalesce(alone, F.lit(0)), F.lit(False))
+    compared = compared.withColumn("wrapped", wrapped).where("whole = wrapped")
+
+    scored = model.classifier.transform(compared).withColumn("probability", F.array_max(vector_to_array("probability")))
+    own = F.array_max(F.transform(F.filter("shares", lambda s: s["label"] == F.col("prediction")), lambda s: s["share"]))
+    scored = scored.withColumn("overlap", F.coalesce(own, F.lit(0.0)))
+    confirmed = (F.col("probability") >= model.least) & (F.col("overlap") >= CONFIRMED) & (F.col("overlap") >= F.col("closest"))
+    families = F.array(*[F.lit(f) for f in FAMILIES])
+    return (
+        scored.withColumn("confirmed", F.coalesce(confirmed, F.lit(False)))
+        .where(F.col("confirmed") | F.col("text").rlike(CUES))
+        .select(
+            "doc_id",
+            "paragraph",
+            F.when(F.col("confirmed"), F.get(families, F.col("prediction").cast("int"))).otherwise(UNKNOWN).alias("family"),
+            "probability",
+            "overlap",
+        )
     )
