@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -98,8 +99,21 @@ OTHER_SENTENCES = (
 )
 UNKNOWN = "unknown"
 FAMILIES = [*dict.fromkeys([*NAMES, *SENTENCES]), UNKNOWN]
-# A paragraph with one of these is about a licence, even if it is like no notice.
-CUES = r"(?iu)licen[cs](?:e|ia)|lizenz|permi(?:ssion|tted)|reserved|redistribut|copyright|droits réservés|rechte vorbehalten|derechos reservados"
+# A paragraph with one of these, in lower case, is about a licence, even if it is like no notice.
+CUES = (
+    "license",
+    "licence",
+    "licencia",
+    "lizenz",
+    "permission",
+    "permitted",
+    "reserved",
+    "redistribut",
+    "copyright",
+    "droits réservés",
+    "rechte vorbehalten",
+    "derechos reservados",
+)
 # Of every so many words, training notices leave one out.
 DROPPED = 6
 # At most so many lines of a corpus serve as ordinary paragraphs, and to tell rare words from common ones.
@@ -115,6 +129,17 @@ def notices() -> list[tuple[str, str]]:
     return short + named + [(family, text) for family, texts in SENTENCES.items() for text in texts]
 
 
+def about_license(text: Column | str, pattern: str | None = None) -> Column:
+    """Whether a text has one of CUES, in upper or lower case, or a match of `pattern`."""
+
+    def found(lower: Column) -> Column:
+        cues = [F.contains(lower, F.lit(cue)) for cue in CUES]
+        return reduce(Column.__or__, [*cues, lower.rlike(pattern)] if pattern else cues)
+
+    # The text is put in lower case once, whatever is looked for.
+    return F.get(F.transform(F.array(F.concat(F.lit(" "), F.lower(text))), found), F.lit(0))
+
+
 def word_ngrams(text: Column) -> Column:
     """The single words and word pairs of a text, lower-cased and without punctuation."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -148,12 +173,16 @@ def telling_ngrams(frequency: Mapping[str, int]) -> set[str]:
 
 
 def _pattern(ngrams: set[str]) -> str:
-    """A pattern for lower-case texts with one of the n-grams; those with the same first letter share a branch."""
+    """A pattern for one of the n-grams after a space or other mark, in lower case.
+
+    N-grams with the same first letter share a branch. Most places of a text fail at the
+    mark already.
+    """
     by_letter: dict[str, list[str]] = {}
     for ngram in sorted(ngrams):
         by_letter.setdefault(ngram[0], []).append(ngram[1:].replace(" ", r"[^\p{L}\p{N}]+"))
     branches = [f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items()]
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(branches)})(?![\p{{L}}\p{{N}}])"
+    return rf"[^\p{{L}}\p{{N}}](?:{'|'.join(branches)})(?![\p{{L}}\p{{N}}])"
 
 
 def _values(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
@@ -185,14 +214,14 @@ def train_license_model(documents: DataFrame) -> LicenseModel:
     thinned = thinned.withColumn("text", F.array_join(F.filter(F.split("text", " "), lambda w, i: i % DROPPED != F.col("gap")), " "))
     examples = thinned.select("family", "label", "gap", word_ngrams(F.col("text")).alias("ngrams")).where(F.size("ngrams") > 0)
     # Every second gap is kept out of training; the last one leaves notices whole.
-    ordinary = lines.where(~F.col("text").rlike(CUES)).select(F.lit(UNKNOWN).alias("family"), F.lit(float(len(FAMILIES) - 1)).alias("label"), "ngrams")
+    ordinary = lines.where(~about_license("text")).select(F.lit(UNKNOWN).alias("family"), F.lit(float(len(FAMILIES) - 1)).alias("label"), "ngrams")
     training = examples.where("gap % 2 = 0").drop("gap").union(ordinary)
     weights = training.groupBy("label").agg((100 / F.count("*")).alias("weight"))
     training = training.join(F.broadcast(weights), "label").coalesce(1).cache()
     classifier = Pipeline(
         stages=[
-            HashingTF(inputCol="ngrams", outputCol="features", numFeatures=1 << 13, binary=True),
-            LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=30),
+            HashingTF(inputCol="ngrams", outputCol="features", numFeatures=1 << 12, binary=True),
+            LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=12),
         ]
     ).fit(training)
     training.unpersist()
@@ -204,9 +233,6 @@ def train_license_model(documents: DataFrame) -> LicenseModel:
 def _candidates(documents: DataFrame, pattern: str) -> DataFrame:
     """(block, paragraph, whole, text) for lines, and wrapped lines put together, that may be about a licence."""
 
-    def maybe(text: Column) -> Column:
-        return text.rlike(CUES) | F.lower(text).rlike(pattern)
-
     def starts_block(line: Column, before: Column) -> Column:
         apart = ~line.rlike(r"[\p{L}\p{N}]") | ~before.rlike(r"[\p{L}\p{N}]")
         return before.isNull() | apart | before.rlike(r"[.!?][\"')\]]*\s*$")
@@ -216,7 +242,7 @@ def _candidates(documents: DataFrame, pattern: str) -> DataFrame:
     starts = F.transform(F.zip_with("lines", before, starts_block), lambda new, i: F.when(new, i))
     blocks = (
         documents.select("doc_id", "text")
-        .where(maybe(F.col("text")))
+        .where(about_license("text", pattern))
         .select("doc_id", F.split("text", "\n", -1).alias("lines"))
         .withColumn("starts", F.array_compact(starts))
         .select("doc_id", "lines", "starts", F.posexplode("starts").alias("k", "first"))
@@ -228,7 +254,7 @@ def _candidates(documents: DataFrame, pattern: str) -> DataFrame:
     return (
         blocks.select("doc_id", "block", F.explode(F.when(F.size("lines") > 1, F.concat(lines, joined)).otherwise(lines)).alias("part"))
         .select("doc_id", "block", "part.*")
-        .where(maybe(F.col("text")))
+        .where(about_license("text", pattern))
     )
 
 
@@ -274,7 +300,7 @@ def scan_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     families = F.array(*[F.lit(f) for f in FAMILIES])
     return (
         scored.withColumn("confirmed", F.coalesce(confirmed, F.lit(False)))
-        .where(F.col("confirmed") | F.col("text").rlike(CUES))
+        .where(F.col("confirmed") | about_license("text"))
         .select(
             "doc_id",
             "paragraph",
