@@ -101,8 +101,10 @@ def mix_sources(
         "leaf-plan",
     )
 
-    order = F.xxhash64(F.lit(seed), "whole", "doc_id")
-    shuffled = read.join(plan.where("rest > 0"), "_leaf").select("_leaf", "rest", "tokens", order.alias("order"))
+    def order(whole: str) -> Column:
+        return F.xxhash64(F.lit(seed), whole, "doc_id")
+
+    shuffled = read.join(plan.where("rest > 0"), "_leaf").select("_leaf", "rest", "tokens", order("whole").alias("order"))
     bucket = F.shiftright("order", _BUCKET_BITS).alias("bucket")
     before = Window.partitionBy("_leaf").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     last_buckets = stored(
@@ -122,7 +124,9 @@ def mix_sources(
     )
     chosen = stored(plan.join(cuts, "_leaf", "left").select("_leaf", "whole", "cut"), "leaf-cuts")
 
-    passes = F.when(order <= F.col("cut"), F.col("whole") + 1).otherwise(F.col("whole"))
+    # Names that no column of the documents has.
+    chosen = chosen.select("_leaf", F.col("whole").alias("_leaf_whole"), F.col("cut").alias("_leaf_cut"))
+    passes = F.when(order("_leaf_whole") <= F.col("_leaf_cut"), F.col("_leaf_whole") + 1).otherwise(F.col("_leaf_whole"))
     return (
         documents.withColumn("_leaf", leaf)
         .join(chosen, "_leaf")

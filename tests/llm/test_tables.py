@@ -54,3 +54,12 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     twice = mix_sources(table, {"origin": "source"}, budget_share=0.1, epochs=2, weights={"origin": {"x": 1}})
     assert set(Counter(r["doc_id"] for r in twice.collect()).values()) == {2}
     assert mix_sources(table.where("false"), {"origin": "source"}).collect() == []
+
+
+def test_columns_named_like_those_of_the_plan(sources):
+    """Made-up columns with the names of intermediate results pass through the mixing unchanged."""
+    clashing = sources.selectExpr("*", "1 AS whole", "2 AS cut", "3 AS rest", "4 AS tokens", "5 AS budget")
+    mixed = mix_sources(clashing, {"origin": "source"}, budget_share=0.5)
+    plain = mix_sources(sources, {"origin": "source"}, budget_share=0.5)
+    assert mixed.columns == [*clashing.columns, "epoch"]
+    assert {r["doc_id"] for r in mixed.collect()} == {r["doc_id"] for r in plain.collect()}
