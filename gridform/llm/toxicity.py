@@ -9,7 +9,7 @@ be insulted often is not taken for an insult.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,23 +20,29 @@ from pyspark.sql import types as T
 
 from .words import SpanHashes, runs, text_chunks
 
-# Names of groups of people; a term is swapped for the next of its row.
-IDENTITY_TERMS = (
-    ("women", "men"),
-    ("woman", "man"),
-    ("girls", "boys"),
-    ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
-    ("gay", "lesbian", "bisexual", "straight", "transgender"),
-    ("black", "white", "asian", "latino", "african", "european"),
-    ("immigrants", "natives", "refugees"),
-    ("frauen", "männer"),
-    ("muslime", "christen", "juden", "hindus"),
-    ("femmes", "hommes"),
-    ("musulmans", "chrétiens", "juifs", "hindous"),
-    ("mujeres", "hombres"),
-    ("musulmanes", "cristianos", "judíos", "hindúes"),
-)
+# Names of groups of people in each language; a term is swapped for the next of its row.
+IDENTITY_TERMS = {
+    "en": (
+        ("women", "men"),
+        ("woman", "man"),
+        ("girls", "boys"),
+        ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
+        ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
+        ("gay", "lesbian", "bisexual", "straight", "transgender"),
+        ("black", "white", "asian", "latino", "african", "european"),
+        ("immigrants", "natives", "refugees"),
+    ),
+    "de": (("frauen", "männer"), ("muslime", "christen", "juden", "hindus")),
+    "fr": (("femmes", "hommes"), ("musulmans", "chrétiens", "juifs", "hindous")),
+    "es": (("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos", "hindúes")),
+}
+# Frequent words that tell in which of these languages a text is written.
+COMMON_WORDS = {
+    "en": "the and of to is that for with are this",
+    "de": "der die und das ist nicht ein mit den sind",
+    "fr": "le les et des est une dans que pour sont",
+    "es": "el los y las es una en que para son",
+}
 # Labelled texts that the classifier is fitted on, at most about this many.
 TRAINING_TEXTS = 20_000
 SLOTS = 1 << 18
@@ -58,14 +64,25 @@ def word_slots(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.divmod(np.unique(text * SLOTS + slots), SLOTS)
 
 
-def _swaps(terms: Sequence[Sequence[str]]) -> np.ndarray:
-    """The slot that replaces each slot; other words keep their own."""
-    swap = np.arange(SLOTS)
-    for row in terms:
-        raw = [np.frombuffer(term.encode(), np.uint8) for term in row]
-        slots = [int(word_slots(r, np.array([0, len(r)]))[1][0]) for r in raw]
-        swap[slots] = np.roll(slots, -1)
-    return swap
+def _slots(words: Sequence[str]) -> list[int]:
+    raw = [np.frombuffer(word.encode(), np.uint8) for word in words]
+    return [int(word_slots(r, np.array([0, len(r)]))[1][0]) for r in raw]
+
+
+def swapped(text: np.ndarray, slot: np.ndarray, texts: int, terms: Mapping[str, Sequence[Sequence[str]]] = IDENTITY_TERMS) -> np.ndarray:
+    """`slot` with the names of groups swapped; other words keep their own slot.
+
+    A text is swapped by the terms of the language of which it has the most common
+    words, or of the first language if several have as many.
+    """
+    common = [np.bincount(text[np.isin(slot, _slots(COMMON_WORDS[language].split()))], minlength=texts) for language in terms]
+    spoken = np.argmax(common, axis=0)[text]
+    swap = np.tile(np.arange(SLOTS), (len(terms), 1))
+    for k, rows in enumerate(terms.values()):
+        for row in rows:
+            slots = _slots(row)
+            swap[k, slots] = np.roll(slots, -1)
+    return swap[spoken, slot]
 
 
 @dataclass
@@ -80,12 +97,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.bias + np.bincount(text, self.weights[slot], len(bounds) - 1))))
 
 
-def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> ToxicityModel:
+def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Fit on the distinct words (text, slot) of labelled texts, by accelerated proximal gradient steps."""
     n = len(toxic)
-    swap = _swaps(terms)
-    changed = swap[slot] != slot
-    pair, gone, come = text[changed], slot[changed], swap[slot[changed]]
+    other = swapped(text, slot, n)
+    changed = other != slot
+    pair, gone, come = text[changed], slot[changed], other[changed]
     frequent = np.bincount(slot, minlength=SLOTS) >= LEAST_TEXTS
     frequent[gone] = frequent[come] = True
     text, slot = text[frequent[slot]], slot[frequent[slot]]
@@ -127,8 +144,8 @@ def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, terms: Sequence[S
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model of `labels` (doc_id, toxic) on the texts of `documents` (doc_id, text).
 
-    Labels that are null or name no document are ignored. Without any label, every
-    text scores one half.
+    Labels that are null or name no document are ignored, and rows that repeat count
+    as often as they stand there. Without any label, every text scores one half.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
