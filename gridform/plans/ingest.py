@@ -89,11 +89,9 @@ def _text(name: str) -> Column:
     return blank_to_null(name).alias(name)
 
 
-def ingest_meter_readings(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
-    """Readings: successor as bigint, energy as double, measurement date as date."""
-    require_columns(raw, model.RAW_COLUMNS["meter_readings"], "meter_readings")
-    checks = [("MEASUREMENT_DATE", unreadable_iso_date("MEASUREMENT_DATE"))]
-    rows = _accepted(raw, checks).select(
+def typed_readings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Readings with typed values, those with an unreadable date (NULL here) included."""
+    return raw.select(
         *keep,
         _text("ACCT_NBR"),
         integer_value("SUCCESSOR").alias("SUCCESSOR"),
@@ -103,7 +101,13 @@ def ingest_meter_readings(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
         iso_date("MEASUREMENT_DATE").alias("MEASUREMENT_DATE"),
         F.col("delivery"),
     )
-    return Ingested(rows, _rejects(raw, "meter_readings", checks, keep))
+
+
+def ingest_meter_readings(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:
+    """Readings: successor as bigint, energy as double, measurement date as date."""
+    require_columns(raw, model.RAW_COLUMNS["meter_readings"], "meter_readings")
+    checks = [("MEASUREMENT_DATE", unreadable_iso_date("MEASUREMENT_DATE"))]
+    return Ingested(typed_readings(_accepted(raw, checks), keep), _rejects(raw, "meter_readings", checks, keep))
 
 
 def ingest_account_records(raw: DataFrame, keep: Sequence[str] = ()) -> Ingested:

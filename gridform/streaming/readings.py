@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from ..functions.values import blank_to_null, unreadable_iso_date
 from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast
 from ..plans import model
-from ..plans.conform import conform_readings
-from ..plans.ingest import REJECT_COLUMNS, ingest_meter_readings
+from ..plans.dimensions import build_dimensions
+from ..plans.ingest import REJECT_COLUMNS, ingest_meter_readings, typed_readings
 from ..session import scratch_path
-from ..sources.tables import read_published
+from ..sources.extracts import read_extracts
+from ..sources.tables import publish_tables, read_published
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in model.RAW_COLUMNS["meter_readings"])
 FACT_COLUMNS = ("account_id", "successor", "rate_id", "meter_id", "energy", "date")
@@ -58,21 +59,14 @@ def readings_stream(
     return reader.parquet(source)
 
 
-def _dimension_side(dim: DataFrame, key: str, id_col: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The key-to-id rows and the distinct keys of a dimension, cached for every micro-batch.
+def _members(dim: DataFrame, key: str, id_col: str, max_rows: int) -> DataFrame:
+    """One row for each key of a dimension, with its ids: two where a code is listed twice.
 
-    Counting the rows both checks the broadcast bound and fills the cache;
-    a lost executor only re-reads the published Parquet.
+    Each micro-batch reads them anew from the published Parquet, whose footers also
+    tell the row count that decides about a broadcast.
     """
-    ids = dim.select(F.col(key).alias(f"__{id_col}_key"), F.col(id_col)).persist()
-    rows = ids.count()
-    keys = (
-        ids.select(F.col(f"__{id_col}_key").alias(f"__{id_col}_member"))
-        .distinct()
-        .withColumn(f"__{id_col}_known", F.lit(True))
-        .persist()
-    )
-    return maybe_broadcast(ids, rows, max_rows), maybe_broadcast(keys, rows, max_rows)
+    ids = dim.groupBy(F.col(key).alias(f"__{id_col}_key")).agg(F.collect_list(id_col).alias(f"__{id_col}s"))
+    return maybe_broadcast(ids, dim.count(), max_rows)
 
 
 def route_readings(
@@ -84,55 +78,52 @@ def route_readings(
 ) -> DataFrame:
     """Type raw readings and route each row to accepted, quarantined or rejected.
 
-    Works on batch and streaming DataFrames alike. Membership is checked
-    against each dimension's distinct keys, so a quarantined reading appears
-    once; only readings whose keys are all members are swapped for ids
-    (where a code listed twice yields two rows, as in the batch facts). The
-    output has an `outcome` column, the fact columns (accepted rows), the
-    natural keys (quarantined rows) and the reject columns (rejected rows).
+    Works on batch and streaming DataFrames alike, and reads `raw` once: every
+    reading looks up the ids of its three keys, and the outcome follows from what
+    was found. An accepted reading gives a row for each id of its codes (two where a
+    code is listed twice, as in the batch facts); all others give one row. The
+    output has an `outcome` column, the fact columns (accepted rows), the natural
+    keys (quarantined rows) and the reject columns (rejected rows).
     """
-    bad = unreadable_iso_date("MEASUREMENT_DATE")
-    rejected = raw.where(bad).select(
-        F.lit("rejected").alias("outcome"),
-        F.lit("meter_readings").alias("source_table"),
-        F.lit("MEASUREMENT_DATE").alias("column_name"),
-        F.col("MEASUREMENT_DATE").alias("raw_value"),
-        F.col("ACCT_NBR").alias("raw_ACCT_NBR"),
-        F.col("SUCCESSOR").alias("raw_SUCCESSOR"),
+    kept = raw.select(
+        "*",
+        F.when(unreadable_iso_date("MEASUREMENT_DATE"), F.struct("MEASUREMENT_DATE", "ACCT_NBR", "SUCCESSOR")).alias("__bad"),
     )
-    readings = conform_readings(ingest_meter_readings(raw).rows)
-    sides = [
-        (_dimension_side(rates, "rate", "rate_id", broadcast_max_rows), "rate", "rate_id"),
-        (_dimension_side(accounts, "ACCT_NBR", "account_id", broadcast_max_rows), "ACCT_NBR", "account_id"),
-        (_dimension_side(meters, "MS_METER_NBR", "meter_id", broadcast_max_rows), "MS_METER_NBR", "meter_id"),
-    ]
-    checked = readings
-    known = F.lit(True)
-    for (_, keys), key, id_col in sides:
-        checked = checked.join(keys, checked[key].eqNullSafe(keys[f"__{id_col}_member"]), "left").drop(
-            f"__{id_col}_member"
-        )
-        known = known & F.col(f"__{id_col}_known").isNotNull()
-    checked = checked.withColumn("__known", known)
-    quarantined = checked.where(~F.col("__known")).select(
-        F.lit("quarantined").alias("outcome"),
-        "successor",
-        "energy",
-        "date",
+    typed = typed_readings(kept, keep=["__bad"])
+    routed_rows = typed.select(
+        "__bad",
         "ACCT_NBR",
         "MS_METER_NBR",
-        "rate",
+        F.col("BS_RATE").alias("rate"),
+        F.col("SUCCESSOR").alias("successor"),
+        F.col("CSS_MS_HS_USE").alias("energy"),
+        F.col("MEASUREMENT_DATE").alias("date"),
     )
-    accepted = checked.where(F.col("__known")).select(*readings.columns)
-    for (ids, _), key, id_col in sides:
-        accepted = accepted.join(ids, accepted[key].eqNullSafe(ids[f"__{id_col}_key"]), "inner").drop(
-            f"__{id_col}_key"
-        )
-    accepted = accepted.select(F.lit("accepted").alias("outcome"), *FACT_COLUMNS)
-    return (
-        accepted.unionByName(quarantined, allowMissingColumns=True).unionByName(
-            rejected, allowMissingColumns=True
-        )
+    sides = [(rates, "rate", "rate_id"), (accounts, "ACCT_NBR", "account_id"), (meters, "MS_METER_NBR", "meter_id")]
+    for dim, key, id_col in sides:
+        ids = _members(dim, key, id_col, broadcast_max_rows)
+        routed_rows = routed_rows.join(ids, routed_rows[key].eqNullSafe(ids[f"__{id_col}_key"]), "left").drop(f"__{id_col}_key")
+    unknown = F.col("__rate_ids").isNull() | F.col("__account_ids").isNull() | F.col("__meter_ids").isNull()
+    outcome = F.when(F.col("__bad").isNotNull(), "rejected").when(unknown, "quarantined").otherwise("accepted")
+    routed_rows = routed_rows.withColumn("outcome", outcome)
+    accepted, quarantined, rejected = (F.col("outcome") == name for name in ("accepted", "quarantined", "rejected"))
+    for _, _, id_col in sides:
+        none = F.array(F.lit(None).cast("bigint"))
+        routed_rows = routed_rows.withColumn(id_col, F.explode(F.when(accepted, F.col(f"__{id_col}s")).otherwise(none)))
+    return routed_rows.select(
+        "outcome",
+        "account_id",
+        F.when(~rejected, F.col("successor")).alias("successor"),
+        "rate_id",
+        "meter_id",
+        F.when(~rejected, F.col("energy")).alias("energy"),
+        F.when(~rejected, F.col("date")).alias("date"),
+        *[F.when(quarantined, F.col(c)).alias(c) for c in ("ACCT_NBR", "MS_METER_NBR", "rate")],
+        F.when(rejected, F.lit("meter_readings")).alias("source_table"),
+        F.when(rejected, F.lit("MEASUREMENT_DATE")).alias("column_name"),
+        F.col("__bad.MEASUREMENT_DATE").alias("raw_value"),
+        F.col("__bad.ACCT_NBR").alias("raw_ACCT_NBR"),
+        F.col("__bad.SUCCESSOR").alias("raw_SUCCESSOR"),
     )
 
 
@@ -145,16 +136,20 @@ def start_routing(
     base_path: str | None = None,
     files_per_batch: int | None = None,
     spread_to: int | None = None,
+    delivery: str | None = None,
 ):
     """Start the routing stream against the published dimensions; returns the query.
 
     Routed rows go to `sink_dir` (Parquet, partitioned by outcome) with
     progress in `checkpoint_dir`; restarting with the same folders resumes
     where the stopped run left off. `spread_to` spreads each micro-batch
-    over that many tasks before typing, for batches of few small files.
+    over that many tasks before typing, for batches of few small files. With
+    `delivery`, only the readings of that delivery take part.
     """
     dims = read_published(spark, published_dir)
     stream = readings_stream(spark, source, base_path, files_per_batch)
+    if delivery is not None:
+        stream = stream.where(F.col("delivery") == delivery)
     if spread_to:
         stream = stream.repartition(spread_to)
     routed = route_readings(stream, dims["accounts"], dims["meters"], dims["rates"])
@@ -221,10 +216,11 @@ def start_unknown_accounts(
     writes identical rows, so `unknown_accounts` reads the latest row per
     account and repeats do no harm.
     """
-    known = known_accounts.select(F.col("ACCT_NBR").alias("__known")).distinct().withColumn("__hit", F.lit(True))
+    known = known_accounts.select(F.col("ACCT_NBR").alias("__known")).distinct()
+    known = maybe_broadcast(known.withColumn("__hit", F.lit(True)), known.count(), DEFAULT_BROADCAST_MAX_ROWS)
     readings = ingest_meter_readings(readings_stream(spark, source, base_path)).rows
     unknown = (
-        readings.join(F.broadcast(known), readings["ACCT_NBR"].eqNullSafe(known["__known"]), "left")
+        readings.join(known, readings["ACCT_NBR"].eqNullSafe(known["__known"]), "left")
         .where(F.col("__hit").isNull())
         .groupBy("ACCT_NBR")
         .agg(
@@ -267,18 +263,31 @@ def _readings_source(source_dir: str) -> tuple[str, str]:
     return single_file_glob(f"{source_dir.rstrip('/')}/meter_readings.parquet")
 
 
-def streamed_consumption_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the dimensions, stream the readings through them, return the accepted facts."""
-    from ..jobs import normalize_folder
+def _route_folder(spark: SparkSession, source_dir: str, known: str | None = None, delivery: str | None = None) -> str:
+    """Publish the dimensions that readings need, stream the readings through them, return the sink.
 
+    The dimensions cover all rows, or those of the delivery `known`, from the tables that
+    tell deliveries apart. The stream brings the readings of `delivery`, or all.
+    """
+    raw = read_extracts(spark, source_dir, (*model.CUSTOMER_TABLES, "rate_codes"))
+    if known is not None:
+        of_deliveries = {t: df for t, df in raw.items() if "delivery" in df.columns}
+        raw = {"rate_codes": raw["rate_codes"], **{t: df.where(F.col("delivery") == known) for t, df in of_deliveries.items()}}
     published = scratch_path(spark, "published")
-    normalize_folder(spark, source_dir, published)
+    dims = build_dimensions(raw, ["accounts", "meters", "rates"])
+    publish_tables(spark, {name: dim.table for name, dim in dims.items()}, published)
     run = scratch_path(spark, "stream-routing")
     source, base = _readings_source(source_dir)
     cores = spark.sparkContext.defaultParallelism
-    query = start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base, spread_to=cores)
-    query.awaitTermination()
-    return routed(spark, f"{run}/sink", "accepted")
+    start_routing(
+        spark, source, published, f"{run}/sink", f"{run}/checkpoint", base, spread_to=cores, delivery=delivery
+    ).awaitTermination()
+    return f"{run}/sink"
+
+
+def streamed_consumption_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the dimensions, stream the readings through them, return the accepted facts."""
+    return routed(spark, _route_folder(spark, source_dir), "accepted")
 
 
 def streamed_reading_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,13 +311,5 @@ def streamed_unknown_accounts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def streamed_quarantined_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the dimensions, stream the readings, return rows with unknown keys."""
-    from ..jobs import normalize_folder
-
-    published = scratch_path(spark, "published")
-    normalize_folder(spark, source_dir, published)
-    run = scratch_path(spark, "stream-routing")
-    source, base = _readings_source(source_dir)
-    cores = spark.sparkContext.defaultParallelism
-    start_routing(spark, source, published, f"{run}/sink", f"{run}/checkpoint", base, spread_to=cores).awaitTermination()
-    return routed(spark, f"{run}/sink", "quarantined")
+    """Readings of the TEST delivery whose account, meter or tariff the TRAIN delivery does not know."""
+    return routed(spark, _route_folder(spark, source_dir, model.TRAIN_DELIVERY, model.TEST_DELIVERY), "quarantined")

@@ -7,10 +7,12 @@ from gridform.plans.job import normalize_and_publish
 from gridform.sources.extracts import read_extracts
 from gridform.sources.tables import read_published
 from gridform.streaming.readings import (
+    route_readings,
     routed,
     start_rejects,
     start_routing,
     start_unknown_accounts,
+    streamed_quarantined_readings,
     unknown_accounts,
 )
 
@@ -90,3 +92,45 @@ def test_unknown_keys_are_quarantined(spark, scratch_dir):
     accepted = routed(spark, sink, "accepted").count()
     assert accepted >= known_rows
     assert known_rows + len(unknown) + rejected == raw_rows
+
+
+def test_each_reading_takes_one_route(spark):
+    """Made-up readings; tariff T is listed twice, and no member has the account B."""
+    columns = "ACCT_NBR string, SUCCESSOR string, BS_RATE string, MS_METER_NBR string, CSS_MS_HS_USE string, MEASUREMENT_DATE string, delivery string"
+    raw = [
+        ("A", "1", "T", "m", "5", "2019-03-01", "TEST"),
+        ("B", "1", "T", "m", "6", "2019-03-02", "TEST"),
+        ("A", "2", "T", "m", "7", "soon", "TEST"),
+        (None, "3", "U", None, "8", None, "TEST"),
+    ]
+    dims = [
+        spark.createDataFrame([("A", 0), (None, 1)], "ACCT_NBR string, account_id bigint"),
+        spark.createDataFrame([("m", 0), (None, 1)], "MS_METER_NBR string, meter_id bigint"),
+        spark.createDataFrame([("T", 0), ("T", 1), ("U", 2)], "rate string, rate_id bigint"),
+    ]
+    for most in (100, 0):
+        rows = route_readings(spark.createDataFrame(raw, columns), *dims, broadcast_max_rows=most).collect()
+        ids = sorted((r["successor"], r["account_id"], r["meter_id"], r["rate_id"], r["energy"]) for r in rows if r["outcome"] == "accepted")
+        assert ids == [(1, 0, 0, 0, 5.0), (1, 0, 0, 1, 5.0), (3, 1, 1, 2, 8.0)]
+        others = sorted((r["outcome"], r["ACCT_NBR"], r["energy"], r["raw_value"], r["raw_SUCCESSOR"]) for r in rows if r["outcome"] != "accepted")
+        assert others == [("quarantined", "B", 6.0, None, None), ("rejected", None, None, "soon", "2")]
+
+
+def test_a_batch_is_read_once(spark, scratch_dir):
+    src = data_dir("odd")
+    published = f"{scratch_dir}/published"
+    normalize_and_publish(spark, read_extracts(spark, src), published)
+    dims = read_published(spark, published)
+    plan = route_readings(read_extracts(spark, src, ["meter_readings"])["meter_readings"], dims["accounts"], dims["meters"], dims["rates"])
+    files = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "CSS_MS_HS_USE" in line and "Relation" in line]
+    assert len(files) == 1
+
+
+def test_new_customers_of_a_later_delivery_are_quarantined(spark):
+    src = data_dir("sf0.001")
+    readings = jobs.typed_meter_readings(spark, src)
+    later = readings.where("delivery = 'TEST'")
+    found = streamed_quarantined_readings(spark, src)
+    assert 0 < found.count() <= later.count()
+    new_meters = later.join(readings.where("delivery = 'TRAIN'").select("MS_METER_NBR"), "MS_METER_NBR", "left_anti").where("MS_METER_NBR IS NOT NULL")
+    assert found.join(new_meters, "MS_METER_NBR", "left_semi").count() == new_meters.count()
