@@ -148,6 +148,14 @@ def test_bpe_equals_the_library_and_decodes_to_the_same_bytes(documents, rows):
         assert r["decoded"] == text.encode()
 
 
+def test_a_shared_token_stands_out_among_many_rare_ones():
+    """A passage in 600 lines of a corpus with 10^9 tokens must not come first in the order of its lines."""
+    tokens = np.random.default_rng(3).poisson(1e9 / repeated.COUNTERS, repeated.COUNTERS)
+    tokens[7] += 600
+    levels = repeated.frequency_levels(np.arange(repeated.COUNTERS), tokens)
+    assert (levels < levels[7]).mean() > 0.999
+
+
 def test_languages_on_texts_not_seen_before(spark):
     draw = random.Random(5)
     parts = {"one": "the ing and ion er".split(), "two": "ein sch ung lich ät".split()}
