@@ -31,6 +31,14 @@ def test_components_are_the_eigenvectors(spark, size, rank):
     assert np.allclose(sums, 0, atol=1e-7) and np.allclose(spread, np.eye(wanted), atol=1e-8)
 
 
+def test_counts_and_sums_of_whole_numbers_are_exact(spark):
+    rng = np.random.default_rng(4)
+    for count, parts in [(1009, 7), (4999, 13), (3001, 31)]:
+        vectors = rng.integers(99000, 101000, size=(count, 6)).astype(float)
+        found, sums, _ = covariance(frame(spark, vectors).repartition(parts), "vector", 6)
+        assert found == count and sums.tolist() == vectors.sum(axis=0).tolist()
+
+
 def test_small_eigenvalues_keep_their_precision():
     # Made-up scales over ten orders of magnitude.
     scales = 10.0 ** -np.arange(6)
