@@ -168,18 +168,22 @@ def test_languages_on_texts_not_seen_before(spark):
     assert {r["lang_pred"] for r in identify_languages(table, learn_languages(table.where("false"))).collect()} == {"und"}
 
 
-def test_a_rare_language_is_calibrated_on_all_its_texts(spark, monkeypatch):
-    """Invented texts: one language has 40 times the texts of the other."""
-    monkeypatch.setattr(language, "CALIBRATION_TEXTS", 30)
+def test_every_language_is_calibrated_on_all_its_texts(spark):
+    """Invented texts: one language has 200 times the texts of the other."""
     draw = random.Random(6)
     parts = {"often": "the ing and ion er".split(), "rare": "ein sch ung lich ät".split()}
-    made = [(" ".join("".join(draw.choices(parts[k], k=3)) for _ in range(20)), k) for k, n in [("often", 1200), ("rare", 30)] for _ in range(n)]
+    made = [(" ".join("".join(draw.choices(parts[k], k=3)) for _ in range(20)), k) for k, n in [("often", 6000), ("rare", 30)] for _ in range(n)]
     table = spark.createDataFrame(made, "text string, lang string")
     models = learn_languages(table)
     assert np.isfinite(models.limit).all()
+    for k, name in enumerate(["often", "rare"]):
+        raw = [text.encode() for text, lang in made if lang == name]
+        entropy, chars = models.entropies(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        assert models.mean[k] == pytest.approx(np.median(entropy[:, k]), abs=1e-9)
+        excess = (entropy[:, k] - models.mean[k]) * np.sqrt(np.minimum(chars, language.STEADY_CHARS))
+        assert models.limit[k] == pytest.approx(2 * max(np.quantile(excess, language.ACCEPTED), 1.0), abs=1e-9)
     found = identify_languages(table.where("lang = 'rare'"), models).collect()
-    entropy = sorted(models.entropies(np.frombuffer(r["text"].encode(), np.uint8), np.array([0, len(r["text"].encode())]))[0][0, 1] for r in found)
-    assert models.mean[1] == pytest.approx((entropy[14] + entropy[15]) / 2) and all(r["accepted"] for r in found)
+    assert all(r["accepted"] for r in found)
 
 
 def plain_kneser_ney(texts, order=language.ORDER):
