@@ -100,12 +100,16 @@ def export_arrow(df: DataFrame, folder: str) -> DataFrame:
 
 
 def import_arrow(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
-    """Read back a folder written by `export_arrow`, following its manifest."""
+    """Read back a folder written by `export_arrow`, following its manifest.
+
+    Each file is a partition of its own unless `partitions` says otherwise, so a task reads
+    no more of a large table than the task that wrote it.
+    """
     folder = folder.rstrip("/")
     listing = spark.read.parquet(f"{folder}/_manifest")
     schema_json = spark.read.parquet(f"{folder}/_schema").collect()[0]["schema"]
     schema = StructType.fromJson(json.loads(schema_json))
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    n = partitions or max(1, listing.count())
     paths = listing.select("path").repartition(n)
     _filesystem = _filesystem_resolver()
 
@@ -127,7 +131,8 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """True when two tables have the same columns and types and equal rows as multisets."""
     if a.schema.simpleString() != b.schema.simpleString():
         return False
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    signed = a.withColumn("__sign", F.lit(1)).union(b.withColumn("__sign", F.lit(-1)))
+    return signed.groupBy(*a.columns).agg(F.sum("__sign").alias("__more")).where("__more != 0").isEmpty()
 
 
 def round_trip(tables: dict[str, DataFrame], folder: str, concurrent_jobs: int = 4) -> DataFrame:
