@@ -168,7 +168,7 @@ def test_languages_on_texts_not_seen_before(spark):
     assert {r["lang_pred"] for r in identify_languages(table, learn_languages(table.where("false"))).collect()} == {"und"}
 
 
-def test_every_language_is_calibrated_on_all_its_texts(spark):
+def test_a_rare_language_is_calibrated_on_all_its_texts(spark):
     """Invented texts: one language has 200 times the texts of the other."""
     draw = random.Random(6)
     parts = {"often": "the ing and ion er".split(), "rare": "ein sch ung lich ät".split()}
