@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from ..operators.keys import Dimension, substitute_key
+from ..operators.keys import Dimension, substitute_key, substitute_keys
 from .dimensions import key_dimension, rate_dimension
 
 
@@ -18,9 +18,7 @@ def factor_consumptions(
     readings: DataFrame, accounts: Dimension, meters: Dimension, rates: Dimension
 ) -> DataFrame:
     """Readings with account, meter and tariff ids; repeated readings stay."""
-    df = substitute_key(readings, rates, "rate")
-    df = substitute_key(df, accounts, "ACCT_NBR")
-    df = substitute_key(df, meters, "MS_METER_NBR")
+    df = substitute_keys(readings, {"rate": rates, "ACCT_NBR": accounts, "MS_METER_NBR": meters})
     return df.select("account_id", "successor", "rate_id", "meter_id", "energy", "date")
 
 

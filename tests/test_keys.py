@@ -4,11 +4,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridform.operators.columns import MissingColumnsError, strict_drop, strict_rename
-from gridform.operators.keys import build_dimension, dense_ids, substitute_key
+from gridform.operators.keys import Dimension, build_dimension, dense_ids, substitute_key, substitute_keys
 from gridform.operators.quality import duplicate_rows
 from gridform.operators.repair import apply_patches
 from gridform.operators.sets import union_shared, union_with_origin
 
+import re
+
 import pytest
 
 
@@ -148,3 +150,35 @@ def test_fill_correct_translate_and_category_order(spark):
     assert [r["v"] for r in kept.collect()] == ["MED", "LOW", None, None, None]
     ordered = levels.orderBy(list_position("v", ["LOW", "MED"]).asc_nulls_last(), F.col("v").asc_nulls_last())
     assert [r["v"] for r in ordered.collect()][:2] == ["LOW", "MED"]
+
+
+def shuffled_columns(df):
+    """The columns that each shuffle by key of the plan moves."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plan)
+
+
+def large_dimension(table, key, id_col):
+    """A dimension that claims more rows than may be broadcast."""
+    return Dimension(table, key, id_col, 2_000_000)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_several_large_keys_are_swapped_in_one_shuffle_of_the_facts(spark, no_broadcast):
+    # Invented keys: NULLs, a key that one dimension lacks and one that it lists twice.
+    facts = spark.createDataFrame([("a", "x", 1), ("a", "x", 1), (None, "y", 2), ("b", None, 3), ("no", "x", 4), ("b", "y", 5)], "k string, m string, v int")
+    k = large_dimension(spark.createDataFrame([(0, "a"), (1, "b"), (2, None)], "kid bigint, k string"), "k", "kid")
+    m = large_dimension(spark.createDataFrame([(0, "x"), (1, "y"), (2, "y"), (3, None)], "mid bigint, m string"), "m", "mid")
+    swapped = substitute_keys(facts, {"k": k, "m": m}).select("v", "kid", "mid")
+    assert sum("v#" in columns for columns in shuffled_columns(swapped)) == 1
+    one_by_one = substitute_key(substitute_key(facts, k, "k"), m, "m").select("v", "kid", "mid")
+    assert sorted(swapped.collect()) == sorted(one_by_one.collect())
+    assert swapped.count() == 7
