@@ -134,9 +134,10 @@ def row_balance(
 
     `inner_keys` are the `(column, dimension)` swaps that drop a row whose
     key is not a member. A row is dropped when any of them misses; `extra`
-    counts rows added because a key matched several dimension rows.
+    counts rows added because a key matched several dimension rows. The input
+    rows are counted by their keys, and only the distinct keys are looked up.
     """
-    flagged = rows_in
+    flagged = rows_in.groupBy(*[col for col, _ in inner_keys]).agg(F.count("*").alias("__in"))
     miss = F.lit(False)
     for i, (col, dim) in enumerate(inner_keys):
         keys = _maybe_small(
@@ -145,7 +146,7 @@ def row_balance(
         flagged = flagged.join(keys, flagged[col].eqNullSafe(keys[f"__k{i}"]), "left")
         miss = miss | F.col(f"__hit{i}").isNull()
     tallies = flagged.select(
-        F.lit(1).alias("__in"), F.lit(0).alias("__out"), F.when(miss, 1).otherwise(0).alias("__miss")
+        "__in", F.lit(0).alias("__out"), F.when(miss, F.col("__in")).otherwise(0).alias("__miss")
     ).unionByName(rows_out.select(F.lit(0).alias("__in"), F.lit(1).alias("__out"), F.lit(0).alias("__miss")))
     totals = tallies.agg(
         F.coalesce(F.sum("__in"), F.lit(0)).alias("rows_in"),

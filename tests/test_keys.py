@@ -8,6 +8,7 @@ from gridform.operators.keys import Dimension, build_dimension, dense_ids, subst
 from gridform.operators.quality import duplicate_rows
 from gridform.operators.repair import apply_patches
 from gridform.operators.sets import union_shared, union_with_origin
+from gridform.plans.checks import row_balance
 
 import re
 
@@ -182,3 +183,11 @@ def test_several_large_keys_are_swapped_in_one_shuffle_of_the_facts(spark, no_br
     one_by_one = substitute_key(substitute_key(facts, k, "k"), m, "m").select("v", "kid", "mid")
     assert sorted(swapped.collect()) == sorted(one_by_one.collect())
     assert swapped.count() == 7
+
+
+def test_row_balance_looks_up_distinct_keys(spark, no_broadcast):
+    rows = spark.createDataFrame([("a",), ("a",), ("no",), (None,)], "k string")
+    dim = large_dimension(spark.createDataFrame([(0, "a"), (1, "a"), (2, None)], "kid bigint, k string"), "k", "kid")
+    balance = row_balance("facts", rows, substitute_key(rows, dim, "k"), [("k", dim)])
+    assert [tuple(r) for r in balance.collect()] == [("facts", 4, 5, 1, 2)]
+    assert any("count#" in columns for columns in shuffled_columns(balance))
