@@ -19,7 +19,7 @@ from gridform.llm.language import identify_languages, learn_languages
 from gridform.llm.mixing import mix_sources
 from gridform.llm.near_duplicates import near_duplicates
 from gridform.llm.repeated_lines import drop_repeated_lines, is_long
-from gridform.llm.storage import stored
+from gridform.session import stored
 
 # Share of all words that the mixture takes; the rest comes off oversized sources.
 MIXED_SHARE = 0.95

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ..operators.keys import Dimension, substitute_key, substitute_keys
+from ..session import stored
 from .dimensions import key_dimension, rate_dimension
 
 
@@ -26,8 +27,10 @@ def readings_with_own_dimensions(readings: DataFrame, rate_names: DataFrame) ->
     """Readings with ids from dimensions built over these readings alone.
 
     Accounts and meters are the readings' own distinct keys; tariffs are
-    their distinct codes named from `rate_names` (`rate, rate_name`).
+    their distinct codes named from `rate_names` (`rate, rate_name`). The
+    readings are stored first, so whatever they derive from is computed once.
     """
+    readings = stored(readings, "readings")
     accounts = key_dimension(readings.select("ACCT_NBR"), "ACCT_NBR", "account_id")
     meters = key_dimension(readings.select("MS_METER_NBR"), "MS_METER_NBR", "meter_id")
     rates = rate_dimension(readings.select("rate"), rate_names)

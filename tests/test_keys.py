@@ -9,6 +9,7 @@ from gridform.operators.quality import duplicate_rows
 from gridform.operators.repair import apply_patches
 from gridform.operators.sets import union_shared, union_with_origin
 from gridform.plans.checks import row_balance
+from gridform.plans.facts import readings_with_own_dimensions
 
 import re
 
@@ -191,3 +192,11 @@ def test_row_balance_looks_up_distinct_keys(spark, no_broadcast):
     balance = row_balance("facts", rows, substitute_key(rows, dim, "k"), [("k", dim)])
     assert [tuple(r) for r in balance.collect()] == [("facts", 4, 5, 1, 2)]
     assert any("count#" in columns for columns in shuffled_columns(balance))
+
+
+def test_own_dimensions_compute_the_readings_once(spark):
+    readings = spark.createDataFrame([("a", 1, "01", "x", 2.5, None)], "ACCT_NBR string, successor bigint, rate string, MS_METER_NBR string, energy double, date date")
+    names = spark.createDataFrame([("01", "day")], "rate string, rate_name string")
+    facts = readings_with_own_dimensions(readings, names)
+    assert [tuple(r) for r in facts.collect()] == [(0, 1, 0, 0, 2.5, None)]
+    assert any("/readings-" in file for file in facts.inputFiles())
