@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.values import blank_to_null
 from ..operators.columns import list_position
 from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, sized_for_broadcast
-from ..operators.keys import Dimension, dense_ids
+from ..operators.keys import Dimension, dense_ids, substitute_keys
 from ..operators.quality import approx_distinct, duplicate_rows, profile, union_all
+from ..session import stored
 from . import model
 
 
@@ -244,17 +245,17 @@ def duplicate_location_accounts(locations: DataFrame) -> DataFrame:
 def denormalize_consumptions(
     facts: DataFrame, accounts: Dimension, meters: Dimension, rates: Dimension
 ) -> DataFrame:
-    """Factored readings with the natural keys and tariff name joined back by id."""
+    """Factored readings with the natural keys and tariff name joined back by id.
 
-    def side(dim: Dimension, cols):
-        return _maybe_small(dim.table.select(F.col(dim.id_col).alias(f"__{dim.id_col}"), *cols))
+    The facts are stored first, as they are read once for their ids and once for their rows.
+    """
+
+    def keys_by_id(dim: Dimension) -> Dimension:
+        return Dimension(dim.table, key=dim.id_col, id_col=dim.key, rows=dim.rows)
 
-    a = side(accounts, ["ACCT_NBR"])
-    m = side(meters, ["MS_METER_NBR"])
-    r = side(rates, ["rate", "rate_name"])
-    df = facts.join(r, facts["rate_id"] == r["__rate_id"])
-    df = df.join(a, df["account_id"] == a["__account_id"])
-    df = df.join(m, df["meter_id"] == m["__meter_id"])
+    df = substitute_keys(stored(facts, "facts"), {"account_id": keys_by_id(accounts), "meter_id": keys_by_id(meters)})
+    r = _maybe_small(rates.table.select(F.col("rate_id").alias("__rate_id"), "rate", "rate_name"))
+    df = df.join(r, df["rate_id"] == r["__rate_id"])
     return df.select("ACCT_NBR", "successor", "rate", "rate_name", "MS_METER_NBR", "energy", "date")
 
 

@@ -8,7 +8,7 @@ from gridform.operators.keys import Dimension, build_dimension, dense_ids, subst
 from gridform.operators.quality import duplicate_rows
 from gridform.operators.repair import apply_patches
 from gridform.operators.sets import union_shared, union_with_origin
-from gridform.plans.checks import row_balance
+from gridform.plans.checks import denormalize_consumptions, row_balance
 from gridform.plans.facts import readings_with_own_dimensions
 
 import re
@@ -194,6 +194,19 @@ def test_row_balance_looks_up_distinct_keys(spark, no_broadcast):
     assert any("count#" in columns for columns in shuffled_columns(balance))
 
 
+def test_denormalizing_shuffles_the_facts_once(spark, no_broadcast):
+    facts = spark.createDataFrame([(0, 1, 0, 1, 2.5), (0, 1, 0, 1, 2.5), (1, 1, 0, 0, None)], "account_id bigint, successor bigint, rate_id bigint, meter_id bigint, energy double")
+    facts = facts.withColumn("date", F.lit(None).cast("date"))
+    accounts = large_dimension(spark.createDataFrame([(0, "a"), (1, None)], "account_id bigint, ACCT_NBR string"), "ACCT_NBR", "account_id")
+    meters = large_dimension(spark.createDataFrame([(0, "x"), (1, None)], "meter_id bigint, MS_METER_NBR string"), "MS_METER_NBR", "meter_id")
+    rates = Dimension(spark.createDataFrame([(0, "day", "01")], "rate_id bigint, rate_name string, rate string"), "rate", "rate_id", 1)
+    whole = denormalize_consumptions(facts, accounts, meters, rates)
+    assert sorted(map(str, whole.drop("date").collect())) == sorted(
+        map(str, spark.createDataFrame([("a", 1, "01", "day", None, 2.5)] * 2 + [(None, 1, "01", "day", "x", None)], whole.drop("date").schema).collect())
+    )
+    assert sum("energy#" in columns for columns in shuffled_columns(whole)) == 1
+
+
 def test_own_dimensions_compute_the_readings_once(spark):
     readings = spark.createDataFrame([("a", 1, "01", "x", 2.5, None)], "ACCT_NBR string, successor bigint, rate string, MS_METER_NBR string, energy double, date date")
     names = spark.createDataFrame([("01", "day")], "rate string, rate_name string")
