@@ -1,5 +1,7 @@
 """Dense ids, key swaps and the general operators, against brute-force versions."""
 
+import re
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,6 @@ from gridform.operators.sets import union_shared, union_with_origin
 from gridform.plans.checks import denormalize_consumptions, row_balance
 from gridform.plans.facts import readings_with_own_dimensions
 
-import re
-
 import pytest
 
 
