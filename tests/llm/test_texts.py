@@ -107,6 +107,24 @@ def test_lists_of_lines_are_linked_across_tasks(spark, monkeypatch):
     assert groups == {key: 0 if key < 3000 else key - key % 2 for _, _, key, _ in rows}
 
 
+def test_lines_that_quote_one_passage_stay_apart():
+    """Invented lines: 600 of 140 words with one passage in common, the last with a near copy."""
+    draw = random.Random(4)
+    lines = [f"{sentence(draw, 70)} as the old saying goes {sentence(draw, 65)}" for _ in range(600)]
+    lines.append(f"{lines[-1]} indeed")
+    data = np.frombuffer("\n".join(lines).encode(), np.uint8)
+    found = repeated.Lines(data, np.array([0, len(data)]))
+    passage = np.intersect1d(found.tokens[found.owner == 0], found.tokens[found.owner == 1])
+    frequency = np.ones(repeated.COUNTERS, np.uint8)
+    frequency[passage % np.uint64(repeated.COUNTERS)] = 0
+    token, line, size, place, *signature = repeated.rarest_tokens(found, frequency)
+    columns = np.stack([c.astype(np.int64) for c in (token, size << 32 | place, line, *signature)])
+    columns = columns[:, np.lexsort(columns[2::-1])]
+    links = [r for batch in repeated._candidates([pa.record_batch(list(columns), names=repeated._POSTING)]) for r in batch.to_pylist()]
+    joined = {(r["a"], r["b"]) for r in links if r["token"] is None}
+    assert joined == {(600, 599)}
+
+
 def test_long_lines_of_few_words_match_their_copies(spark):
     """Invented lines: a paragraph without spaces, a long address and short lines, each twice."""
     paragraph, address = "\u6625\u7720\u4e0d\u89c9\u6653\u5904\u5904\u95fb" * 3, "see https://example.org/" + "path/" * 8
