@@ -22,8 +22,12 @@ SERIES = (*CUSTOMER, "MS_METER_NBR")
 
 
 def dated_readings(readings: DataFrame) -> DataFrame:
-    """The distinct conformed readings that have a date."""
-    return readings.where(F.col("date").isNotNull()).distinct()
+    """The distinct conformed readings that have a date.
+
+    They are dealt out by customer and date, so adding up the readings of a day needs no
+    second shuffle.
+    """
+    return readings.where(F.col("date").isNotNull()).repartition(*CUSTOMER, "date").distinct()
 
 
 def month_of(date: Column | str) -> Column:

@@ -102,3 +102,10 @@ def test_quantiles_of_a_hot_group_and_ties(spark):
     assert found == {"hot": (401, 0.0, pytest.approx(60.0)), None: (2, 3.5, pytest.approx(4.7))}
     percentiles = df.where("g = 'hot'").selectExpr("percentile(v, 0.5)", "percentile(v, 0.9)").first()
     assert found["hot"][1:] == tuple(pytest.approx(p) for p in percentiles)
+
+
+def test_readings_of_a_day_are_added_up_in_one_shuffle(spark):
+    rows = readings(spark, [("a", 1, "m", 1.0, "2020-01-01"), ("a", 1, "m", 1.0, "2020-01-01"), ("a", 1, "n", 2.0, "2020-01-01")])
+    days = E.dated_readings(rows).groupBy(*E.CUSTOMER, "date").agg(F.sum("energy").alias("energy"))
+    assert [tuple(r) for r in days.collect()] == [("a", 1, d("2020-01-01"), 3.0)]
+    assert days._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
