@@ -21,12 +21,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import blank_to_null, integer_value
 from ..operators.joins import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast, null_safe_condition
 from ..operators.quantiles import counted_quantiles
+from ..session import stored
 
 CUSTOMER = ("ACCT_NBR", "successor")
 
@@ -48,6 +49,11 @@ FEATURES = (
 )
 
 
+def _times(exact: Column, number: str) -> Column:
+    """A decimal times a whole number, as a decimal; NULL beyond 38 digits."""
+    return F.try_multiply(exact, F.col(number).cast("decimal(19, 0)"))
+
+
 def reading_features(readings: DataFrame) -> DataFrame:
     """Per-customer statistics of the conformed readings.
 
@@ -55,28 +61,32 @@ def reading_features(readings: DataFrame) -> DataFrame:
     changes nothing. Energies of 10^15 and more are errors and don't count.
     """
     valid = (
-        readings.withColumn("exact", F.expr("try_cast(energy AS decimal(18, 3))"))
-        .where("exact IS NOT NULL AND date IS NOT NULL")
-        .withColumn("day", F.datediff(F.col("date"), F.lit("2000-01-01").cast("date")))
+        readings.where("try_cast(energy AS decimal(18, 3)) IS NOT NULL AND date IS NOT NULL")
+        .select(*CUSTOMER, "energy", F.datediff(F.col("date"), F.lit("2000-01-01").cast("date")).alias("day"))
     )
+    # Read twice below; reading texts as numbers and dates costs more than all that follows.
+    valid = stored(valid, "valid-readings")
     midpoint = valid.agg(F.percentile("day", 0.5).alias("m")).collect()[0]["m"]
     late = F.col("day") >= F.lit(midpoint if midpoint is not None else 0.0)
 
+    # Readings of a customer with the same energy are counted first, so that one pass serves sums
+    # and quantiles. Sums of energies follow from these counts, and only counts are shuffled.
     day = F.col("day").cast("bigint")
+    counts = valid.groupBy(*CUSTOMER, "energy").agg(
+        F.count("*").alias("times"), F.sum(day).alias("days"), F.sum(day * day).alias("day_squares"), F.count_if(late).alias("late")
+    )
+    exact = F.col("energy").try_cast("decimal(18, 3)")
     sums = {
-        "days": day,
-        "day_squares": day * day,
-        "energies": F.col("exact"),
-        "energy_squares": F.col("exact") * F.col("exact"),
-        "products": F.col("exact") * F.col("day").cast("decimal(9, 0)"),
-        "late_energy": F.when(late, F.col("exact")),
-        "early_energy": F.when(~late, F.col("exact")),
-        "late": late.cast("bigint"),
+        "days": F.col("days"),
+        "day_squares": F.col("day_squares"),
+        "late": F.col("late"),
+        "energies": _times(exact, "times"),
+        "energy_squares": _times(exact * exact, "times"),
+        "products": _times(exact, "days"),
+        "late_energy": _times(exact, "late"),
+        "below": F.when(F.col("energy") <= 0, F.col("times")).otherwise(0),
     }
-    # Equal readings of a customer are added up first, so that one pass serves sums and quantiles.
-    counts = valid.groupBy(*CUSTOMER, "energy").agg(F.count("*").alias("times"), *[F.try_sum(c).alias(name) for name, c in sums.items()])
-    counts = counts.withColumn("below", F.when(F.col("energy") <= 0, F.col("times")).otherwise(0))
-    found = counted_quantiles(counts, CUSTOMER, "energy", "times", {"low": 0.0, "q10": 0.1, "q90": 0.9}, [*sums, "below"])
+    found = counted_quantiles(counts, CUSTOMER, "energy", "times", {"low": 0.0, "q10": 0.1, "q90": 0.9}, sums)
 
     n, days, energy = F.col("members"), F.col("days").cast("double"), F.col("energies").cast("double")
     day_squares = F.col("day_squares").cast("double") - days * days / n
@@ -89,7 +99,7 @@ def reading_features(readings: DataFrame) -> DataFrame:
         F.when(n > 1, F.sqrt(F.greatest(energy_squares, F.lit(0.0)) / (n - 1))).alias("sd"),
         F.when(day_squares > 0.4, 365.25 * products / day_squares).alias("slope"),
         F.try_divide(F.col("late_energy").cast("double"), "late").alias("late_mean"),
-        F.try_divide(F.col("early_energy").cast("double"), n - F.col("late")).alias("early_mean"),
+        F.try_divide((F.col("energies") - F.col("late_energy")).cast("double"), n - F.col("late")).alias("early_mean"),
         "q10",
         "q90",
         "low",

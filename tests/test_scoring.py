@@ -1,9 +1,11 @@
 """Theft risk scores: held-out quality and independence from partitioning."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridform import jobs
 from gridform.plans.model import RAW_COLUMNS
+from gridform.plans.scoring import reading_features
 
 from .conftest import data_dir
 
@@ -51,3 +53,17 @@ def test_thefts_of_scored_customers_change_no_score(spark, scratch_dir):
             df.write.parquet(f"{scratch_dir}/{folder}/{table}.parquet")
     without, with_thefts = (sorted(map(tuple, jobs.theft_scores(spark, f"{scratch_dir}/{f}").collect()), key=str) for f in ("a", "b"))
     assert without == with_thefts
+
+
+def test_readings_are_typed_once_for_their_features(spark):
+    # Made-up readings; two share an energy, one has none that counts.
+    rows = [("a", 1, 2.0, "2020-01-01"), ("a", 1, 2.0, "2020-01-11"), ("a", 1, 5.0, "2020-01-21"), ("a", 1, 1e15, "2020-01-21")]
+    readings = spark.createDataFrame(rows, "ACCT_NBR string, successor int, energy double, date string").withColumn("date", F.to_date("date"))
+    features = reading_features(readings)
+    found = features.first().asDict()
+    assert found["variation"] == pytest.approx(3**0.5 / 3)
+    assert found["trend"] == pytest.approx(365.25 * 0.15 / 3)
+    assert found["late_share"] == pytest.approx(3.5 / 2)
+    assert found["nonpositive"] == 0
+    # What was typed is read back from a stored table.
+    assert features.inputFiles()
