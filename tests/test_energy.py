@@ -100,6 +100,8 @@ def test_quantiles_of_a_hot_group_and_ties(spark):
     found = {r["g"]: tuple(r)[1:] for r in group_quantiles(df, ["g"], "v", shares, ties=["id"]).collect()}
     assert found == {r["g"]: pytest.approx(tuple(r)[1:]) for r in counted_quantiles(counts, ["g"], "v", "n", shares).collect()}
     assert found == {"hot": (401, 0.0, pytest.approx(60.0)), None: (2, 3.5, pytest.approx(4.7))}
+    plan = counted_quantiles(counts, ["g"], "v", "n", shares)._jdf.queryExecution().executedPlan().toString()
+    assert sum("- Sort [" in line for line in plan.splitlines()) == 1
     percentiles = df.where("g = 'hot'").selectExpr("percentile(v, 0.5)", "percentile(v, 0.9)").first()
     assert found["hot"][1:] == tuple(pytest.approx(p) for p in percentiles)
 
