@@ -63,10 +63,12 @@ def _members(dim: DataFrame, key: str, id_col: str, max_rows: int) -> DataFrame:
     """One row for each key of a dimension, with its ids: two where a code is listed twice.
 
     Each micro-batch reads them anew from the published Parquet, whose footers also
-    tell the row count that decides about a broadcast.
+    tell the row count that decides about a broadcast. A dimension above that bound is
+    shuffled, and each task looks its readings up in its share of the keys. The readings
+    are never sorted, so an account that many of them share fills no task's memory.
     """
     ids = dim.groupBy(F.col(key).alias(f"__{id_col}_key")).agg(F.collect_list(id_col).alias(f"__{id_col}s"))
-    return maybe_broadcast(ids, dim.count(), max_rows)
+    return F.broadcast(ids) if dim.count() <= max_rows else ids.hint("shuffle_hash")
 
 
 def route_readings(

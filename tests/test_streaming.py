@@ -116,6 +116,23 @@ def test_each_reading_takes_one_route(spark):
         assert others == [("quarantined", "B", 6.0, None, None), ("rejected", None, None, "soon", "2")]
 
 
+def test_readings_are_looked_up_without_a_sort(spark):
+    dims = [
+        spark.createDataFrame([("A", 0)], "ACCT_NBR string, account_id bigint"),
+        spark.createDataFrame([("m", 0)], "MS_METER_NBR string, meter_id bigint"),
+        spark.createDataFrame([("T", 0)], "rate string, rate_id bigint"),
+    ]
+    raw = read_extracts(spark, data_dir("odd"), ["meter_readings"])["meter_readings"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = route_readings(raw, *dims, broadcast_max_rows=0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("ShuffledHashJoin") >= 3
+    assert "SortMergeJoin" not in plan
+
+
 def test_a_batch_is_read_once(spark, scratch_dir):
     src = data_dir("odd")
     published = f"{scratch_dir}/published"
